@@ -24,6 +24,8 @@ for its search is dropped, and so are open labels above that bound.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,9 @@ from geoweave.operators.joins import BROADCAST_ROWS
 from geoweave.operators.rounds import Cached, RoundStore, fingerprint
 
 
+log = logging.getLogger(__name__)
+
+
 class NegativeCycleError(ValueError):
     """A negative-weight cycle is reachable from a search's start."""
 
@@ -84,6 +89,10 @@ def label_search(
         if negative and (estimate is not None or budget is not None):
             raise ValueError("negative edge weights are not allowed in a guided or budgeted search")
         n_vertices = vertices(e).count() if negative else None
+        stats = [
+            F.count_if("fresh").alias("n_fresh"),
+            F.max(F.when(F.col("fresh"), F.col("hops"))).alias("top_hops"),
+        ]
         resumed = store.resume()
         if resumed is None:
             rnd = 0
@@ -99,11 +108,10 @@ def label_search(
             state = store.save(0, init)
         else:
             rnd, state = resumed
-        while True:
+        n_frontier = state.agg(*stats).first()["n_fresh"]
+        while n_frontier > 0:
+            t0 = time.time()
             frontier = state.where("fresh").select(*kc, *carry, "dist", "hops")
-            n_frontier = frontier.count()
-            if n_frontier == 0:
-                break
             f = F.broadcast(frontier) if n_frontier <= BROADCAST_ROWS else frontier
             cand = e.join(f, e["src"] == f["id"]).select(
                 *[f[k] for k in keys],
@@ -146,11 +154,11 @@ def label_search(
                 win.alias("fresh"),
             )
             rnd += 1
-            state = store.save(rnd, nxt)
-            if negative:
-                top = state.where("fresh").agg(F.max("hops").alias("h")).first()["h"]
-                if top is not None and top >= n_vertices:
-                    raise NegativeCycleError("a negative cycle is reachable from the start")
+            state, row = store.advance(rnd, nxt, stats, lambda r: r["n_fresh"] == 0)
+            log.info("%s round %d: %d labels expanded, %.2fs", job, rnd, n_frontier, time.time() - t0)
+            n_frontier = row["n_fresh"]
+            if negative and row["top_hops"] is not None and row["top_hops"] >= n_vertices:
+                raise NegativeCycleError("a negative cycle is reachable from the start")
         return state.drop("fresh")
 
 

@@ -1,12 +1,14 @@
 """Per-round state for iterative jobs, kept in the shared folder.
 
 Each round of a search writes its whole state as a Parquet table under
-``{spark.checkpoint.dir}/geoweave-state/{job}-{fingerprint}/round-NNNNNN``
-and continues from the table it reads back. This cuts the lineage every round
-(so a lost executor costs one round, not the whole search), and a run that is
-stopped part-way resumes from the last complete round when started again
-with the same inputs and parameters. Rounds this run wrote are pruned once
-newer ones exist; rounds written by earlier runs are left alone.
+``{spark.checkpoint.dir}/geoweave-state/{job}-{fingerprint}/round-NNNNNN``,
+with the round's statistics observed by the same write job, and continues
+from the table read back. That cuts the lineage every round (a lost executor
+costs one round, never the whole search, and plans never grow), and a run
+that is stopped part-way resumes from the last written round when started
+again with the same inputs and parameters; a finished search is simply read
+back. Rounds this run wrote are pruned once newer ones exist;
+rounds written by earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import hashlib
 import json
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from geoweave.session import fs_delete, fs_exists, fs_list, shared_dir
 
@@ -63,6 +67,20 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
+    def advance(
+        self, n: int, state: DataFrame, stats: list[Column], done: Callable[[Row], bool] | None = None
+    ) -> tuple[DataFrame, Row]:
+        """Write round ``n`` and return it read back, with ``stats`` observed while writing.
+
+        The statistics are collected by the write job itself (``observe``), so a
+        round costs one job; reading the table back restarts the plan from a
+        scan, so plans never grow with the number of rounds.
+        """
+        obs = Observation(f"round-{n}")
+        out = self.save(n, state.observe(obs, *stats))
+        return out, Row(**obs.get)
+
+
 class Cached:
     """Persist a frame (memory, spilling to disk) for the length of a ``with`` block."""
 

@@ -51,17 +51,22 @@ def bfs(
             state = store.save(0, seed)
         else:
             level, state = resumed
-        while max_depth is None or level < max_depth:
+        n_frontier = state.where(F.col("depth") == level).count()
+        while n_frontier > 0 and (max_depth is None or level < max_depth):
             frontier = state.where(F.col("depth") == level).select("id")
-            n_frontier = frontier.count()
-            if n_frontier == 0:
-                break
             reach = _expand(frontier, e, n_frontier)
             new = reach.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("pred"))
             new = new.join(state.select("id"), "id", "left_anti")
             new = new.select("id", F.lit(level + 1).alias("depth"), "pred")
             level += 1
-            state = store.save(level, state.unionByName(new))
+            lv = level
+            state, row = store.advance(
+                level,
+                state.unionByName(new),
+                [F.count_if(F.col("depth") == F.lit(lv)).alias("n_new")],
+                lambda r: r["n_new"] == 0 or (max_depth is not None and lv >= max_depth),
+            )
+            n_frontier = row["n_new"]
         return state
 
 

@@ -42,3 +42,26 @@ def word_counts_by_work(spark: SparkSession, folder: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct tokens, within about one percent."""
     return T.approx_vocabulary_size(_lines(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+_TOKENS = """
+tok AS (
+  SELECT work_id, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                              ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM corpus_lines
+)"""
+
+TOKEN_COUNTS_SQL = f"WITH {_TOKENS} SELECT word, count(*) AS n FROM tok GROUP BY word"
+
+DISTINCT_TOKENS_SQL = f"WITH {_TOKENS} SELECT count(DISTINCT word) AS n FROM tok"
+
+TOP_TOKENS_SQL = f"""
+WITH {_TOKENS}, c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS position, word, n
+FROM c ORDER BY n DESC, word LIMIT 100
+"""
+
+TOKEN_COUNTS_BY_WORK_SQL = f"WITH {_TOKENS} SELECT work_id, word, count(*) AS n FROM tok GROUP BY work_id, word"

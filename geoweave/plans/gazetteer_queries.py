@@ -16,6 +16,7 @@ from geoweave.session import load_table, output_path
 from geoweave.sources.edge_lists import write_table
 from geoweave.sources.gazetteer import gazetteer_quarantine as _quarantine
 from geoweave.sources.gazetteer import read_gazetteer as _read
+from geoweave.sources.place_list import read_place_list as _read_place_list
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,11 @@ def gazetteer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(_quarantine(_lines(spark, folder)), output_path(spark, "gazetteer_quarantine"))
 
 
+def read_place_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The six-field decimal-degree place list, lines that do not parse dropped."""
+    return _read_place_list(load_table(spark, folder, "place_list_lines"))
+
+
 def validate_places(spark: SparkSession, folder: str) -> DataFrame:
     """Eight-field rows whose id and coordinates are whole 64-bit numbers."""
     return P.validate_places(_lines(spark, folder))
@@ -201,3 +207,198 @@ def graph_size_ladder(spark: SparkSession, folder: str) -> DataFrame:
     result = write_table(out, output_path(spark, "graph_size_ladder"))
     towns.unpersist()
     return result
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+# Lines split on tabs with empty trailing fields dropped, as list ``p``.
+_SPLIT_LINES = r"""
+gz AS (
+  SELECT line_id, shard, line,
+         CASE WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS p
+  FROM gazetteer_lines
+)"""
+
+_WHOLE = "(regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL)"
+_VALID = " AND ".join(_WHOLE.format(f=f) for f in ("p[1]", "p[3]", "p[4]"))
+
+EIGHT_FIELD_LINES_SQL = f"""
+WITH {_SPLIT_LINES}
+SELECT line_id, p[1] AS id, p[2] AS name, p[3] AS lat_e5, p[4] AS lon_e5, p[5] AS feature_class,
+       p[6] AS feature_code, p[7] AS country, p[8] AS timezone
+FROM gz WHERE len(p) = 8
+"""
+
+REJECTED_LINES_SQL = f"""
+WITH {_SPLIT_LINES}
+SELECT line_id, shard, CASE WHEN len(p) <> 8 THEN 'field_count' ELSE 'bad_coordinate' END AS reason
+FROM gz WHERE NOT (len(p) = 8 AND {_VALID})
+"""
+
+VALID_LINES_SQL = f"""
+WITH {_SPLIT_LINES}
+SELECT line_id, p[1] AS id, p[2] AS name, p[3] AS lat_e5, p[4] AS lon_e5, p[5] AS feature_class,
+       p[6] AS feature_code, p[7] AS country, p[8] AS timezone
+FROM gz WHERE len(p) = 8 AND {_VALID}
+"""
+
+_PLACES = f"""
+{_SPLIT_LINES},
+places AS (
+  SELECT line_id, CAST(p[1] AS BIGINT) AS id, lower(p[2]) AS name,
+         CAST(p[3] AS BIGINT) / 100000 AS lat, CAST(p[4] AS BIGINT) / 100000 AS lon,
+         p[5] AS feature_class, p[6] AS feature_code, p[7] AS country, split_part(p[8], '/', 1) AS continent
+  FROM gz WHERE len(p) = 8 AND {_VALID}
+),
+region AS (
+  SELECT * FROM places
+  WHERE feature_class = 'P' AND feature_code IN ('PPL', 'PPLC') AND continent = 'Europe' AND country = 'IT'
+),
+towns AS (
+  SELECT id, name, country, lat, lon, feature_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, country
+                                 ORDER BY NOT contains(feature_code, 'PPLC'), id, line_id) AS rn
+    FROM region) WHERE rn = 1
+),
+sampled AS (
+  SELECT * FROM towns WHERE substr(md5('0:' || CAST(id AS VARCHAR)), 1, 8) < '26666666'
+),
+cells AS (
+  SELECT *, CAST(floor(lat / 5) AS INTEGER) AS cell_lat, CAST(floor(lon / 5) AS INTEGER) AS cell_lon FROM sampled
+)"""
+
+TYPED_PLACES_SQL = f"WITH {_PLACES} SELECT * FROM places"
+REGION_TOWNS_SQL = f"WITH {_PLACES} SELECT * FROM region"
+DEDUPLICATED_TOWNS_SQL = f"WITH {_PLACES} SELECT * FROM towns"
+SAMPLED_TOWNS_SQL = f"WITH {_PLACES} SELECT * FROM sampled"
+
+PLACE_CELLS_SQL = f"""
+WITH {_PLACES}
+SELECT line_id, id, CAST(floor(lat / 5) AS INTEGER) AS cell_lat, CAST(floor(lon / 5) AS INTEGER) AS cell_lon
+FROM places
+"""
+
+PLACES_PER_CELL_SQL = f"""
+WITH {_PLACES}
+SELECT CAST(floor(lat / 5) AS INTEGER) AS cell_lat, CAST(floor(lon / 5) AS INTEGER) AS cell_lon, country,
+       count(*) AS n_lines, count(DISTINCT id) AS n_ids
+FROM places GROUP BY ALL
+"""
+
+NAMESAKE_GROUPS_SQL = f"""
+WITH {_PLACES}
+SELECT name, country, count(DISTINCT id) AS n_ids, count(*) AS n_lines,
+       bool_or(contains(feature_code, 'PPLC')) AS has_capital, min(id) AS min_id
+FROM places GROUP BY name, country HAVING count(DISTINCT id) > 1
+"""
+
+SHARD_PROFILE_SQL = f"""
+WITH {_SPLIT_LINES},
+marked AS (
+  SELECT *, (len(p) = 8 AND {_VALID}) AS valid,
+         line_id > min(line_id) OVER (PARTITION BY line) AS repeated
+  FROM gz
+)
+SELECT shard, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE repeated) AS n_repeated,
+       count(DISTINCT p[1]) FILTER (WHERE valid) AS n_distinct_ids
+FROM marked GROUP BY shard
+"""
+
+_HAVERSINE = """(2 * 6371 * asin(sqrt(least(1.0,
+    pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
+    + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)))))"""
+
+BAND_LINKS_SQL = f"""
+WITH {_PLACES}
+SELECT a.id AS src_id, a.name AS src_name, a.country AS src_country,
+       b.id AS dst_id, b.name AS dst_name, b.country AS dst_country, {_HAVERSINE.format(a="a", b="b")} AS km
+FROM cells a JOIN cells b ON a.cell_lat = b.cell_lat AND a.cell_lon = b.cell_lon
+     AND (a.name <> b.name OR a.country <> b.country)
+WHERE {_HAVERSINE.format(a="a", b="b")} > 200 AND {_HAVERSINE.format(a="a", b="b")} < 207
+"""
+
+_EXTREMES = f"""
+{_PLACES},
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY lat DESC, id, name) AS rn_n,
+    row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY lat ASC, id, name) AS rn_s,
+    row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY lon DESC, id, name) AS rn_e,
+    row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY lon ASC, id, name) AS rn_w
+  FROM cells
+),
+extremes AS (
+  SELECT cell_lat, cell_lon, 'N' AS side, id, name, country, lat, lon FROM ranked WHERE rn_n = 1
+  UNION ALL SELECT cell_lat, cell_lon, 'S', id, name, country, lat, lon FROM ranked WHERE rn_s = 1
+  UNION ALL SELECT cell_lat, cell_lon, 'E', id, name, country, lat, lon FROM ranked WHERE rn_e = 1
+  UNION ALL SELECT cell_lat, cell_lon, 'W', id, name, country, lat, lon FROM ranked WHERE rn_w = 1
+),
+bridges AS (
+  SELECT a.id AS src_id, a.name AS src_name, b.id AS dst_id, b.name AS dst_name, {_HAVERSINE.format(a="a", b="b")} AS km
+  FROM extremes a JOIN extremes b
+    ON (a.side = 'N' AND b.side = 'S' AND b.cell_lat = a.cell_lat + 1 AND b.cell_lon = a.cell_lon)
+    OR (a.side = 'E' AND b.side = 'W' AND b.cell_lat = a.cell_lat AND b.cell_lon = a.cell_lon + 1)
+  UNION ALL
+  SELECT b.id, b.name, a.id, a.name, {_HAVERSINE.format(a="a", b="b")}
+  FROM extremes a JOIN extremes b
+    ON (a.side = 'N' AND b.side = 'S' AND b.cell_lat = a.cell_lat + 1 AND b.cell_lon = a.cell_lon)
+    OR (a.side = 'E' AND b.side = 'W' AND b.cell_lat = a.cell_lat AND b.cell_lon = a.cell_lon + 1)
+)"""
+
+CELL_EXTREMES_SQL = f"WITH {_EXTREMES} SELECT * FROM extremes"
+
+OCCUPIED_NEIGHBOURS_SQL = f"""
+WITH {_PLACES},
+occ AS (SELECT DISTINCT cell_lat, cell_lon FROM cells),
+nb AS (
+  SELECT cell_lat, cell_lon, 'N' AS side, cell_lat + 1 AS nb_lat, cell_lon AS nb_lon FROM occ
+  UNION ALL SELECT cell_lat, cell_lon, 'S', cell_lat - 1, cell_lon FROM occ
+  UNION ALL SELECT cell_lat, cell_lon, 'E', cell_lat, cell_lon + 1 FROM occ
+  UNION ALL SELECT cell_lat, cell_lon, 'W', cell_lat, cell_lon - 1 FROM occ
+)
+SELECT nb.* FROM nb JOIN occ o ON o.cell_lat = nb.nb_lat AND o.cell_lon = nb.nb_lon
+"""
+
+BRIDGE_LINKS_SQL = f"WITH {_EXTREMES} SELECT * FROM bridges"
+
+PROXIMITY_LINKS_SQL = f"""
+WITH {_EXTREMES},
+band AS (
+  SELECT a.id AS src_id, b.id AS dst_id, {_HAVERSINE.format(a="a", b="b")} AS km
+  FROM cells a JOIN cells b ON a.cell_lat = b.cell_lat AND a.cell_lon = b.cell_lon
+       AND (a.name <> b.name OR a.country <> b.country)
+  WHERE {_HAVERSINE.format(a="a", b="b")} > 200 AND {_HAVERSINE.format(a="a", b="b")} < 207
+)
+SELECT src_id, dst_id, km FROM band UNION ALL SELECT src_id, dst_id, km FROM bridges
+"""
+
+LADDER_SAMPLE_COUNTS_SQL = f"""
+WITH {_PLACES},
+fractions AS (
+  SELECT unnest([0.01, 0.015, 0.02, 0.05, 0.1, 0.15, 0.2, 0.5, 1.0]) AS fraction
+)
+SELECT f.fraction, count(t.id) AS n_places
+FROM fractions f LEFT JOIN towns t
+  ON f.fraction = 1.0
+  OR substr(md5('0:' || CAST(t.id AS VARCHAR)), 1, 8) < lpad(lower(hex(CAST(floor(f.fraction * 4294967296) AS BIGINT))), 8, '0')
+GROUP BY f.fraction
+"""
+
+PLACE_LIST_ROWS_SQL = r"""
+WITH pl AS (
+  SELECT line_id,
+         CASE WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS p
+  FROM place_list_lines
+)
+SELECT line_id, p[1] AS country, p[2] AS name, CAST(p[3] AS BIGINT) AS id,
+       CAST(p[4] AS DOUBLE) AS lat, CAST(p[5] AS DOUBLE) AS lon, p[6] AS continent
+FROM pl
+WHERE len(p) = 6
+  AND regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(p[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(p[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""

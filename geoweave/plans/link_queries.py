@@ -59,3 +59,44 @@ def link_roles(spark: SparkSession, folder: str) -> DataFrame:
     )
     role = F.when((F.col("n_out") > 0) & (F.col("n_in") > 0), "both").when(F.col("n_in") > 0, "sink").otherwise("source")
     return j.withColumn("role", role)
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+BOTH_DIRECTIONS_SQL = """
+SELECT src_site, dst_site FROM rank_links UNION ALL SELECT dst_site, src_site FROM rank_links
+"""
+
+SITE_ROLES_SQL = """
+WITH o AS (SELECT src_site AS site, count(*) AS n_out FROM rank_links GROUP BY 1),
+i AS (SELECT dst_site AS site, count(*) AS n_in FROM rank_links GROUP BY 1)
+SELECT site, coalesce(n_out, 0) AS n_out, coalesce(n_in, 0) AS n_in,
+       CASE WHEN coalesce(n_out, 0) > 0 AND coalesce(n_in, 0) > 0 THEN 'both'
+            WHEN coalesce(n_in, 0) > 0 THEN 'sink' ELSE 'source' END AS role
+FROM o FULL JOIN i USING (site)
+"""
+
+
+def _unrolled_ranks(rounds: int = 10) -> str:
+    """Ten rounds of the ranking unrolled into one statement."""
+    parts = [
+        "deg AS (SELECT src_site, count(*) AS n FROM rank_links GROUP BY src_site)",
+        "r0 AS (SELECT src_site AS site, 1.0::DOUBLE AS rank FROM deg)",
+    ]
+    for i in range(1, rounds + 1):
+        parts.append(
+            f"r{i} AS (SELECT l.dst_site AS site, 0.15 + 0.85 * sum(r.rank / d.n) AS rank "
+            f"FROM rank_links l JOIN r{i - 1} r ON r.site = l.src_site JOIN deg d ON d.src_site = l.src_site "
+            f"GROUP BY l.dst_site)"
+        )
+    return "WITH " + ",\n".join(parts) + f"\nSELECT site, rank FROM r{rounds}"
+
+
+SITE_RANKS_SQL = _unrolled_ranks()
+
+TOP_SITES_SQL = f"""
+WITH ranks AS ({SITE_RANKS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, site) AS INTEGER) AS position, site, rank
+FROM ranks ORDER BY rank DESC, site LIMIT {TOP_SITES}
+"""

@@ -31,3 +31,44 @@ def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per UTC request day: rows, distinct, late, and to the busiest junction."""
     arcs = load_table(spark, folder, "road_arcs").select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
     return Q.daily_counts(_requests(spark, folder), E.hub_id(arcs))
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+_FIRST = """
+first AS (
+  SELECT * EXCLUDE (rn, n_copies), n_copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id
+                                 ORDER BY received_at, source_junction, target_junction NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY request_id) AS n_copies
+    FROM trip_requests) WHERE rn = 1
+)"""
+
+FIRST_ARRIVALS_SQL = f"""
+WITH {_FIRST}
+SELECT request_id, source_junction, target_junction, requested_at, received_at, n_copies,
+       received_at > requested_at + INTERVAL 1 HOUR AS late
+FROM first
+"""
+
+QUARANTINED_REQUESTS_SQL = f"""
+WITH {_FIRST},
+q AS (
+  SELECT request_id, source_junction, target_junction,
+         CASE WHEN target_junction IS NULL THEN 'missing_target'
+              WHEN source_junction NOT IN (SELECT junction_id FROM junctions) THEN 'unknown_source'
+              WHEN target_junction NOT IN (SELECT junction_id FROM junctions) THEN 'unknown_target' END AS reason
+  FROM first
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""
+
+DAILY_REQUESTS_SQL = """
+WITH hub AS (SELECT src_id FROM road_arcs GROUP BY src_id ORDER BY count(*) DESC, src_id LIMIT 1)
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS n_rows,
+       count(DISTINCT request_id) AS n_requests,
+       count(*) FILTER (WHERE received_at > requested_at + INTERVAL 1 HOUR) AS n_late,
+       count(DISTINCT request_id) FILTER (WHERE target_junction = (SELECT src_id FROM hub)) AS n_to_hub_target
+FROM trip_requests GROUP BY 1
+"""

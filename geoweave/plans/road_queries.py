@@ -366,3 +366,119 @@ def trip_route_steps(spark: SparkSession, folder: str) -> DataFrame:
         F.col("dist").alias("cost_m"),
     )
     return out
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+USABLE_ARCS_SQL = "SELECT src_id AS src, dst_id AS dst, weight_m AS weight FROM road_arcs WHERE weight_m IS NOT NULL"
+
+ARC_VERTICES_SQL = "SELECT src_id AS id FROM road_arcs UNION SELECT dst_id FROM road_arcs"
+
+UNIT_ARCS_SQL = "SELECT src_id AS src, dst_id AS dst, CAST(1 AS BIGINT) AS weight FROM road_arcs"
+
+SORTED_ADJACENCY_SQL = """
+SELECT src_id AS id, list({'dst_id': dst_id, 'weight_m': weight_m} ORDER BY dst_id, weight_m) AS neighbours
+FROM road_arcs WHERE weight_m IS NOT NULL GROUP BY src_id
+"""
+
+OUT_DEGREES_SQL = "SELECT src_id AS id, count(*) AS degree FROM road_arcs GROUP BY src_id"
+
+IN_DEGREES_SQL = "SELECT dst_id AS id, count(*) AS degree FROM road_arcs GROUP BY dst_id"
+
+BUSIEST_JUNCTION_SQL = """
+SELECT src_id AS id, count(*) AS degree FROM road_arcs GROUP BY src_id ORDER BY degree DESC, id LIMIT 1
+"""
+
+_WEIGHTED_VERTICES = """
+wv AS (SELECT src_id AS id FROM road_arcs WHERE weight_m IS NOT NULL
+       UNION SELECT dst_id FROM road_arcs WHERE weight_m IS NOT NULL)"""
+
+ENDPOINT_PRESENCE_SQL = f"""
+WITH {_WEIGHTED_VERTICES},
+asked AS (
+  SELECT source_junction AS id, request_id FROM trip_requests
+  UNION ALL SELECT target_junction, request_id FROM trip_requests WHERE target_junction IS NOT NULL
+)
+SELECT a.id, bool_or(wv.id IS NOT NULL) AS present, count(DISTINCT a.request_id) AS n_requests
+FROM asked a LEFT JOIN wv ON wv.id = a.id GROUP BY a.id
+"""
+
+HASH_DRAWN_ENDPOINTS_SQL = f"""
+WITH {_WEIGHTED_VERTICES}
+SELECT CAST(row_number() OVER (ORDER BY md5('0:' || CAST(id AS VARCHAR)), id) - 1 AS INTEGER) AS position, id
+FROM wv ORDER BY md5('0:' || CAST(id AS VARCHAR)), id LIMIT 2
+"""
+
+NETWORK_SIZE_SQL = """
+WITH v AS (SELECT src_id AS id FROM road_arcs UNION SELECT dst_id FROM road_arcs)
+SELECT (SELECT count(*) FROM junctions) AS n_junctions,
+       (SELECT count(*) FROM v) AS n_vertices,
+       (SELECT count(*) FROM road_arcs) AS n_arcs,
+       (SELECT count(weight_m) FROM road_arcs) AS n_weighted_arcs,
+       (SELECT count(*) FROM v WHERE id NOT IN (SELECT junction_id FROM junctions)) AS n_unknown_ids
+"""
+
+OUT_DEGREE_HISTOGRAM_SQL = """
+WITH v AS (SELECT src_id AS id FROM road_arcs UNION SELECT dst_id FROM road_arcs),
+d AS (SELECT src_id AS id, count(*) AS degree FROM road_arcs GROUP BY src_id)
+SELECT coalesce(d.degree, 0) AS degree, count(*) AS n_vertices FROM v LEFT JOIN d USING (id) GROUP BY 1
+"""
+
+LEAST_WEIGHT_PAIRS_SQL = """
+SELECT src_id, dst_id, min(weight_m) AS weight_m, count(*) AS n_rows
+FROM road_arcs WHERE weight_m IS NOT NULL AND src_id <> dst_id GROUP BY src_id, dst_id
+"""
+
+ASYMMETRIC_PAIRS_SQL = f"""
+WITH s AS ({LEAST_WEIGHT_PAIRS_SQL})
+SELECT a.src_id, a.dst_id, a.weight_m, b.weight_m AS reverse_weight_m
+FROM s a LEFT JOIN s b ON b.src_id = a.dst_id AND b.dst_id = a.src_id
+WHERE b.weight_m IS NULL OR b.weight_m <> a.weight_m
+"""
+
+DANGLING_ARCS_SQL = """
+WITH j AS (SELECT junction_id FROM junctions),
+m AS (
+  SELECT r.*, r.src_id NOT IN (SELECT junction_id FROM j) AS s, r.dst_id NOT IN (SELECT junction_id FROM j) AS d
+  FROM road_arcs r
+)
+SELECT src_id, dst_id, weight_m, road_class,
+       CASE WHEN s AND d THEN 'both' WHEN s THEN 'src' ELSE 'dst' END AS missing_end
+FROM m WHERE s OR d
+"""
+
+ARC_LENGTH_AUDIT_SQL = """
+WITH a AS (
+  SELECT r.road_class, r.weight_m, sqrt(pow(d.x_m - s.x_m, 2) + pow(d.y_m - s.y_m, 2)) AS dd
+  FROM road_arcs r JOIN junctions s ON s.junction_id = r.src_id JOIN junctions d ON d.junction_id = r.dst_id
+  WHERE r.weight_m IS NOT NULL
+)
+SELECT road_class, count(*) AS n_arcs, count(*) FILTER (WHERE weight_m = 0) AS n_zero_weight,
+       count(*) FILTER (WHERE weight_m < dd - 1e-6) AS n_below_straight,
+       max(CASE WHEN dd > 0 THEN weight_m / dd END) AS max_detour
+FROM a GROUP BY road_class
+"""
+
+STRAIGHT_LINE_ESTIMATES_SQL = f"""
+WITH {_WEIGHTED_VERTICES},
+t AS (SELECT * FROM junctions WHERE junction_id = (SELECT max(id) FROM wv WHERE id IN (SELECT junction_id FROM junctions)))
+SELECT j.junction_id, CAST(floor(sqrt(pow(j.x_m - t.x_m, 2) + pow(j.y_m - t.y_m, 2))) AS BIGINT) AS h
+FROM junctions j, t
+"""
+
+HUB_REACHED_ARCS_SQL = """
+WITH RECURSIVE
+e AS (SELECT * FROM road_arcs WHERE weight_m IS NOT NULL),
+h AS (SELECT src_id AS id FROM e GROUP BY src_id ORDER BY count(*) DESC, src_id LIMIT 1),
+r(id) AS (SELECT id FROM h UNION SELECT e.dst_id FROM r JOIN e ON e.src_id = r.id)
+SELECT src_id, dst_id, weight_m, road_class FROM e WHERE src_id IN (SELECT id FROM r)
+"""
+
+NEIGHBOURHOOD_SQL = f"""
+WITH RECURSIVE
+h AS (SELECT src_id AS id FROM road_arcs GROUP BY src_id ORDER BY count(*) DESC, src_id LIMIT 1),
+e AS (SELECT DISTINCT src_id, dst_id FROM road_arcs),
+r(id, hops) AS (SELECT id, 0 FROM h UNION SELECT e.dst_id, r.hops + 1 FROM r JOIN e ON e.src_id = r.id WHERE r.hops < {NEIGHBOURHOOD_HOPS})
+SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY id
+"""

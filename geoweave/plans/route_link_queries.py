@@ -151,3 +151,22 @@ def place_name_index(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.groupBy("name_key", "country").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
         "name_key", "country", "ids", F.size("ids").alias("n_ids")
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+
+_GC = """(2 * 6371 * asin(sqrt(least(1.0,
+    pow(sin(radians(dst_lat - src_lat) / 2), 2)
+    + cos(radians(src_lat)) * cos(radians(dst_lat)) * pow(sin(radians(dst_lon - src_lon) / 2), 2)))))"""
+
+GREAT_CIRCLE_LENGTHS_SQL = f"SELECT src_place_id, dst_place_id, {_GC} AS gc_km FROM route_links"
+
+ROUND_TRIPPED_LINKS_SQL = "SELECT * FROM route_links"
+
+DETOUR_FACTORS_SQL = f"""
+WITH l AS (SELECT src_country, km, {_GC} AS gc FROM route_links WHERE km IS NOT NULL)
+SELECT src_country, count(*) AS n_links, avg(km / gc) AS mean_ratio, max(km / gc) AS max_ratio,
+       count(*) FILTER (WHERE km < gc - 1e-9) AS n_below_1
+FROM l WHERE gc > 0 GROUP BY src_country
+"""
