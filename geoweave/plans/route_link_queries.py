@@ -110,9 +110,15 @@ def geo_astar_route_job(
     ).groupBy("id").agg(F.min(F.struct("name", "country", "lat", "lon")).alias("p"))
     t = names.where(F.col("id") == F.lit(tgt)).first()
     seeds = spark.range(1).select(F.lit(src).cast("bigint").alias("id"))
-    est = haversine_km(F.col("dst_lat"), F.col("dst_lon"), F.lit(t["p"]["lat"]), F.lit(t["p"]["lon"]))
-    # Rounding slack so a link whose length equals the great-circle distance is never pruned.
-    est = est - F.lit(1e-6) - F.abs(est) * F.lit(1e-9)
+    # Least ratio of link length to great-circle distance: every route is at
+    # least that many times as long as the great circle, so the scaled
+    # distance never overestimates what remains.
+    gc = haversine_km("src_lat", "src_lon", "dst_lat", "dst_lon")
+    r = g.where(gc > 0).agg(F.min(F.col("km") / gc).alias("r")).first()["r"]
+    rho = 1.0 if r is None else max(0.0, float(r))
+    est = haversine_km(F.col("dst_lat"), F.col("dst_lon"), F.lit(t["p"]["lat"]), F.lit(t["p"]["lon"])) * F.lit(rho)
+    # Rounding slack so a link whose length equals the bound is never pruned.
+    est = F.greatest(F.lit(0.0), est - F.lit(1e-6) - F.abs(est) * F.lit(1e-9))
     tree = R.label_search(
         e, seeds.withColumn("tgt", F.lit(tgt).cast("bigint")), job="geo_astar",
         estimate=est, target_col="tgt", carry=("tgt",), edge_carry=("dst_lat", "dst_lon"),
