@@ -31,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.operators.blocks import local_dijkstra_fn, output_schema
 from geoweave.operators.edges import vertices
 from geoweave.operators.joins import BROADCAST_ROWS
 from geoweave.operators.rounds import Cached, RoundStore, fingerprint
@@ -61,6 +62,7 @@ def label_search(
     budget: float | None = None,
     carry: Sequence[str] = (),
     edge_carry: Sequence[str] = (),
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Distributed label-correcting shortest-path search.
 
@@ -75,13 +77,25 @@ def label_search(
     ``target_col`` set, labels are pruned once ``dist + estimate`` exceeds the
     cost already found at the target of their search (A*). ``budget`` drops
     labels costlier than it (valid for non-negative weights).
+
+    ``blocks`` (``id, blk``) turns on block-local search (see
+    :mod:`geoweave.operators.blocks`): each round also settles every touched
+    block with a local Dijkstra, so far fewer rounds are needed. It needs
+    non-negative weights.
     """
     spark = edges.sparkSession
     keys = list(keys)
     carry = list(carry)
     kc = keys + ["id"]
     e = edges.select("src", "dst", "weight", *edge_carry).where(F.col("weight").isNotNull())
-    key = fingerprint(job, keys, carry, str(estimate), target_col, budget, frames=(e, seeds))
+    key = fingerprint(job, keys, carry, str(estimate), target_col, budget, blocks is not None, frames=(e, seeds))
+    if blocks is not None:
+        bl = blocks.select("id", F.col("blk").cast("int").alias("blk"))
+        e = e.join(bl.toDF("src", "src_blk"), "src", "left").join(bl.toDF("dst", "dst_blk"), "dst", "left")
+        seeds = seeds.join(bl, "id", "left")
+    else:
+        e = e.withColumn("src_blk", F.lit(None).cast("int")).withColumn("dst_blk", F.lit(None).cast("int"))
+        seeds = seeds.withColumn("blk", F.lit(None).cast("int"))
     store = RoundStore(spark, job, key)
     with Cached(e) as e:
         stats = e.agg(F.min("weight").alias("mw")).first()
@@ -89,6 +103,14 @@ def label_search(
         if negative and (estimate is not None or budget is not None):
             raise ValueError("negative edge weights are not allowed in a guided or budgeted search")
         n_vertices = vertices(e).count() if negative else None
+        if negative:
+            blocks = None
+        inner = e.where(F.col("src_blk") == F.col("dst_blk"))
+        if blocks is not None:
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            intra = inner.select(F.col("src_blk").alias("blk"), "src", "dst", "weight", *edge_carry)
+            intra = intra.repartition(parts, "blk").persist()
+            cross = e.where(F.coalesce(F.col("src_blk") != F.col("dst_blk"), F.lit(True)))
         stats = [
             F.count_if("fresh").alias("n_fresh"),
             F.max(F.when(F.col("fresh"), F.col("hops"))).alias("top_hops"),
@@ -103,6 +125,7 @@ def label_search(
                 F.lit(0).cast(e.schema["weight"].dataType).alias("dist"),
                 F.lit(0).alias("hops"),
                 F.lit(None).cast("bigint").alias("pred"),
+                F.col("blk"),
                 F.lit(True).alias("fresh"),
             ).dropDuplicates(kc)
             state = store.save(0, init)
@@ -111,17 +134,40 @@ def label_search(
         n_frontier = state.agg(*stats).first()["n_fresh"]
         while n_frontier > 0:
             t0 = time.time()
-            frontier = state.where("fresh").select(*kc, *carry, "dist", "hops")
-            f = F.broadcast(frontier) if n_frontier <= BROADCAST_ROWS else frontier
-            cand = e.join(f, e["src"] == f["id"]).select(
+            frontier = state.where("fresh").select(*kc, *carry, "dist", "hops", "pred", "blk")
+            local = None
+            if blocks is not None:
+                fn = local_dijkstra_fn(keys, carry, list(edge_carry))
+                schema = output_schema(state.schema, keys, carry, e.schema, edge_carry)
+                active = frontier.where(F.col("blk").isNotNull()).select(*keys, "blk").distinct()
+                known = state.join(active, keys + ["blk"], "left_semi").select(
+                    *kc, *carry, "dist", "hops", "pred", "blk", "fresh"
+                )
+                local = (
+                    known.groupBy("blk")
+                    .cogroup(intra.groupBy("blk"))
+                    .applyInPandas(fn, schema)
+                )
+                f = frontier.select(*kc, *carry, "dist", "hops").unionByName(
+                    local.select(*kc, *carry, "dist", "hops")
+                )
+                ee = cross
+            else:
+                f = frontier.select(*kc, *carry, "dist", "hops")
+                f = F.broadcast(f) if n_frontier <= BROADCAST_ROWS else f
+                ee = e
+            cand = ee.join(f, ee["src"] == f["id"]).select(
                 *[f[k] for k in keys],
-                e["dst"].alias("id"),
+                ee["dst"].alias("id"),
                 *[f[c] for c in carry],
-                *[e[c] for c in edge_carry],
-                (f["dist"] + e["weight"]).alias("dist"),
+                *[ee[c] for c in edge_carry],
+                (f["dist"] + ee["weight"]).alias("dist"),
                 (f["hops"] + 1).alias("hops"),
-                e["src"].alias("pred"),
+                ee["src"].alias("pred"),
+                ee["dst_blk"].alias("blk"),
             )
+            if local is not None:
+                cand = cand.unionByName(local.select(*cand.columns))
             if budget is not None:
                 cand = cand.where(F.col("dist") <= F.lit(budget))
             if estimate is not None:
@@ -138,8 +184,9 @@ def label_search(
             agg = cand.groupBy(*kc).agg(
                 F.min(F.struct("dist", "hops", "pred")).alias("c"),
                 *[F.first(c).alias(c) for c in carry],
+                F.min("blk").alias("blk"),
             )
-            old = state.select(*kc, *carry, "dist", "hops", "pred")
+            old = state.select(*kc, *carry, "dist", "hops", "pred", "blk")
             m = old.alias("o").join(agg.alias("n"), kc, "full")
             win = _better(
                 F.col("n.c.dist"), F.col("n.c.hops"), F.col("n.c.pred"),
@@ -148,6 +195,7 @@ def label_search(
             nxt = m.select(
                 *kc,
                 *[F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c in carry],
+                F.coalesce(F.col("o.blk"), F.col("n.blk")).alias("blk"),
                 F.when(win, F.col("n.c.dist")).otherwise(F.col("o.dist")).alias("dist"),
                 F.when(win, F.col("n.c.hops")).otherwise(F.col("o.hops")).alias("hops"),
                 F.when(win, F.col("n.c.pred")).otherwise(F.col("o.pred")).alias("pred"),
@@ -159,7 +207,9 @@ def label_search(
             n_frontier = row["n_fresh"]
             if negative and row["top_hops"] is not None and row["top_hops"] >= n_vertices:
                 raise NegativeCycleError("a negative cycle is reachable from the start")
-        return state.drop("fresh")
+        if blocks is not None:
+            intra.unpersist()
+        return state.drop("fresh", "blk")
 
 
 def _single_seed(spark, source: int) -> DataFrame:
