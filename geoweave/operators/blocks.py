@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 # Vertices per block the grid aims at, and the degree above which a vertex
 # is kept out of every block.
-BLOCK_VERTICES = 4096
+BLOCK_VERTICES = 16384
 HOT_DEGREE = 10_000
 
 
@@ -60,20 +60,35 @@ def spatial_blocks(
     return blocks.join(deg, "id", "left_anti")
 
 
-def local_dijkstra_fn(keys: list[str], carry: list[str], edge_carry: list[str]):
+def local_dijkstra_fn(
+    keys: list[str],
+    carry: list[str],
+    edge_carry: list[str],
+    target_key: str | None = None,
+    estimate=None,
+):
     """Build the per-block function for ``cogroup().applyInPandas``.
 
     Inputs: the current labels of the block's vertices for every search that
-    has a fresh label in the block (with the ``fresh`` flag), and the block's
-    inner edges. For every search it runs Dijkstra from the fresh labels over
-    the inner edges, ordering labels by (dist, hops, pred) and pushing only
-    strict improvements over the labels already known, and returns the
-    labels it improved. Weights must be non-negative. The function carries
-    its own code to the Python workers.
+    has a fresh label in the block (with the ``fresh`` flag and the search's
+    ``bound``, the best cost already found at its target, or null), and the
+    block's inner edges. For every search it runs a best-first search from
+    the fresh labels over the inner edges and returns the labels it improved.
+    Labels order by (dist, hops, pred); the queue orders by ``dist`` plus the
+    estimate, and a label whose ``dist`` plus estimate exceeds the bound is
+    not pushed, the same pruning the distributed rounds apply.
+
+    ``estimate(edge_values, carried_values)`` gives an admissible lower bound
+    of the remaining cost at an edge's end (``edge_carry`` and ``carry``
+    values as tuples); without it the search is Dijkstra's. ``target_key``
+    names the key or carried column holding the search's target, whose own
+    label tightens the bound as soon as it is found. Weights must be
+    non-negative. The function carries its own code to the Python workers.
     """
 
     def run(labels, arcs):
         import heapq
+        import math
 
         import pandas as pd
 
@@ -81,35 +96,50 @@ def local_dijkstra_fn(keys: list[str], carry: list[str], edge_carry: list[str]):
         if labels.empty or arcs.empty:
             return pd.DataFrame({c: [] for c in out_cols})
         adj: dict = {}
-        extra = edge_carry
-        for row in arcs.itertuples(index=False):
-            d = row._asdict()
-            adj.setdefault(d["src"], []).append((d["dst"], d["weight"], tuple(d[c] for c in extra)))
+        ecs = zip(*[arcs[c].tolist() for c in edge_carry]) if edge_carry else iter(lambda: (), None)
+        for u, v, w, ec in zip(arcs["src"].tolist(), arcs["dst"].tolist(), arcs["weight"].tolist(), ecs):
+            adj.setdefault(u, []).append((v, w, tuple(ec)))
         blk = int(arcs["blk"].iloc[0])
         rows = []
         groups = labels.groupby(keys, sort=False) if keys else [((), labels)]
         for kv, g in groups:
             kv = kv if isinstance(kv, tuple) else (kv,)
-            cv = tuple(g.iloc[0][c] for c in carry)
+            first = g.iloc[0]
+            cv = tuple(first[c] for c in carry)
+            named = dict(zip(keys, kv))
+            named.update(zip(carry, cv))
+            target = named.get(target_key) if target_key else None
+            bound = first["bound"] if "bound" in g.columns else None
+            bound = math.inf if bound is None or pd.isna(bound) else bound
             best: dict = {}
             heap = []
-            for r in g.itertuples(index=False):
-                r = r._asdict()
-                lab = (r["dist"], r["hops"], -1 if r["pred"] is None or pd.isna(r["pred"]) else r["pred"])
-                v = r["id"]
+            for v, d, h, p, fr in zip(
+                g["id"].tolist(), g["dist"].tolist(), g["hops"].tolist(), g["pred"].tolist(), g["fresh"].tolist()
+            ):
+                lab = (d, int(h), -1 if p is None or p != p else int(p))
                 if v not in best or lab < best[v][0]:
                     best[v] = (lab, None)
-                if r["fresh"]:
-                    heapq.heappush(heap, (lab, v))
+                if fr:
+                    heapq.heappush(heap, (d, lab, v))
+            if target is not None and target in best:
+                bound = min(bound, best[target][0][0])
             while heap:
-                lab, u = heapq.heappop(heap)
+                f, lab, u = heapq.heappop(heap)
+                if f > bound:
+                    break
                 if best[u][0] != lab:
                     continue
                 for v, w, ec in adj.get(u, ()):
                     cand = (lab[0] + w, lab[1] + 1, u)
-                    if v not in best or cand < best[v][0]:
-                        best[v] = (cand, ec)
-                        heapq.heappush(heap, (cand, v))
+                    if v in best and not cand < best[v][0]:
+                        continue
+                    fv = cand[0] + (estimate(ec, cv) if estimate is not None else 0)
+                    if fv > bound:
+                        continue
+                    best[v] = (cand, ec)
+                    if v == target:
+                        bound = min(bound, cand[0])
+                    heapq.heappush(heap, (fv, cand, v))
             for v, (lab, ec) in best.items():
                 if ec is None:
                     continue

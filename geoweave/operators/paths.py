@@ -28,12 +28,16 @@ import logging
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.operators.blocks import local_dijkstra_fn, output_schema
 from geoweave.operators.edges import vertices
 from geoweave.operators.joins import BROADCAST_ROWS
+
+# Most searches one block-local task handles at once.
+SEARCHES_PER_GROUP = 64
 from geoweave.operators.rounds import Cached, RoundStore, fingerprint
 
 
@@ -63,6 +67,7 @@ def label_search(
     carry: Sequence[str] = (),
     edge_carry: Sequence[str] = (),
     blocks: DataFrame | None = None,
+    local_estimate=None,
 ) -> DataFrame:
     """Distributed label-correcting shortest-path search.
 
@@ -81,7 +86,9 @@ def label_search(
     ``blocks`` (``id, blk``) turns on block-local search (see
     :mod:`geoweave.operators.blocks`): each round also settles every touched
     block with a local Dijkstra, so far fewer rounds are needed. It needs
-    non-negative weights.
+    non-negative weights. ``local_estimate`` is the same estimate as a Python
+    function of the edge-carried and search-carried values, used to order
+    and prune the block-local search.
     """
     spark = edges.sparkSession
     keys = list(keys)
@@ -110,6 +117,11 @@ def label_search(
             parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
             intra = inner.select(F.col("src_blk").alias("blk"), "src", "dst", "weight", *edge_carry)
             intra = intra.repartition(parts, "blk").persist()
+            # Searches sharing a block are split into buckets, so one group
+            # holds at most about SEARCHES_PER_GROUP searches of one block.
+            n_searches = seeds.select(*keys).distinct().count() if keys else 1
+            n_buckets = max(1, -(-n_searches // SEARCHES_PER_GROUP))
+            bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)) if keys and n_buckets > 1 else F.lit(0)
             cross = e.where(F.coalesce(F.col("src_blk") != F.col("dst_blk"), F.lit(True)))
         stats = [
             F.count_if("fresh").alias("n_fresh"),
@@ -136,17 +148,38 @@ def label_search(
             t0 = time.time()
             frontier = state.where("fresh").select(*kc, *carry, "dist", "hops", "pred", "blk")
             local = None
+            if target_col is not None:
+                bound = state.where(F.col("id") == F.col(target_col)).select(*keys, F.col("dist").alias("bound"))
+                if not keys:
+                    row = bound.first()
+                    bound_value = F.lit(None if row is None else row["bound"]).cast(e.schema["weight"].dataType)
             if blocks is not None:
-                fn = local_dijkstra_fn(keys, carry, list(edge_carry))
+                fn = local_dijkstra_fn(keys, carry, list(edge_carry), target_col, local_estimate)
                 schema = output_schema(state.schema, keys, carry, e.schema, edge_carry)
-                active = frontier.where(F.col("blk").isNotNull()).select(*keys, "blk").distinct()
-                known = state.join(active, keys + ["blk"], "left_semi").select(
-                    *kc, *carry, "dist", "hops", "pred", "blk", "fresh"
+                active = (
+                    frontier.where(F.col("blk").isNotNull())
+                    .select(*keys, "blk")
+                    .distinct()
+                    .withColumn("bucket", bucket)
+                )
+                known = state.join(active, keys + ["blk"]).select(
+                    *kc, *carry, "dist", "hops", "pred", "blk", "bucket", "fresh"
                 )
+                if target_col is not None:
+                    known = known.join(bound, keys, "left") if keys else known.withColumn("bound", bound_value)
+                # Only the edges of blocks with work this round, once per
+                # bucket of searches working there.
+                pairs = active.select(F.col("blk").alias("p_blk"), F.col("bucket").alias("p_bucket")).distinct()
+                work = intra.join(pairs, intra["blk"] == pairs["p_blk"]).select(
+                    *[intra[c] for c in intra.columns], F.col("p_bucket").alias("bucket")
+                )
+                # Read twice below (expanded across blocks, and merged), so
+                # keep it for the round rather than running the search twice.
                 local = (
-                    known.groupBy("blk")
-                    .cogroup(intra.groupBy("blk"))
+                    known.groupBy("blk", "bucket")
+                    .cogroup(work.groupBy("blk", "bucket"))
                     .applyInPandas(fn, schema)
+                    .persist(StorageLevel.MEMORY_AND_DISK)
                 )
                 f = frontier.select(*kc, *carry, "dist", "hops").unionByName(
                     local.select(*kc, *carry, "dist", "hops")
@@ -165,24 +198,22 @@ def label_search(
                 (f["hops"] + 1).alias("hops"),
                 ee["src"].alias("pred"),
                 ee["dst_blk"].alias("blk"),
+                F.lit(False).alias("loc"),
             )
             if local is not None:
-                cand = cand.unionByName(local.select(*cand.columns))
+                cand = cand.unionByName(local.withColumn("loc", F.lit(True)).select(*cand.columns))
             if budget is not None:
                 cand = cand.where(F.col("dist") <= F.lit(budget))
             if estimate is not None:
                 cand = cand.withColumn("f_est", F.col("dist") + estimate)
             if target_col is not None:
-                at_target = state.where(F.col("id") == F.col(target_col))
                 if keys:
-                    bound = at_target.select(*keys, F.col("dist").alias("bound"))
                     cand = cand.join(bound, keys, "left")
                 else:
-                    row = at_target.select("dist").first()
-                    cand = cand.withColumn("bound", F.lit(None if row is None else row["dist"]))
+                    cand = cand.withColumn("bound", bound_value)
                 cand = cand.where(F.col("bound").isNull() | (F.col("f_est") <= F.col("bound")))
             agg = cand.groupBy(*kc).agg(
-                F.min(F.struct("dist", "hops", "pred")).alias("c"),
+                F.min(F.struct("dist", "hops", "pred", "loc")).alias("c"),
                 *[F.first(c).alias(c) for c in carry],
                 F.min("blk").alias("blk"),
             )
@@ -199,10 +230,15 @@ def label_search(
                 F.when(win, F.col("n.c.dist")).otherwise(F.col("o.dist")).alias("dist"),
                 F.when(win, F.col("n.c.hops")).otherwise(F.col("o.hops")).alias("hops"),
                 F.when(win, F.col("n.c.pred")).otherwise(F.col("o.pred")).alias("pred"),
-                win.alias("fresh"),
+                # A label found by a block's local search has already been
+                # carried through its block and across the block's border
+                # edges in this round, so it is not expanded again.
+                (win & ~F.col("n.c.loc")).alias("fresh"),
             )
             rnd += 1
             state, row = store.advance(rnd, nxt, stats, lambda r: r["n_fresh"] == 0)
+            if local is not None:
+                local.unpersist()
             log.info("%s round %d: %d labels expanded, %.2fs", job, rnd, n_frontier, time.time() - t0)
             n_frontier = row["n_fresh"]
             if negative and row["top_hops"] is not None and row["top_hops"] >= n_vertices:
