@@ -167,6 +167,8 @@ def label_search(
                 )
                 if target_col is not None:
                     known = known.join(bound, keys, "left") if keys else known.withColumn("bound", bound_value)
+                elif budget is not None:
+                    known = known.withColumn("bound", F.lit(budget))
                 # Only the edges of blocks with work this round, once per
                 # bucket of searches working there.
                 pairs = active.select(F.col("blk").alias("p_blk"), F.col("bucket").alias("p_bucket")).distinct()
@@ -271,27 +273,32 @@ def shortest_paths(
     source: int,
     reverse: bool = False,
     job: str = "shortest_paths",
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Least cost, fewest edges and smallest predecessor from ``source`` to every vertex.
 
     One row per vertex of ``edges`` (``src, dst, weight``; null weights are
     ignored): ``id, dist, hops, pred``, all null when unreachable. With
     ``reverse`` the costs run from every vertex *to* ``source`` following the
-    edges' direction, and ``pred`` is the next vertex towards it.
+    edges' direction, and ``pred`` is the next vertex towards it. ``blocks``
+    (``id, blk``, e.g. from :func:`geoweave.operators.blocks.spatial_blocks`)
+    settles whole blocks per round; it is ignored when a weight is negative.
     """
     e = edges.where(F.col("weight").isNotNull()).select("src", "dst", "weight")
     if reverse:
         e = reverse_edges(e)
     _require_vertices(e, [source])
-    tree = label_search(e, _single_seed(e.sparkSession, source), job=job)
+    tree = label_search(e, _single_seed(e.sparkSession, source), job=job, blocks=blocks)
     return vertices(e).join(tree.select("id", "dist", "hops", "pred"), "id", "left")
 
 
-def reachable_within(edges: DataFrame, source: int, budget: float, job: str = "service_area") -> DataFrame:
+def reachable_within(
+    edges: DataFrame, source: int, budget: float, job: str = "service_area", blocks: DataFrame | None = None
+) -> DataFrame:
     """Vertices whose least cost from ``source`` is at most ``budget``, with that cost."""
     e = edges.where(F.col("weight").isNotNull()).select("src", "dst", "weight")
     _require_vertices(e, [source])
-    tree = label_search(e, _single_seed(e.sparkSession, source), job=job, budget=budget)
+    tree = label_search(e, _single_seed(e.sparkSession, source), job=job, budget=budget, blocks=blocks)
     return tree.select("id", F.col("dist").alias("cost"))
 
 

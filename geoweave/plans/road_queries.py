@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from geoweave.operators import edges as E
 from geoweave.operators import paths as R
 from geoweave.operators import requests as Q
+from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels as _labels
 from geoweave.operators.components import component_sizes as _sizes
 from geoweave.operators.routing import guided_route_tree, guided_search
@@ -45,6 +46,11 @@ def _every(spark, folder) -> DataFrame:
     return _arcs(spark, folder).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
 
 
+def _blocks(spark, folder, e: DataFrame) -> DataFrame:
+    """Spatial blocks of the road junctions, for block-local search."""
+    return spatial_blocks(_junctions(spark, folder), e.select("src", "dst"))
+
+
 def _requests(spark, folder) -> DataFrame:
     return Q.first_arrivals(load_table(spark, folder, "trip_requests"))
 
@@ -187,14 +193,14 @@ def shortest_paths(spark: SparkSession, folder: str, source: int | None = None)
     """Least cost, arcs and predecessor from the hub (or ``source``) to every vertex."""
     e = _weighted(spark, folder)
     src = _default_source(e) if source is None else source
-    return R.shortest_paths(e, src, job="road_shortest_paths")
+    return R.shortest_paths(e, src, job="road_shortest_paths", blocks=_blocks(spark, folder, e))
 
 
 def shortest_paths_to_target(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
     """Least cost from every vertex to the hub (or ``target``), with the next step."""
     e = _weighted(spark, folder)
     t = _default_source(e) if target is None else target
-    return R.shortest_paths(e, t, reverse=True, job="road_paths_to_target").select(
+    return R.shortest_paths(e, t, reverse=True, job="road_paths_to_target", blocks=_blocks(spark, folder, e)).select(
         "id", "dist", "hops", F.col("pred").alias("next")
     )
 
@@ -233,7 +239,7 @@ def reachable_within_cost(spark: SparkSession, folder: str, source: int | None =
     """Junctions within the cost budget of the hub (or ``source``): a service area."""
     e = _weighted(spark, folder)
     src = _default_source(e) if source is None else source
-    return R.reachable_within(e, src, SERVICE_BUDGET_M, job="service_area").select(
+    return R.reachable_within(e, src, SERVICE_BUDGET_M, job="service_area", blocks=_blocks(spark, folder, e)).select(
         "id", F.col("cost").alias("cost_m")
     )
 
@@ -251,7 +257,8 @@ def neighbourhood_within_hops(spark: SparkSession, folder: str, source: int | No
 def farthest_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """The reachable junction of largest least cost from the hub."""
     e = _weighted(spark, folder)
-    t = R.shortest_paths(e, _default_source(e), job="road_shortest_paths").where(F.col("dist").isNotNull())
+    t = R.shortest_paths(e, _default_source(e), job="road_shortest_paths", blocks=_blocks(spark, folder, e))
+    t = t.where(F.col("dist").isNotNull())
     far = t.agg(
         F.min(F.struct((-F.col("dist")).alias("nd"), F.col("id"), F.col("hops"))).alias("f"),
         F.count(F.lit(1)).alias("n_reached"),
@@ -265,7 +272,8 @@ def extract_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Routes from the hub's shortest-path tree to every requested target."""
     ensure_checkpoint_dir(spark)
     e = _weighted(spark, folder)
-    tree = R.shortest_paths(e, _default_source(e), job="road_shortest_paths").where(F.col("dist").isNotNull())
+    tree = R.shortest_paths(e, _default_source(e), job="road_shortest_paths", blocks=_blocks(spark, folder, e))
+    tree = tree.where(F.col("dist").isNotNull())
     targets = load_table(spark, folder, "trip_requests").select(F.col("target_junction").alias("target")).where(
         F.col("target").isNotNull()
     ).distinct()
@@ -297,7 +305,8 @@ def shortest_route_job(
     """Whole Bellman-Ford routing job: check endpoints, search, return the route step by step."""
     e = _weighted(spark, folder)
     src, tgt = _endpoints(e, source, target)
-    tree = R.label_search(e, spark.range(1).select(F.lit(src).cast("bigint").alias("id")), job="shortest_route")
+    seed = spark.range(1).select(F.lit(src).cast("bigint").alias("id"))
+    tree = R.label_search(e, seed, job="shortest_route", blocks=_blocks(spark, folder, e))
     return _single_route(spark, tree, tgt)
 
 
