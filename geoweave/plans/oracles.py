@@ -64,6 +64,7 @@ CHECKED = {
     "trip_requests_deduplicated": (tq.trip_requests_deduplicated, tq.FIRST_ARRIVALS_SQL),
     "trip_request_quarantine": (tq.trip_request_quarantine, tq.QUARANTINED_REQUESTS_SQL),
     "daily_request_counts": (tq.daily_request_counts, tq.DAILY_REQUESTS_SQL),
+    "request_feed_daily_counts": (tq.request_feed_daily_counts, tq.DAILY_REQUESTS_SQL),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (_, sql) in CHECKED.items()}

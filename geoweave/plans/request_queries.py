@@ -9,6 +9,7 @@ from geoweave.operators import edges as E
 from geoweave.operators import requests as Q
 from geoweave.session import load_table, output_path
 from geoweave.sources.edge_lists import write_table
+from geoweave.streaming.request_feed import fold_daily_counts, read_partials, start_feed_monitor
 
 
 def _requests(spark, folder) -> DataFrame:
@@ -33,6 +34,21 @@ def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.daily_counts(_requests(spark, folder), E.hub_id(arcs))
 
 
+def request_feed_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily request counts, built by the streaming feed monitor.
+
+    The monitor reads the request table as a file stream to the end
+    (available-now trigger), writing per-batch partials to a fresh folder
+    under the shared folder, and the partials are folded into daily counts.
+    The figures equal the batch query's.
+    """
+    arcs = load_table(spark, folder, "road_arcs").select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    out = output_path(spark, "request_feed")
+    query = start_feed_monitor(spark, f"{folder.rstrip('/')}/trip_requests.parquet", out, E.hub_id(arcs))
+    query.awaitTermination()
+    return fold_daily_counts(read_partials(spark, out))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables (DuckDB dialect).
 
