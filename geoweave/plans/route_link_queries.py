@@ -11,6 +11,7 @@ from geoweave.functions.geo import haversine_km
 from geoweave.functions.names import name_key
 from geoweave.operators import edges as E
 from geoweave.operators import paths as R
+from geoweave.operators.components import component_labels
 from geoweave.operators.traversal import bfs, connectivity_report as _report
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import read_geo_edges_text, write_geo_edges_text, write_table
@@ -93,6 +94,21 @@ def geo_shortest_paths(spark: SparkSession, folder: str, source: int | None = No
     return t.select(F.col("id").alias("place_id"), F.col("dist").alias("dist_km"), "hops", "pred")
 
 
+def cannot_reach(edges: DataFrame, source: int, target: int, job: str = "reach_check") -> bool:
+    """True when ``target`` is proven unreachable from ``source``: they lie in different weakly connected components.
+
+    Without a route, a guided search has no cost bound and sweeps the
+    source's whole component one level per round; the component labels take
+    a number of steps logarithmic in the graph size instead. Endpoints in one
+    component may still have no directed route, which the search then finds.
+    """
+    labels = component_labels(edges, job=job)
+    row = labels.where(F.col("id").isin(source, target)).agg(
+        F.count_distinct("component").alias("n"), F.count(F.lit(1)).alias("m")
+    ).first()
+    return row["m"] == 2 and row["n"] == 2
+
+
 def geo_astar_route_job(
     spark: SparkSession, folder: str, source: int | None = None, target: int | None = None
 ) -> DataFrame:
@@ -103,6 +119,9 @@ def geo_astar_route_job(
     src = E.hub_id(e) if source is None else source
     tgt = E.max_vertex_id(e) if target is None else target
     R._require_vertices(e, [src, tgt])
+    empty = "step int, place_id bigint, name string, country string, km_so_far double"
+    if src != tgt and cannot_reach(e.select("src", "dst"), src, tgt):
+        return spark.createDataFrame([], empty)
     names = g.select(F.col("src").alias("id"), F.col("src_name").alias("name"), F.col("src_country").alias("country"),
                      F.col("src_lat").alias("lat"), F.col("src_lon").alias("lon")).unionByName(
         g.select(F.col("dst").alias("id"), F.col("dst_name").alias("name"), F.col("dst_country").alias("country"),
@@ -125,7 +144,7 @@ def geo_astar_route_job(
     )
     reached = tree.where(F.col("id") == F.lit(tgt)).limit(1).count()
     if reached == 0:
-        return spark.createDataFrame([], "step int, place_id bigint, name string, country string, km_so_far double")
+        return spark.createDataFrame([], empty)
     targets = spark.range(1).select(F.lit(tgt).cast("bigint").alias("target"))
     steps = R.route_steps(tree.select("id", "dist", "hops", "pred"), targets)
     return steps.join(names, "id").select(

@@ -1,4 +1,4 @@
-"""Plain-Python reference answers for the graph queries, used only by tests."""
+"""Plain-Python brute-force answers for the graph queries, used only by tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Graph queries over the test tables against plain-Python reference answers."""
+"""Graph queries over the test tables against plain-Python brute-force answers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from geoweave.plans import link_queries as kq
 from geoweave.plans import road_queries as rq
 from geoweave.plans import route_link_queries as lq
-from tests import reference_graphs as ref
+from tests import brute_force as bf
 from tests.conftest import data_dir
 
 
@@ -33,9 +33,9 @@ def _links(spark, folder):
 
 def test_shortest_paths(spark, folder):
     e = _arcs(spark, folder)
-    lab, pred = ref.dijkstra(e, ref.hub(e))
+    lab, pred = bf.dijkstra(e, bf.hub(e))
     got = {r.id: (r.dist, r.hops, r.pred) for r in rq.shortest_paths(spark, folder).collect()}
-    assert set(got) == ref.vertex_set(e)
+    assert set(got) == bf.vertex_set(e)
     for v, (d, h, p) in got.items():
         if v in lab:
             assert (d, h, p) == (lab[v][0], lab[v][1], pred.get(v)), v
@@ -46,7 +46,7 @@ def test_shortest_paths(spark, folder):
 def test_shortest_paths_to_target(spark, folder):
     e = _arcs(spark, folder)
     rev = [(d, s, w) for s, d, w in e]
-    lab, nxt = ref.dijkstra(rev, ref.hub(e))
+    lab, nxt = bf.dijkstra(rev, bf.hub(e))
     got = {r.id: (r.dist, r.hops, r.next) for r in rq.shortest_paths_to_target(spark, folder).collect()}
     for v, row in got.items():
         want = (lab[v][0], lab[v][1], nxt.get(v)) if v in lab else (None, None, None)
@@ -55,19 +55,19 @@ def test_shortest_paths_to_target(spark, folder):
 
 def test_hop_table_and_hops_to_target(spark, folder):
     e = _arcs(spark, folder, weighted=False)
-    depth, pred = ref.bfs(e, ref.hub(e))
+    depth, pred = bf.bfs(e, bf.hub(e))
     got = {r.junction_id: (r.hops, r.pred) for r in rq.hop_table_job(spark, folder).collect()}
-    assert got == {v: (depth.get(v), pred.get(v)) for v in ref.vertex_set(e)}
-    target = max(ref.vertex_set(e))
-    rdepth, rnext = ref.bfs([(d, s, w) for s, d, w in e], target)
+    assert got == {v: (depth.get(v), pred.get(v)) for v in bf.vertex_set(e)}
+    target = max(bf.vertex_set(e))
+    rdepth, rnext = bf.bfs([(d, s, w) for s, d, w in e], target)
     got = {r.id: (r.hops, r.next) for r in rq.hop_counts_to_target(spark, folder).collect()}
-    assert got == {v: (rdepth.get(v), rnext.get(v)) for v in ref.vertex_set(e)}
+    assert got == {v: (rdepth.get(v), rnext.get(v)) for v in bf.vertex_set(e)}
 
 
 def test_hop_estimates_are_admissible(spark, folder):
     e = _arcs(spark, folder)
-    target = max(ref.vertex_set(e))
-    lab, _ = ref.dijkstra([(d, s, w) for s, d, w in e], target)
+    target = max(bf.vertex_set(e))
+    lab, _ = bf.dijkstra([(d, s, w) for s, d, w in e], target)
     for r in rq.astar_hop_estimates(spark, folder).collect():
         if r.h is not None:
             assert r.h <= lab[r.id][0]
@@ -77,18 +77,18 @@ def test_hop_estimates_are_admissible(spark, folder):
 
 def test_neighbourhood_and_service_area(spark, folder):
     e = _arcs(spark, folder, weighted=False)
-    depth, _ = ref.bfs(e, ref.hub(e), max_depth=3)
+    depth, _ = bf.bfs(e, bf.hub(e), max_depth=3)
     got = {r.id: r.hops for r in rq.neighbourhood_within_hops(spark, folder).collect()}
     assert got == depth
     w = _arcs(spark, folder)
-    lab, _ = ref.dijkstra(w, ref.hub(w))
+    lab, _ = bf.dijkstra(w, bf.hub(w))
     got = {r.id: r.cost_m for r in rq.reachable_within_cost(spark, folder).collect()}
     assert got == {v: l[0] for v, l in lab.items() if l[0] <= rq.SERVICE_BUDGET_M}
 
 
 def test_farthest_from_hub(spark, folder):
     e = _arcs(spark, folder)
-    lab, _ = ref.dijkstra(e, ref.hub(e))
+    lab, _ = bf.dijkstra(e, bf.hub(e))
     far = min(lab, key=lambda v: (-lab[v][0], v))
     row = rq.farthest_from_hub(spark, folder).collect()[0]
     assert (row.id, row.cost_m, row.arcs, row.n_reached) == (far, lab[far][0], lab[far][1], len(lab))
@@ -96,7 +96,7 @@ def test_farthest_from_hub(spark, folder):
 
 def test_components(spark, folder):
     e = _arcs(spark, folder)
-    comp = ref.components(e)
+    comp = bf.components(e)
     got = {r.id: r.component for r in rq.component_labels(spark, folder).collect()}
     assert got == comp
     sizes = {r.component: (r.n_vertices, r.n_arcs) for r in rq.component_sizes(spark, folder).collect()}
@@ -112,8 +112,8 @@ def test_components(spark, folder):
 
 def test_extract_paths_follow_the_tree(spark, folder):
     e = _arcs(spark, folder)
-    src = ref.hub(e)
-    lab, pred = ref.dijkstra(e, src)
+    src = bf.hub(e)
+    lab, pred = bf.dijkstra(e, src)
     rows = rq.extract_paths(spark, folder).collect()
     routes = {}
     for r in rows:
@@ -130,7 +130,7 @@ def test_extract_paths_follow_the_tree(spark, folder):
 
 
 def _check_route(route, e, source, target):
-    lab, _ = ref.dijkstra(e, source)
+    lab, _ = bf.dijkstra(e, source)
     if target not in lab:
         assert route == []
         return
@@ -145,11 +145,11 @@ def _check_route(route, e, source, target):
 
 def test_route_jobs(spark, folder):
     e = _arcs(spark, folder)
-    source, target = ref.hub(e), max(ref.vertex_set(e))
+    source, target = bf.hub(e), max(bf.vertex_set(e))
     for job in (rq.shortest_route_job, rq.astar_route_job):
         route = sorted((r.step, r.junction_id, r.cost_m) for r in job(spark, folder).collect())
         _check_route(route, e, source, target)
-    lab, pred = ref.dijkstra(e, source)
+    lab, pred = bf.dijkstra(e, source)
     route = sorted((r.step, r.junction_id, r.cost_m) for r in rq.shortest_route_job(spark, folder).collect())
     if target in lab:
         chain = [target]
@@ -160,7 +160,7 @@ def test_route_jobs(spark, folder):
 
 def test_trip_routes(spark, folder):
     e = _arcs(spark, folder)
-    verts = ref.vertex_set(e)
+    verts = bf.vertex_set(e)
     req = {}
     for r in spark.read.parquet(f"{folder}/trip_requests.parquet").collect():
         k = (r.received_at, r.source_junction, r.target_junction is None, r.target_junction or 0)
@@ -181,7 +181,7 @@ def test_trip_routes(spark, folder):
             assert row.status == "unknown_endpoint"
             continue
         if s not in cache:
-            cache[s] = ref.dijkstra(e, s)
+            cache[s] = bf.dijkstra(e, s)
         lab, pred = cache[s]
         if t not in lab:
             assert row.status == "unreachable" and rid not in steps
@@ -196,12 +196,12 @@ def test_trip_routes(spark, folder):
 
 def test_place_graph_reach_and_prune(spark, folder):
     e, rows = _links(spark, folder)
-    h = ref.hub(e)
-    depth, _ = ref.bfs(e, h)
+    h = bf.hub(e)
+    depth, _ = bf.bfs(e, h)
     got = {r.place_id: r.depth for r in lq.reachable(spark, folder).collect()}
     assert got == depth
     rep = lq.connectivity_report(spark, folder).collect()[0]
-    verts = ref.vertex_set(e)
+    verts = bf.vertex_set(e)
     assert (rep.hub, rep.n_places, rep.n_unreached, rep.connected, rep.max_depth) == (
         h, len(verts), len(verts - set(depth)), len(verts) == len(depth), max(depth.values()))
     kept = lq.hub_component_prune(spark, folder).collect()
@@ -211,8 +211,8 @@ def test_place_graph_reach_and_prune(spark, folder):
 
 def test_geo_paths(spark, folder):
     e, _ = _links(spark, folder)
-    h = ref.hub(e)
-    lab, _ = ref.dijkstra(e, h)
+    h = bf.hub(e)
+    lab, _ = bf.dijkstra(e, h)
     got = {r.place_id: r for r in lq.geo_shortest_paths(spark, folder).collect()}
     best = {}
     for s, d, w in e:
@@ -224,7 +224,7 @@ def test_geo_paths(spark, folder):
         assert r.dist_km == pytest.approx(lab[v][0], rel=1e-9, abs=1e-6)
         if v != h:
             assert got[r.pred].dist_km + best[(r.pred, v)] == pytest.approx(r.dist_km, rel=1e-9, abs=1e-6)
-    target = max(ref.vertex_set(e))
+    target = max(bf.vertex_set(e))
     route = sorted((r.step, r.place_id, r.km_so_far) for r in lq.geo_astar_route_job(spark, folder).collect())
     if target in lab:
         assert route[0][:2] == (0, h) and route[-1][1] == target
@@ -237,7 +237,7 @@ def test_geo_paths(spark, folder):
 
 def test_pagerank(spark, folder):
     rows = spark.read.parquet(f"{folder}/rank_links.parquet").collect()
-    want = ref.pagerank([(r.src_site, r.dst_site) for r in rows])
+    want = bf.pagerank([(r.src_site, r.dst_site) for r in rows])
     got = {r.site: r.rank for r in kq.pagerank_job(spark, folder).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
