@@ -11,6 +11,7 @@ from geoweave.functions.geo import haversine_km
 from geoweave.functions.names import name_key
 from geoweave.operators import edges as E
 from geoweave.operators import paths as R
+from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
 from geoweave.operators.traversal import bfs, connectivity_report as _report
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
@@ -35,6 +36,21 @@ def _graph(links: DataFrame) -> DataFrame:
     )
 
 
+def _place_positions(g: DataFrame) -> DataFrame:
+    """One position per place id, longitude as ``x_m`` and latitude as ``y_m``, for spatial blocks."""
+    ends = g.select(F.col("src").alias("id"), F.col("src_lon").alias("x"), F.col("src_lat").alias("y")).unionByName(
+        g.select(F.col("dst").alias("id"), F.col("dst_lon").alias("x"), F.col("dst_lat").alias("y"))
+    )
+    return ends.groupBy("id").agg(F.min(F.struct("y", "x")).alias("p")).select(
+        F.col("id").alias("junction_id"), F.col("p.x").alias("x_m"), F.col("p.y").alias("y_m")
+    )
+
+
+def _place_blocks(g: DataFrame) -> DataFrame:
+    """Spatial blocks of the places, so searches settle a whole block per round."""
+    return spatial_blocks(_place_positions(g), g.select("src", "dst"))
+
+
 def weigh_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle length of every link from its stated coordinates."""
     return _links(spark, folder).select(
@@ -88,9 +104,10 @@ def hub_component_prune(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_shortest_paths(spark: SparkSession, folder: str, source: int | None = None) -> DataFrame:
     """Least route kilometres from the hub (or ``source``) to every place."""
-    g = _graph(_links(spark, folder)).select("src", "dst", "weight")
+    full = _graph(_links(spark, folder))
+    g = full.select("src", "dst", "weight")
     src = E.hub_id(g) if source is None else source
-    t = R.shortest_paths(g, src, job="place_paths")
+    t = R.shortest_paths(g, src, job="place_paths", blocks=_place_blocks(full))
     return t.select(F.col("id").alias("place_id"), F.col("dist").alias("dist_km"), "hops", "pred")
 
 
@@ -141,6 +158,7 @@ def geo_astar_route_job(
     tree = R.label_search(
         e, seeds.withColumn("tgt", F.lit(tgt).cast("bigint")), job="geo_astar",
         estimate=est, target_col="tgt", carry=("tgt",), edge_carry=("dst_lat", "dst_lon"),
+        blocks=_place_blocks(g),
     )
     reached = tree.where(F.col("id") == F.lit(tgt)).limit(1).count()
     if reached == 0:
