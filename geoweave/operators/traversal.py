@@ -70,6 +70,24 @@ def bfs(
         return state
 
 
+def depths(edges: DataFrame, source: int, job: str = "depths", blocks: DataFrame | None = None) -> DataFrame:
+    """Fewest edges from ``source`` to every vertex it reaches: ``id, depth``.
+
+    Without ``blocks`` this is :func:`bfs`, one level per round. With blocks
+    (``id, blk``) it is a unit-weight search that settles a whole block per
+    round (:func:`geoweave.operators.paths.label_search`), which gives the
+    same depths in far fewer rounds on graphs with long chains.
+    """
+    if blocks is None:
+        return bfs(edges, source, job=job).select("id", "depth")
+    from geoweave.operators.paths import label_search
+
+    unit = edges.select("src", "dst", F.lit(1).cast("bigint").alias("weight"))
+    seed = edges.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("id"))
+    labels = label_search(unit, seed, job=job, blocks=blocks)
+    return labels.select("id", F.col("dist").cast("int").alias("depth"))
+
+
 def reachable(edges: DataFrame, source: int | None = None, job: str = "reachable") -> DataFrame:
     """Vertices reachable from ``source`` (default: the hub) with their depth."""
     if source is None:
@@ -103,8 +121,11 @@ def _present(edges: DataFrame, vid: int) -> set[int]:
     return {vid} if hit else set()
 
 
-def connectivity_report(edges: DataFrame, job: str = "connectivity") -> DataFrame:
-    """One row: hub, vertex count, vertices the hub does not reach, connected, deepest level."""
+def connectivity_report(edges: DataFrame, job: str = "connectivity", blocks: DataFrame | None = None) -> DataFrame:
+    """One row: hub, vertex count, vertices the hub does not reach, connected, deepest level.
+
+    ``blocks`` lets the walk settle whole blocks per round (see :func:`depths`).
+    """
     spark = edges.sparkSession
     h = hub_id(edges)
     v = vertices(edges)
@@ -113,7 +134,7 @@ def connectivity_report(edges: DataFrame, job: str = "connectivity") -> DataFram
             [(None, 0, 0, True, None)],
             "hub bigint, n_places bigint, n_unreached bigint, connected boolean, max_depth int",
         )
-    tree = bfs(edges, h, job=job)
+    tree = depths(edges, h, job=job, blocks=blocks)
     j = v.join(tree, "id", "left")
     return j.agg(
         F.lit(h).cast("bigint").alias("hub"),

@@ -13,7 +13,8 @@ from geoweave.operators import edges as E
 from geoweave.operators import paths as R
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
-from geoweave.operators.traversal import bfs, connectivity_report as _report
+from geoweave.operators.traversal import connectivity_report as _report
+from geoweave.operators.traversal import depths
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import read_geo_edges_text, write_geo_edges_text, write_table
 
@@ -69,17 +70,20 @@ def geo_edges_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def reachable(spark: SparkSession, folder: str) -> DataFrame:
     """Places the hub reaches, with their depth."""
-    g = _graph(_links(spark, folder)).select("src", "dst")
+    full = _graph(_links(spark, folder))
+    g = full.select("src", "dst")
     h = E.hub_id(g)
     if h is None:
         return spark.createDataFrame([], "place_id bigint, depth int")
-    return bfs(g, h, job="place_reach").select(F.col("id").alias("place_id"), "depth")
+    return depths(g, h, job="place_reach", blocks=_place_blocks(full)).select(
+        F.col("id").alias("place_id"), "depth"
+    )
 
 
 def connectivity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the route graph is connected from its hub, in one row."""
-    g = _graph(_links(spark, folder)).select("src", "dst")
-    return _report(g, job="place_reach")
+    full = _graph(_links(spark, folder))
+    return _report(full.select("src", "dst"), job="place_reach", blocks=_place_blocks(full))
 
 
 def hub_component_prune(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,12 +93,13 @@ def hub_component_prune(spark: SparkSession, folder: str) -> DataFrame:
     h = E.hub_id(e)
     if h is None:
         return g.select(*LINK_COLS)
-    reached = bfs(e, h, job="place_reach").select(F.col("id").alias("src"))
+    blocks = _place_blocks(g)
+    reached = depths(e, h, job="place_reach", blocks=blocks).select(F.col("id").alias("src"))
     pruned = g.join(reached, "src", "left_semi").select(*LINK_COLS)
     out = write_table(pruned, output_path(spark, "hub_component_prune"))
-    before = _report(e, job="place_reach").first()
+    before = _report(e, job="place_reach", blocks=blocks).first()
     after_e = out.select(F.col("src_place_id").alias("src"), F.col("dst_place_id").alias("dst"))
-    after = _report(after_e, job="place_reach_pruned").first()
+    after = _report(after_e, job="place_reach_pruned", blocks=blocks).first()
     log.info("before pruning: %s", before.asDict() if before else None)
     log.info("after pruning: %s", after.asDict() if after else None)
     if after is not None and after["n_unreached"] != 0:
