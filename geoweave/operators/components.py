@@ -54,13 +54,15 @@ def component_labels(edges: DataFrame, job: str = "components") -> DataFrame:
     else:
         step, e = resumed
     while True:
-        # Stars are reached when no edge points at a vertex that itself has a smaller neighbour.
-        inner = e.select(F.col("u").alias("v")).distinct()
-        if e.join(inner, "v", "left_semi").limit(1).count() == 0:
+        # Stars are reached when every vertex has one parent and no parent has a parent itself.
+        parents = e.groupBy("u").agg(F.min("v").alias("v"), F.count(F.lit(1)).alias("n"))
+        open_end = parents.join(parents.select(F.col("u").alias("v"), F.lit(True).alias("below")), "v", "left")
+        if open_end.where((F.col("n") > 1) | F.col("below")).limit(1).count() == 0:
             break
         e = store.save(step + 1, _small_star(_large_star(e)))
         step += 1
-    root = e.groupBy("u").agg(F.min("v").alias("component"))
+    store.finish()
+    root = e.select("u", F.col("v").alias("component"))
     v = vertices(edges.select("src", "dst"))
     return v.join(root.withColumnRenamed("u", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")

@@ -238,7 +238,7 @@ def label_search(
                 (win & ~F.col("n.c.loc")).alias("fresh"),
             )
             rnd += 1
-            state, row = store.advance(rnd, nxt, stats, lambda r: r["n_fresh"] == 0)
+            state, row = store.advance(rnd, nxt, stats)
             if local is not None:
                 local.unpersist()
             log.info("%s round %d: %d labels expanded, %.2fs", job, rnd, n_frontier, time.time() - t0)
@@ -247,6 +247,7 @@ def label_search(
                 raise NegativeCycleError("a negative cycle is reachable from the start")
         if blocks is not None:
             intra.unpersist()
+        store.finish()
         return state.drop("fresh", "blk")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.operators.rounds import Cached, RoundStore, fingerprint
+from geoweave.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -44,10 +45,11 @@ def pagerank(
     ``links``: ``src, dst``.
     """
     spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
     ln = links.select("src", "dst")
     out = ln.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     pairs = ln.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    hot = _salt_plan(pairs, hot_rows, buckets)
+    hot = _salt_plan(pairs, hot_rows, buckets).checkpoint()  # at most rows / hot_rows sites, counted once
     w = pairs.join(out, "src").join(F.broadcast(hot), "src", "left").select(
         "src",
         "dst",
@@ -73,4 +75,5 @@ def pagerank(
             nxt = got.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("r")).alias("rank"))
             rnd += 1
             ranks = store.save(rnd, nxt)
+        store.finish()
         return ranks

@@ -1,36 +1,46 @@
 """Per-round state for iterative jobs, kept in the shared folder.
 
 Each round of a search writes its whole state as a Parquet table under
-``{spark.checkpoint.dir}/geoweave-state/{job}-{fingerprint}/round-NNNNNN``,
+``{spark.checkpoint.dir}/geoweave-state/{job}-{key}/{attempt}/round-NNNNNN``,
 with the round's statistics observed by the same write job, and continues
-from the table read back. That cuts the lineage every round (a lost executor
-costs one round, never the whole search, and plans never grow), and a run
-that is stopped part-way resumes from the last written round when started
-again with the same inputs and parameters; a finished search is simply read
-back. Rounds this run wrote are pruned once newer ones exist;
-rounds written by earlier runs are left alone.
+from the table read back. That cuts the lineage every round: a lost executor
+costs one round, never the whole search, and plans never grow.
+
+``key`` digests the job's parameters and the *content* of its inputs, so
+state is never taken over from a table that has since changed, whatever its
+file is called. A run that is stopped part-way leaves an open attempt, and
+the next run with the same key, in this process or another, continues from
+its last complete round. A finished search closes its attempt, and later
+calls start afresh. Rounds this run wrote are pruned once newer ones exist.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark import StorageLevel
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-from geoweave.session import fs_delete, fs_exists, fs_list, shared_dir
+from geoweave.session import fs_delete, fs_exists, fs_list, fs_touch, shared_dir
 
 
 def fingerprint(*parts, frames: tuple[DataFrame, ...] = ()) -> str:
-    """Stable digest of job parameters and of the inputs' plans and files."""
+    """Stable digest of job parameters and of the rows the inputs hold, in any order.
+
+    Each frame is read once: its row count, the exclusive-or and the sum of its
+    rows' 64-bit hashes go into the digest.
+    """
     h = hashlib.sha1()
     h.update(json.dumps([str(p) for p in parts]).encode())
     for df in frames:
-        h.update(str(df.semanticHash()).encode())
-        h.update("|".join(sorted(df.inputFiles())).encode())
+        row = df.select(F.xxhash64(*[F.col(c) for c in df.columns]).alias("h")).agg(
+            F.count(F.lit(1)), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(20,0)"))
+        ).first()
+        h.update(repr((df.columns, [str(v) for v in row])).encode())
     return h.hexdigest()[:16]
 
 
@@ -40,22 +50,34 @@ class RoundStore:
     def __init__(self, spark: SparkSession, job: str, key: str, keep: int = 2):
         self.spark = spark
         self.base = f"{shared_dir(spark)}/geoweave-state/{job}-{key}"
+        self.attempt = uuid.uuid4().hex[:12]
         self.keep = max(1, keep)
         self._written: list[str] = []
+        self._resumed: str | None = None
 
     def _path(self, n: int) -> str:
-        return f"{self.base}/round-{n:06d}"
+        return f"{self.base}/{self.attempt}/round-{n:06d}"
 
     def resume(self) -> tuple[int, DataFrame] | None:
-        """The last complete round and its state, if an earlier run left one."""
+        """The last complete round of an attempt that was stopped part-way, if there is one."""
         done = []
-        for name in fs_list(self.spark, self.base):
-            if name.startswith("round-") and fs_exists(self.spark, f"{self.base}/{name}/_SUCCESS"):
-                done.append(int(name.split("-")[1]))
+        for attempt in fs_list(self.spark, self.base):
+            rounds = fs_list(self.spark, f"{self.base}/{attempt}")
+            if attempt == self.attempt or "_FINISHED" in rounds:
+                continue
+            for name in rounds:
+                path = f"{self.base}/{attempt}/{name}"
+                if name.startswith("round-") and fs_exists(self.spark, f"{path}/_SUCCESS"):
+                    done.append((int(name.split("-")[1]), attempt, path))
         if not done:
             return None
-        n = max(done)
-        return n, self.spark.read.parquet(self._path(n))
+        n, self._resumed, path = max(done)
+        return n, self.spark.read.parquet(path)
+
+    def finish(self) -> None:
+        """Close this attempt, and the one it continued, so no later run takes them up."""
+        for attempt in filter(None, (self.attempt, self._resumed)):
+            fs_touch(self.spark, f"{self.base}/{attempt}/_FINISHED")
 
     def save(self, n: int, state: DataFrame) -> DataFrame:
         """Write round ``n`` and return it read back from storage."""
@@ -66,9 +88,8 @@ class RoundStore:
             fs_delete(self.spark, self._written.pop(0))
         return self.spark.read.parquet(path)
 
-
     def advance(
-        self, n: int, state: DataFrame, stats: list[Column], done: Callable[[Row], bool] | None = None
+        self, n: int, state: DataFrame, stats: list[Column]
     ) -> tuple[DataFrame, Row]:
         """Write round ``n`` and return it read back, with ``stats`` observed while writing.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.operators.edges import hub_id, out_degrees, vertices
+from geoweave.operators.edges import hub_id, vertices
 from geoweave.operators.joins import BROADCAST_ROWS
 from geoweave.operators.rounds import Cached, RoundStore, fingerprint
 
@@ -64,9 +64,9 @@ def bfs(
                 level,
                 state.unionByName(new),
                 [F.count_if(F.col("depth") == F.lit(lv)).alias("n_new")],
-                lambda r: r["n_new"] == 0 or (max_depth is not None and lv >= max_depth),
             )
             n_frontier = row["n_new"]
+        store.finish()
         return state
 
 
@@ -153,8 +153,3 @@ def hub_component(edges: DataFrame, source: int | None = None, job: str = "hub_c
         return edges
     reached = bfs(edges, source, job=job).select(F.col("id").alias("src"))
     return edges.join(reached, "src", "left_semi")
-
-
-def hub_out_degree(edges: DataFrame) -> DataFrame:
-    """Out-degrees, re-exported for callers that pick their own start vertex."""
-    return out_degrees(edges)

@@ -49,6 +49,14 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def fs_touch(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path`` unless it exists."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).createNewFile(p)
+
+
 def fs_delete(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path``; only for folders this library wrote itself."""
     jvm = spark.sparkContext._jvm
