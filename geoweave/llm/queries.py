@@ -6,10 +6,21 @@ returns one row per result of the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_counts
+from geoweave.llm import (
+    line_dedup,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from geoweave.llm.encoding import BYTE_BPE, read_tokenizer
 from geoweave.session import load_table, output_path
 
@@ -63,3 +74,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.apply_rules(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
     return judged.select("doc_id", *[f"rules.{c}" for c in columns])
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.concat_ws(",", F.transform(spans, one))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all spans as text."""
+    kinds = F.array(*[F.lit(k) for k in personal_data.KINDS])
+
+    def sortable(s: Column) -> Column:
+        at = F.array_position(kinds, s["kind"])
+        return F.struct(s["start"].alias("start"), at.alias("at"), s["end"].alias("end"), s["kind"].alias("kind"))
+
+    found = load_table(spark, folder, "documents").select("doc_id", personal_data.find_personal_data("text").alias("f"))
+    every = F.array_sort(F.transform(F.concat("f.base", "f.added"), sortable))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("f.base", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(_span_list(F.col("f.base")), 256).alias("base_sha256"),
+        _span_list(every).alias("spans"),
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    pages = load_table(spark, folder, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
