@@ -129,7 +129,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     suspects = suspected_lines(docs, repeat_filter(docs, min_chars), min_chars).checkpoint()
     held = suspects.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-    shared = shared.where(F.col("n") >= min_docs).select("key", "keeper")
+    # On its own, so that the join below can broadcast it or split a line that very many documents hold.
+    shared = shared.where(F.col("n") >= min_docs).select("key", "keeper").checkpoint()
     lost = suspects.join(shared, "key").where(F.col("doc_id") != F.col("keeper"))
     lost = lost.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lost lines"))
 
