@@ -65,7 +65,7 @@ def repeat_filter(docs: DataFrame, min_chars: int = MIN_CHARS) -> np.ndarray:
             at = np.unique(_positions(part))
             pages, starts = np.unique(at // PAGE_BITS, return_index=True)
             bits = [(x % PAGE_BITS).astype("<u4").tobytes() for x in np.split(at, starts[1:])] if len(at) else []
-            yield pd.DataFrame({"page": pages, "again": again, "bits": bits})
+            yield pd.DataFrame({"page": pages, "again": again, "bits": pd.Series(bits, dtype=object)})
 
     def merge(page: pd.DataFrame) -> pd.DataFrame:
         once, again = np.zeros(PAGE_BITS, bool), np.zeros(PAGE_BITS, bool)
@@ -110,7 +110,8 @@ def suspected_lines(docs: DataFrame, known: np.ndarray, min_chars: int = MIN_CHA
                             at.append(doc_id)
                             keys.append(sha256(key).digest())
                             numbers.append(lines)
-            yield pd.DataFrame({"doc_id": at, "key": keys, "lines": numbers})
+            columns = {"doc_id": (at, "int64"), "key": (keys, object), "lines": (numbers, object)}
+            yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
 
     return docs.select("doc_id", "text").mapInPandas(suspects, "doc_id bigint, key binary, lines array<int>")
 

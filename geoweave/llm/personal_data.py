@@ -41,6 +41,8 @@ the office ({phone|212 555 0134}) is closed on friday
 fax {phone|+49 30 / 555 01 34} or post
 write to {email|jane.doe at example dot com} for a copy
 mail {email|jane [at] example [dot] org} about the room
+ask {email|jane at example dot com}; she knows
+or write to {email|doe at mail dot example dot org}, she reads it
 contact {email|j.doe (at) mail.example.net} with questions
 send it to {email|jane.doe @ example.com} today
 my address is {email|jane(at)example.org} as before
@@ -158,6 +160,8 @@ def _features(span: str, n_digits: int, sign: bool, before: str, after: str) ->
     if len(numbers) == 4 and not letters:
         out.append(f"octets={all(len(x) < 4 and int(x) < 256 for x in numbers)}")
     if sign:
+        local = re.split(r"\s*[(\[]?\s?(?:@|\bat\b)", span, maxsplit=1, flags=re.I)[0]
+        out.append(f"words before the sign={min(len(local.split()), 3)}")
         out.append(f"address={bool(re.search(r'(@|at)[^a-z0-9]*[a-z0-9-]+[^a-z0-9]*(dot|[.])[^a-z0-9]*[a-z]{2,}$', span.lower()))}")
     return out
 
