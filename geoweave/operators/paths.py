@@ -27,6 +27,8 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -337,18 +339,20 @@ def route_steps(
             jump.alias("y"),
             [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys] + [F.col("x.a") == F.col("y.v")],
         ).select(*[F.col(f"x.{k}").alias(k) for k in keys], F.col("x.v").alias("v"), F.col("y.a").alias("a"))
-        jump = nxt.checkpoint() if len(levels) % 4 == 0 else nxt
+        jump = nxt.checkpoint()
         span *= 2
     levels.append(jump)
     for k in range(len(levels) - 1, -1, -1):
         half = 1 << k
-        big = seg.where(F.col("c") > half)
-        small = seg.where(F.col("c") <= half)
-        first = big.select(*keys, "target", "v", "s", F.lit(half).alias("c"))
-        rest = big.join(levels[k], keys + ["v"]).select(
-            *keys, "target", F.col("a").alias("v"), (F.col("s") - half).alias("s"), (F.col("c") - half).alias("c")
+        # A piece longer than half splits into its nearer half and the rest, which starts half-way up.
+        far = levels[k].select(*[F.col(x).alias(f"far_{x}") for x in keys], F.col("v").alias("far_v"), "a")
+        same = [F.col(x) == F.col(f"far_{x}") for x in keys] + [F.col("v") == F.col("far_v"), F.col("c") > half]
+        piece = lambda v, s, c: F.struct(F.col(v).alias("v"), s.alias("s"), c.cast("int").alias("c"))
+        whole = F.array(piece("v", F.col("s"), F.col("c")))
+        halves = F.array(piece("v", F.col("s"), F.lit(half)), piece("a", F.col("s") - half, F.col("c") - half))
+        seg = seg.join(far, reduce(and_, same), "left").select(
+            *keys, "target", F.inline(F.when(F.col("a").isNull(), whole).otherwise(halves))
         )
-        seg = small.unionByName(first).unionByName(rest)
         if k % 3 == 0:
             seg = seg.checkpoint()
     out = seg.select(*keys, "target", F.col("s").alias("step"), F.col("v").alias("id"))

@@ -16,6 +16,8 @@ of one. Ranks of every round are written to the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,12 @@ def pagerank(
     hot_rows: int = 100_000,
     buckets: int = 16,
     job: str = "pagerank",
+    watch: Callable[[int, DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Ranks after ``iterations`` rounds, one row per ranked site: ``id, rank``.
 
-    ``links``: ``src, dst``.
+    ``links``: ``src, dst``. ``watch`` is called after each round with its number and
+    the ranks before and after it; a watched ranking always runs from the start.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
@@ -58,7 +62,7 @@ def pagerank(
     )
     store = RoundStore(spark, job, fingerprint("pagerank", iterations, damping, frames=(ln,)))
     with Cached(w) as w:
-        resumed = store.resume()
+        resumed = store.resume() if watch is None else None
         if resumed is None:
             rnd, ranks = 0, store.save(0, out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")))
         else:
@@ -74,6 +78,8 @@ def pagerank(
             )
             nxt = got.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("r")).alias("rank"))
             rnd += 1
-            ranks = store.save(rnd, nxt)
+            before, ranks = ranks, store.save(rnd, nxt)
+            if watch is not None:
+                watch(rnd, before, ranks)
         store.finish()
         return ranks

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoweave.operators import text as T
 from geoweave.session import load_table, output_path
@@ -39,6 +40,13 @@ def word_counts_by_work(spark: SparkSession, folder: str) -> DataFrame:
     return T.word_counts_by(_lines(spark, folder), "work_id")
 
 
+def word_counts_by_line_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of speaker lines (capitals and no small letters) and of all other lines."""
+    speaker = F.regexp_like("line", F.lit(r"\p{Lu}")) & ~F.regexp_like("line", F.lit(r"\p{Ll}"))
+    lines = _lines(spark, folder).select("line", F.when(speaker, "speaker").otherwise("other").alias("kind"))
+    return T.word_counts_by(lines, "kind")
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct tokens, within about one percent."""
     return T.approx_vocabulary_size(_lines(spark, folder))
@@ -49,7 +57,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 _TOKENS = """
 tok AS (
-  SELECT work_id, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+  SELECT work_id, line, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                               ELSE string_split(rtrim(line, ' '), ' ') END) AS word
   FROM corpus_lines
 )"""
@@ -65,3 +73,10 @@ FROM c ORDER BY n DESC, word LIMIT 100
 """
 
 TOKEN_COUNTS_BY_WORK_SQL = f"WITH {_TOKENS} SELECT work_id, word, count(*) AS n FROM tok GROUP BY work_id, word"
+
+TOKEN_COUNTS_BY_LINE_KIND_SQL = f"""
+WITH {_TOKENS}
+SELECT CASE WHEN regexp_matches(line, '\\p{{Lu}}') AND NOT regexp_matches(line, '\\p{{Ll}}')
+            THEN 'speaker' ELSE 'other' END AS kind, word, count(*) AS n
+FROM tok GROUP BY ALL
+"""

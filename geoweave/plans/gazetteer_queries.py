@@ -12,7 +12,7 @@ from geoweave.operators import spatial as S
 from geoweave.operators.edges import hub_id, vertices
 from geoweave.operators.joins import single_row
 from geoweave.operators.traversal import bfs
-from geoweave.session import load_table, output_path
+from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import write_table
 from geoweave.sources.gazetteer import gazetteer_quarantine as _quarantine
 from geoweave.sources.gazetteer import read_gazetteer as _read
@@ -33,7 +33,9 @@ def _places(spark, folder) -> DataFrame:
 
 
 def _sampled(spark, folder, fraction: float = 0.15) -> DataFrame:
-    return P.sampled_towns(_lines(spark, folder), fraction)
+    """The sampled towns, written once: the spatial joins read them several times."""
+    ensure_checkpoint_dir(spark)
+    return P.sampled_towns(_lines(spark, folder), fraction).checkpoint()
 
 
 def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,36 +149,35 @@ def build_place_graph(lines: DataFrame, fraction: float = 0.15, prune: bool = Tr
     places it did not reach. Pruning keeps the links whose start the hub (the
     place with most links) reaches, so every kept place is reachable from it.
     """
-    towns = P.sampled_towns(lines, fraction).persist()
+    ensure_checkpoint_dir(lines.sparkSession)
+    towns = P.sampled_towns(lines, fraction).checkpoint()
     edges = S.proximity_graph(towns)
     report = {"fraction": fraction}
     if not prune:
-        return edges, report, towns
+        return edges, report
+    edges = edges.checkpoint()  # read below for the hub, the walk, the pruning and the counts
     g = edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), *edges.columns)
     h = hub_id(g)
     report["hub"] = h
     if h is None:
-        return edges, report, towns
+        return edges, report
     reached = bfs(g.select("src", "dst"), h, job=job)
     pruned = g.join(reached.select(F.col("id").alias("src")), "src", "left_semi").select(*S.GEO_EDGE_COLS)
     report["n_vertices"] = vertices(g.select("src", "dst")).count()
     report["n_reached"] = reached.count()
-    return pruned, report, towns
+    return pruned, report
 
 
-def proximity_place_graph(spark: SparkSession, folder: str) -> DataFrame:
+def proximity_place_graph(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Build job without pruning: every band link and bridge, written as a link table."""
-    edges, _, towns = build_place_graph(_lines(spark, folder), prune=False)
-    out = write_table(edges, output_path(spark, "proximity_place_graph"))
-    towns.unpersist()
-    return out
+    edges, _ = build_place_graph(_lines(spark, folder), prune=False)
+    return write_table(edges, path or output_path(spark, "proximity_place_graph"))
 
 
-def connected_place_graph(spark: SparkSession, folder: str) -> DataFrame:
+def connected_place_graph(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Whole build job: clean, sample, link and keep the hub's reachable part, written out."""
-    edges, report, towns = build_place_graph(_lines(spark, folder), prune=True, job="connected_place_graph")
-    out = write_table(edges, output_path(spark, "connected_place_graph"))
-    towns.unpersist()
+    edges, report = build_place_graph(_lines(spark, folder), prune=True, job="connected_place_graph")
+    out = write_table(edges, path or output_path(spark, "connected_place_graph"))
     log.info("place graph: %s", report)
     return out
 

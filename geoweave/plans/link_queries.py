@@ -35,6 +35,20 @@ def pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(_ranks(spark, folder), output_path(spark, "site_ranks"))
 
 
+def pagerank_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest and summed rank change of each of the ranking's ten rounds."""
+    rounds: list[tuple[int, float, float]] = []
+
+    def watch(number: int, before: DataFrame, after: DataFrame) -> None:
+        both = before.withColumnRenamed("rank", "old").join(after, "id", "full")
+        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
+        row = both.agg(F.coalesce(F.max(change), F.lit(0.0)), F.coalesce(F.sum(change), F.lit(0.0))).first()
+        rounds.append((number, *row))
+
+    pagerank(_links(spark, folder), job="site_rank_changes", watch=watch)
+    return spark.createDataFrame(rounds, "round int, max_change double, sum_change double")
+
+
 def pagerank_top_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty highest-ranked sites, rank descending, ties by smallest site."""
     from pyspark.sql import Window

@@ -47,7 +47,6 @@ CHECKED = {
     "asymmetric_arcs": (rq.asymmetric_arcs, rq.ASYMMETRIC_PAIRS_SQL),
     "dangling_arcs": (rq.dangling_arcs, rq.DANGLING_ARCS_SQL),
     "edge_length_audit": (rq.edge_length_audit, rq.ARC_LENGTH_AUDIT_SQL),
-    "junction_estimates": (rq.junction_estimates, rq.STRAIGHT_LINE_ESTIMATES_SQL),
     "hub_component": (rq.hub_component, rq.HUB_REACHED_ARCS_SQL),
     "neighbourhood_within_hops": (rq.neighbourhood_within_hops, rq.NEIGHBOURHOOD_SQL),
     "weigh_edges": (lq.weigh_edges, lq.GREAT_CIRCLE_LENGTHS_SQL),
@@ -60,6 +59,8 @@ CHECKED = {
     "word_count_job": (cq.word_count_job, cq.TOKEN_COUNTS_SQL),
     "vocabulary_size": (cq.vocabulary_size, cq.DISTINCT_TOKENS_SQL),
     "top_words": (cq.top_words, cq.TOP_TOKENS_SQL),
+    "word_counts_by_line_kind": (cq.word_counts_by_line_kind, cq.TOKEN_COUNTS_BY_LINE_KIND_SQL),
+    "place_links_tuple_text": (lq.place_links_tuple_text, lq.TUPLE_TEXT_LINKS_SQL),
     "word_counts_by_work": (cq.word_counts_by_work, cq.TOKEN_COUNTS_BY_WORK_SQL),
     "trip_requests_deduplicated": (tq.trip_requests_deduplicated, tq.FIRST_ARRIVALS_SQL),
     "trip_request_quarantine": (tq.trip_request_quarantine, tq.QUARANTINED_REQUESTS_SQL),

@@ -143,13 +143,14 @@ def edge_length_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def junction_estimates(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
-    """Straight-line lower bound to the target for every junction, written as a table."""
-    j = _junctions(spark, folder)
+    """Straight-line lower bound to the target for every junction, written as a table.
+
+    The target defaults to the largest vertex id of the weighted graph. One that is
+    no junction has no position, and the job fails.
+    """
     if target is None:
-        # The largest vertex id of the weighted graph that has a position.
-        v = E.vertices(_weighted(spark, folder)).join(j.select(F.col("junction_id").alias("id")), "id", "left_semi")
-        target = v.agg(F.max("id")).first()[0]
-    est = E.junction_estimates(j, target)
+        target = E.max_vertex_id(_weighted(spark, folder))
+    est = E.junction_estimates(_junctions(spark, folder), target)
     return write_table(est, output_path(spark, "junction_estimates"))
 
 

@@ -14,9 +14,16 @@ from geoweave.operators import paths as R
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
 from geoweave.operators.traversal import connectivity_report as _report
-from geoweave.operators.traversal import depths
+from geoweave.operators.traversal import depths, hop_counts
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
-from geoweave.sources.edge_lists import read_geo_edges_text, write_geo_edges_text, write_table
+from geoweave.sources.edge_lists import (
+    fits_tuple_text,
+    read_geo_edges_text,
+    read_tuple_text,
+    write_geo_edges_text,
+    write_table,
+    write_tuple_text,
+)
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +75,45 @@ def geo_edges_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*LINK_COLS)
 
 
+def place_links_tuple_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Links written as nested-tuple text and read back; links the layout cannot hold go to a quarantine table."""
+    path = path or output_path(spark, "place_links_tuple_text")
+    links = _links(spark, folder).select(*LINK_COLS)
+    write_tuple_text(links, path)
+    write_table(links.where(~F.coalesce(fits_tuple_text(), F.lit(False))), path.rstrip("/") + "-quarantine")
+    return read_tuple_text(spark, path)
+
+
+def geo_hop_table_job(
+    spark: SparkSession, folder: str, source: int | None = None, path: str | None = None
+) -> DataFrame:
+    """Hop counts and predecessors from the hub (or ``source``) to every place, written in id order."""
+    g = _graph(_links(spark, folder)).select("src", "dst")
+    hops = hop_counts(g, E.hub_id(g) if source is None else source, job="place_hops")
+    table = hops.select(F.col("id").alias("place_id"), "hops", "pred")
+    return write_table(table, path or output_path(spark, "geo_hop_table"), sort_by=["place_id"])
+
+
+def route_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the route graph: size, countries, and the links that pruning to the hub would drop."""
+    g = _graph(_links(spark, folder))
+    h = E.hub_id(g)
+    empty = "component bigint, n_places bigint, n_links bigint, countries array<string>, n_dropped_links bigint"
+    if h is None:
+        return spark.createDataFrame([], empty)
+    labels = component_labels(g, job="place_components")
+    places = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_places"))
+    reached = depths(g.select("src", "dst"), h, job="place_reach", blocks=_place_blocks(g))
+    reached = reached.select(F.col("id").alias("src"), F.lit(True).alias("kept"))
+    links = g.join(labels.withColumnRenamed("id", "src"), "src").join(reached, "src", "left")
+    per = links.groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.array_sort(F.array_union(F.collect_set("src_country"), F.collect_set("dst_country"))).alias("countries"),
+        F.count_if(F.col("kept").isNull()).alias("n_dropped_links"),
+    )
+    return places.join(per, "component").select("component", "n_places", "n_links", "countries", "n_dropped_links")
+
+
 def reachable(spark: SparkSession, folder: str) -> DataFrame:
     """Places the hub reaches, with their depth."""
     full = _graph(_links(spark, folder))
@@ -176,6 +222,47 @@ def geo_astar_route_job(
     )
 
 
+def place_route_by_name(
+    spark: SparkSession,
+    folder: str,
+    source: tuple[str, str] | None = None,
+    target: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Least-kilometre route between two places given as ``(name, country)``, in any spelling of case and spaces.
+
+    A name stands for every place that carries it in that country, and the route is
+    the shortest between any two of them. The defaults are the two names that most
+    places carry.
+    """
+    ensure_checkpoint_dir(spark)
+    index = place_name_index(spark, folder)
+
+    def ids(place: tuple[str, str] | None, rank: int) -> list[int]:
+        if place is None:
+            rows = index.orderBy(F.desc("n_ids"), "name_key", "country").limit(2).collect()[rank : rank + 1]
+        else:
+            key = name_key(F.lit(place[0]))
+            rows = index.where((F.col("name_key") == key) & (F.col("country") == place[1])).collect()
+        if not rows:
+            raise ValueError(f"no place is called {place}")
+        return rows[0]["ids"]
+
+    sources, targets = ids(source, 0), ids(target, 1)
+    g = _graph(_links(spark, folder))
+    seeds = spark.createDataFrame([(i,) for i in sources], "id bigint")
+    tree = R.label_search(g.select("src", "dst", "weight"), seeds, job="route_by_name", blocks=_place_blocks(g))
+    end = tree.where(F.col("id").isin(targets)).orderBy("dist", "id").select(F.col("id").alias("target")).limit(1)
+    steps = R.route_steps(tree.select("id", "dist", "hops", "pred"), end.checkpoint())
+    called = lambda end: g.select(
+        F.col(end).alias("id"), F.struct(F.col(f"{end}_name").alias("name"), F.col(f"{end}_country").alias("country")).alias("p")
+    )
+    names = called("src").unionByName(called("dst")).groupBy("id").agg(F.min("p").alias("p"))
+    return steps.join(names, "id", "left").select(
+        F.col("step").cast("int").alias("step"), F.col("id").alias("place_id"), F.col("p.name").alias("name"),
+        F.col("p.country").alias("country"), F.col("dist").cast("double").alias("km_so_far"),
+    )
+
+
 def route_detour_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Per source country: how much longer links are than the great-circle distance."""
     l = _links(spark, folder).where(F.col("km").isNotNull()).withColumn(
@@ -210,6 +297,12 @@ _GC = """(2 * 6371 * asin(sqrt(least(1.0,
 
 GREAT_CIRCLE_LENGTHS_SQL = f"SELECT src_place_id, dst_place_id, {_GC} AS gc_km FROM route_links"
 
+TUPLE_TEXT_LINKS_SQL = r"""
+SELECT src_name, src_country, dst_name, dst_country, src_lat, src_lon, dst_lat, dst_lon, km FROM route_links
+WHERE km IS NOT NULL AND regexp_full_match(src_country, '[A-Z]{2}') AND regexp_full_match(dst_country, '[A-Z]{2}')
+  AND NOT regexp_matches(src_name || dst_name, '[\r\n]') AND NOT contains(src_name, '),(')
+"""
+
 ROUND_TRIPPED_LINKS_SQL = "SELECT * FROM route_links"
 
 DETOUR_FACTORS_SQL = f"""

@@ -6,6 +6,8 @@ Text layouts (all tab-separated, no header):
 * ``geo_tsv9_ids``  - ``src_name, src_country, dst_name, dst_country, src_lat,
                       src_lon, dst_lat, dst_lon, km, src_place_id, dst_place_id``.
 * ``geo_tsv5``      - ``src_name, src_country, dst_name, dst_country, km``.
+* tuple text        - ``((src_name,src_country),(dst_name,dst_country,src_lat,src_lon,
+                      dst_lat,dst_lon,km))``, one link a line, without quoting.
 * vertex values     - ``id`` then the value columns, e.g. ``hops, pred``.
 
 Text is written with RFC 4180 quoting, so names holding tabs, quotes or line
@@ -14,7 +16,10 @@ breaks survive, and read back with a fixed schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +49,8 @@ GEO_TSV5 = T.StructType(
     ]
 )
 
+GEO_TSV9 = GEO_TSV9_IDS[:9]
+
 LAYOUTS = {"geo_tsv9_ids": GEO_TSV9_IDS, "geo_tsv5": GEO_TSV5}
 
 # Options shared by writer and reader so text round-trips exactly: no
@@ -73,11 +80,11 @@ def read_edge_list(arcs: DataFrame, src="src_id", dst="dst_id", weight="weight_m
 
 
 def read_edge_text(spark: SparkSession, path: str, weighted: bool = True, sep: str = "\t") -> DataFrame:
-    """Read an integer edge list from delimited text files."""
+    """Read an integer edge list from delimited text files; a line that does not parse fails the read."""
     fields = [T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())]
     if weighted:
         fields.append(T.StructField("weight", T.LongType()))
-    return spark.read.csv(path, schema=T.StructType(fields), sep=sep, header=False, mode="DROPMALFORMED")
+    return spark.read.csv(path, schema=T.StructType(fields), sep=sep, header=False, mode="FAILFAST")
 
 
 def write_geo_edges_text(edges: DataFrame, path: str, layout: str = "geo_tsv9_ids") -> None:
@@ -99,6 +106,30 @@ def read_geo_edges_text(spark: SparkSession, path: str, layout: str = "geo_tsv9_
     )
 
 
+def fits_tuple_text() -> Column:
+    """Whether a link of the nine place-link columns can be written as tuple text and read back unchanged."""
+    fields = [F.col(f.name).isNotNull() for f in GEO_TSV9]
+    country = [F.regexp_like(c, F.lit(r"\A[A-Z]{2}\z")) for c in ("src_country", "dst_country")]
+    lines = [~F.regexp_like(c, F.lit(r"[\r\n]")) for c in ("src_name", "dst_name")]
+    return reduce(and_, fields + country + lines) & ~F.contains("src_name", F.lit("),("))
+
+
+def write_tuple_text(links: DataFrame, path: str) -> None:
+    """Write the links that fit as tuple text, overwriting ``path``; see :func:`fits_tuple_text` for the others."""
+    text = F.format_string("((%s,%s),(%s,%s,%s,%s,%s,%s,%s))", *[F.col(f.name).cast("string") for f in GEO_TSV9])
+    links.where(fits_tuple_text()).select(text.alias("value")).write.mode("overwrite").text(path, lineSep="\n")
+
+
+def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read place links written as tuple text. Names may hold commas, quotes and parentheses."""
+    number = r",([^,()]+)"
+    line = r"\A\(\((.*?),([A-Z]{2})\),\((.*),([A-Z]{2})" + number * 5 + r"\)\)\z"
+    parts = spark.read.text(path, lineSep="\n")
+    return parts.select(
+        *[F.regexp_extract("value", line, i + 1).cast(f.dataType).alias(f.name) for i, f in enumerate(GEO_TSV9)]
+    )
+
+
 def write_vertex_values(values: DataFrame, path: str, key: str = "id", sort: bool = True) -> None:
     """Write per-vertex values as tab-separated text, ordered by ``key`` when asked.
 

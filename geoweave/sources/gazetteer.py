@@ -57,7 +57,8 @@ def classify_gazetteer(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "sh
     """
     parts = split_fields(F.col("line"))
     keep = [c for c in keep if c in lines.columns]
-    split = lines.select(*keep, parts.alias("_f"))
+    # Exploding a one-element array splits each line once: filters on the fields stay above it.
+    split = lines.select(*keep, F.explode(F.array(parts)).alias("_f"))
     n = F.size("_f")
     fields = [F.when(n == 8, F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(GAZETTEER_FIELDS)]
     typed = split.select(*keep, n.alias("n_fields"), *fields)
