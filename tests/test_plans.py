@@ -31,6 +31,11 @@ def test_no_python_evaluation(spark, tables, query):
     assert "FlatMapGroupsInPandas" not in plan
 
 
+def test_gazetteer_lines_are_split_once(spark, tables):
+    plan = _plan(gq.validate_places(spark, tables))
+    assert plan.count("split(") <= 2 and plan.count("Scan parquet") <= 2
+
+
 def test_word_count_reads_only_the_text(spark, tables):
     plan = _plan(word_counts(load_table(spark, tables, "corpus_lines")))
     assert "ReadSchema: struct<line:string>" in plan
