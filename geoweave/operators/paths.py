@@ -37,11 +37,10 @@ from pyspark.sql import functions as F
 from geoweave.operators.blocks import local_dijkstra_fn, output_schema
 from geoweave.operators.edges import vertices
 from geoweave.operators.joins import BROADCAST_ROWS
+from geoweave.operators.rounds import Cached, RoundStore, fingerprint
 
 # Most searches one block-local task handles at once.
 SEARCHES_PER_GROUP = 64
-from geoweave.operators.rounds import Cached, RoundStore, fingerprint
-
 
 log = logging.getLogger(__name__)
 
@@ -295,6 +294,26 @@ def shortest_paths(
     return vertices(e).join(tree.select("id", "dist", "hops", "pred"), "id", "left")
 
 
+def least_start_cost(
+    edges: DataFrame, starts: DataFrame, job: str = "least_start_cost", blocks: DataFrame | None = None
+) -> DataFrame:
+    """Least cost of reaching each vertex from any start, where a start has a cost of its own.
+
+    ``starts``: ``id, cost`` with costs of 0 or more; weights may not be negative
+    either. Returns ``id, cost`` for the vertices that some start reaches. One
+    search runs from an extra vertex linked to every start.
+    """
+    e = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight"))
+    lowest = e.agg(F.least(F.min("src"), F.min("dst")).alias("m")).first()["m"]
+    first = starts.agg(F.min("id").alias("m")).first()["m"]
+    if first is None:
+        return starts.select("id", F.col("cost").cast("bigint").alias("cost"))
+    root = min(first, first if lowest is None else lowest) - 1
+    begin = starts.select(F.lit(root).cast("bigint").alias("src"), F.col("id").alias("dst"), F.col("cost").cast("bigint").alias("weight"))
+    tree = label_search(e.unionByName(begin), _single_seed(edges.sparkSession, root), job=job, blocks=blocks)
+    return tree.where(F.col("id") != root).select("id", F.col("dist").alias("cost"))
+
+
 def reachable_within(
     edges: DataFrame, source: int, budget: float, job: str = "service_area", blocks: DataFrame | None = None
 ) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from geoweave.operators import places as P
 from geoweave.operators import spatial as S
-from geoweave.operators.edges import hub_id, vertices
+from geoweave.operators.edges import hub_id, sample_endpoints, vertices
 from geoweave.operators.joins import single_row
+from geoweave.operators.paths import label_search, route_steps
 from geoweave.operators.traversal import bfs
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import write_table
 from geoweave.sources.gazetteer import gazetteer_quarantine as _quarantine
 from geoweave.sources.gazetteer import read_gazetteer as _read
+from geoweave.sources.gazetteer import read_text_lines
 from geoweave.sources.place_list import read_place_list as _read_place_list
 
 log = logging.getLogger(__name__)
@@ -182,6 +184,45 @@ def connected_place_graph(spark: SparkSession, folder: str, path: str | None = N
     return out
 
 
+def gazetteer_route_job(
+    spark: SparkSession,
+    folder: str,
+    source: int | None = None,
+    target: int | None = None,
+    path: str | None = None,
+    shards: str | list[str] | None = None,
+) -> DataFrame:
+    """From gazetteer lines to a route: build the place graph, keep the hub's part, find a least-kilometre route in it.
+
+    ``shards`` names raw text files to read in place of the table, and ``path`` the
+    table that the pruned links are written to. The endpoints default to two places
+    drawn by hash; a given one must be a place that the hub reaches.
+    """
+    lines = _lines(spark, folder) if shards is None else read_text_lines(spark, shards)
+    edges, report = build_place_graph(lines, job="gazetteer_route_graph")
+    links = write_table(edges, path or output_path(spark, "gazetteer_route_graph"))
+    g = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), F.col("km").alias("weight"))
+    places = vertices(g)
+    if places.count() != report.get("n_reached", 0):
+        raise RuntimeError("the hub does not reach every place of the pruned graph")
+    drawn = [r["id"] for r in sample_endpoints(g).orderBy("position").collect()]
+    ends = [a if given is None else given for given, a in zip((source, target), drawn)]
+    given = {i for i in (source, target) if i is not None}
+    unknown = given - {r["id"] for r in places.where(F.col("id").isin(list(given))).collect()} if given else set()
+    if unknown:
+        raise ValueError(f"not a place that the hub reaches: {sorted(unknown)}")
+    if len(ends) < 2:
+        return spark.createDataFrame([], "step int, place_id bigint, name string, km_so_far double")
+    one = lambda value, name: spark.range(1).select(F.lit(value).cast("bigint").alias(name))
+    tree = label_search(g, one(ends[0], "id"), job="gazetteer_route")
+    steps = route_steps(tree, one(ends[1], "target"))
+    called = lambda end: links.select(F.col(f"{end}_id").alias("id"), F.col(f"{end}_name").alias("name"))
+    names = called("src").unionByName(called("dst")).groupBy("id").agg(F.min("name").alias("name"))
+    return steps.join(names, "id").select(
+        F.col("step").cast("int").alias("step"), F.col("id").alias("place_id"), "name", F.col("dist").alias("km_so_far")
+    )
+
+
 def graph_size_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """Place and link counts of the unpruned place graph at every fraction of the ladder.
 

@@ -338,7 +338,7 @@ def _routable(spark, folder):
     pairs = req.where(F.col("pre").isNull()).select(
         F.col("source_junction").alias("source"), F.col("target_junction").alias("target")
     )
-    labels = guided_search(e, _junctions(spark, folder), pairs, job="trip_routes")
+    labels = guided_search(e, _junctions(spark, folder), pairs, job="trip_routes", allow_negative=True)
     return req, labels
 
 

@@ -13,6 +13,7 @@ from geoweave.operators import edges as E
 from geoweave.operators import paths as R
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
+from geoweave.operators.groups import backbone, mutual_groups
 from geoweave.operators.traversal import connectivity_report as _report
 from geoweave.operators.traversal import depths, hop_counts
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
@@ -114,6 +115,20 @@ def route_link_components(spark: SparkSession, folder: str) -> DataFrame:
     return places.join(per, "component").select("component", "n_places", "n_links", "countries", "n_dropped_links")
 
 
+def mutual_route_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of places that can all reach each other, so that a trip inside a group has a way back."""
+    g = _graph(_links(spark, folder))
+    groups = mutual_groups(g.select("src", "dst"), job="mutual_route_groups", blocks=_place_blocks(g))
+    return groups.withColumnRenamed("id", "place_id")
+
+
+def route_backbone(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The shortest set of links that keeps every connected pair of places connected, written as a table."""
+    g = _graph(_links(spark, folder)).select("src", "dst", "weight")
+    kept = backbone(g, job="route_backbone").toDF("place_a", "place_b", "km")
+    return write_table(kept, path or output_path(spark, "route_backbone"))
+
+
 def reachable(spark: SparkSession, folder: str) -> DataFrame:
     """Places the hub reaches, with their depth."""
     full = _graph(_links(spark, folder))
