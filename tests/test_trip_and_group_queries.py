@@ -17,6 +17,7 @@ from geoweave.plans import road_queries as rq
 from geoweave.plans import route_link_queries as lq
 from geoweave.plans import trip_queries as rt
 from geoweave.session import load_table
+from geoweave.sources.edge_lists import write_table
 from tests import brute_force as bf
 from tests.conftest import data_dir
 
@@ -44,14 +45,16 @@ def test_nearest_interchange(spark, folder):
     assert got == {v: best.get(v) for v in known} and best
 
 
-def test_trip_traffic_and_costs(spark, odd_tables):
+def test_trip_traffic_and_costs(spark, odd_tables, tmp_path):
     folder = odd_tables
-    routes = rq.trip_routes_batch(spark, folder).collect()
+    routed = rq.trip_routes_batch(spark, folder)
+    routes = routed.collect()
+    walked = write_table(rq.trip_route_steps(spark, folder), str(tmp_path / "steps"))
     steps = defaultdict(dict)
-    for r in rq.trip_route_steps(spark, folder).collect():
+    for r in walked.collect():
         steps[r.request_id][r.step] = r.junction_id
     want = Counter((s[i], s[i + 1]) for s in steps.values() for i in range(len(s) - 1))
-    got = {(r.src_id, r.dst_id): r.n_trips for r in rt.trip_road_load(spark, folder).collect()}
+    got = {(r.src_id, r.dst_id): r.n_trips for r in rt.road_load(walked).collect()}
     assert got == want and sum(got.values()) == sum(r.arcs or 0 for r in routes)
 
     con = duckdb.connect()
@@ -64,7 +67,8 @@ def test_trip_traffic_and_costs(spark, odd_tables):
     costs = defaultdict(list)
     for r in routes:
         costs[day[r.request_id]].append(r.cost_m if r.status == "ok" else None)
-    assert {r.day: tuple(r)[1:] for r in rt.trip_route_costs_by_day(spark, folder).collect()} == {
+    daily = rt.costs_by_day(load_table(spark, folder, "trip_requests"), routed)
+    assert {r.day: tuple(r)[1:] for r in daily.collect()} == {
         d: (len(ok), len(c) - len(ok), sum(ok) if ok else None, statistics.median(ok) if ok else None)
         for d, c in costs.items()
         for ok in [[x for x in c if x is not None]]
