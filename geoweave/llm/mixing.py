@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.text import with_row_index, word_count
+from geoweave.llm.text import word_count
+from geoweave.operators.numbering import with_row_index
 from geoweave.session import ensure_checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
