@@ -3,7 +3,8 @@
 Every page is written in a short notation: one line per block, as
 ``container > container: text``, with ``+`` before the blocks of the main text. A
 container is a tag with optional class words, such as ``div.cookie-notice``, and
-``*words*`` is a link.
+``*words*`` is a link. A first line ``= container > container`` wraps the whole
+page; without it that is ``html > body``.
 """
 
 from __future__ import annotations
@@ -63,23 +64,48 @@ div.menu.top: *Home* *Museum* *Tickets*
 div.site.page > section > div.comments: My grandfather wound it every Sunday
 div.site.page > div.ad: Watches and clocks repaired while you wait
 div.footer: Town museum open daily
+
+= html.main-menu-pinned > body.has-sidebar.comments-open
+nav.menu: *Home* *Garden* *Tools*
++div.content > h1: Pruning an old apple tree
++div.content > p: Cut on a dry day in late winter, before the buds begin to swell.
++div.content > p: Take out dead wood first and stop when a hat thrown through the crown would not catch.
+aside.sidebar: *Most read* *When to plant garlic*
+section.comments > div.comment: My tree bore nothing for a year after that
+footer.site-footer: Grown and written in the valley
+
+= html > body > form > div.header-fixed
+div.menu: *Timetable* *Fares*
++main > h1: Ferry timetable changes in May
++main > p: From the first of May the evening ferry leaves half an hour later on weekdays.
++main > ul > li: the morning ferry is unchanged
+main > div.banner: Ten trips for the price of eight
+footer: Harbour office
 """
 
 _LINE = re.compile(r"(\+?)([^:]+): (.*)")
 
 
+def _tags(path: str) -> tuple[str, str]:
+    """Start tags and end tags of ``container > container``."""
+    tags = [part.strip().split(".") for part in path.split(">")]
+    start = "".join(f'<{t[0]} class="{" ".join(t[1:])}">' if t[1:] else f"<{t[0]}>" for t in tags)
+    return start, "".join(f"</{t[0]}>" for t in reversed(tags))
+
+
 def labelled_pages() -> list[tuple[str, list[str]]]:
     """Each page's HTML and the blocks of its main text."""
     out = []
     for page in PAGES.strip().split("\n\n"):
-        html, main = [], []
+        html, main, around = [], [], _tags("html > body")
         for line in page.splitlines():
+            if line.startswith("= "):
+                around = _tags(line[2:])
+                continue
             mark, path, text = _LINE.fullmatch(line).groups()
-            tags = [part.strip().split(".") for part in path.split(">")]
-            start = "".join(f'<{t[0]} class="{" ".join(t[1:])}">' if t[1:] else f"<{t[0]}>" for t in tags)
-            end = "".join(f"</{t[0]}>" for t in reversed(tags))
+            start, end = _tags(path)
             html.append(start + re.sub(r"\*(.+?)\*", r'<a href="#">\1</a>', text) + end)
             if mark:
                 main.append(text.replace("*", ""))
-        out.append(("<html><body>" + "".join(html) + "</body></html>", main))
+        out.append((around[0] + "".join(html) + around[1], main))
     return out

@@ -3,7 +3,9 @@
 A page is read as a sequence of words and tags. Words score positive and tags
 negative, and a word counts for less, or against, where the names around it
 (tags, classes and ids, links) belong to menus, adverts, comments and the like.
-How much each name counts is learned from labelled pages. One scan finds the
+How much each name counts is learned from labelled pages. Names of an element
+that wraps the whole text, such as ``<body class="has-sidebar">``, tell the text
+from nothing and do not count against it. One scan finds the
 contiguous region with the highest sum. The innermost element around that region
 is the article, so that its short first and last paragraphs are not cut off;
 blocks inside it that score against the text are left out.
@@ -20,6 +22,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,6 +32,9 @@ from geoweave.llm.labelled_pages import labelled_pages
 
 TAG_SCORE = -0.5
 LEAST_EVIDENCE = 0.5
+# An element that holds most of the page's words is no wrapper but, say, a long
+# comment section if there is text outside it of at least this share of its words.
+LEAST_TEXT_OUTSIDE = 0.05
 
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)"  # comment, perhaps unclosed
@@ -49,16 +55,25 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output "
     "progress q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that a following block ends by itself.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
+@dataclass
+class Element:
+    """A block element: its own names, and the number of the element around it, -1 for none."""
+
+    tag: str
+    parent: int
+    names: frozenset[str]
+
+
 @dataclass
 class Block:
-    """A run of text between block tags: its pieces, their names and the elements around it."""
+    """A run of text between block tags: its pieces and the numbers of the elements around it, outermost first."""
 
     path: tuple[int, ...]
-    names: frozenset[str]
     tags: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
@@ -73,19 +88,19 @@ def _names(tag: str, attributes: str) -> frozenset[str]:
     return frozenset([f"<{tag}>", *words] + (["hidden"] if _HIDDEN.search(attributes) else []))
 
 
-def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order."""
+def blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """The block elements and the text blocks of a page, both in order."""
+    elements: list[Element] = []
     out: list[Block] = []
-    open_: list[tuple[str, int, frozenset[str]]] = []  # block elements around the position
-    count, tags, at, links, block = 0, 0, 0, 0, None
+    open_: list[tuple[str, int]] = []  # block elements around the position
+    tags, at, links, block = 0, 0, 0, None
 
     def add(text: str) -> None:
         nonlocal block, tags
         if block is None:
             if not text.strip():
                 return
-            names = open_[-1][2] if open_ else frozenset()
-            block, tags = Block(tuple(e[1] for e in open_), names, tags), 0
+            block, tags = Block(tuple(e[1] for e in open_), tags), 0
             out.append(block)
         block.pieces.append(text)
         block.linked += len(text.split()) if links else 0
@@ -131,10 +146,23 @@ def blocks(html: str) -> list[Block]:
             continue
         while open_ and open_[-1][0] in CLOSES_ITSELF and (open_[-1][0] == "p" or open_[-1][0] == tag):
             open_.pop()
-        count += 1
-        around = open_[-1][2] if open_ else frozenset()
-        open_.append((tag, count, around | _names(tag, attributes)))
-    return out
+        elements.append(Element(tag, open_[-1][1] if open_ else -1, _names(tag, attributes)))
+        open_.append((tag, len(elements) - 1))
+    return elements, out
+
+
+def _wrappers(elements: list[Element], found: list[Block], words: list[int]) -> dict[int, int]:
+    """Elements that hold most of the page's words outside links, each inside the one before, with those words."""
+    held = [0] * len(elements)
+    total = 0
+    for b, n in zip(found, words):
+        total += max(n - b.linked, 0)
+        if b.path:
+            held[b.path[-1]] += max(n - b.linked, 0)
+    for i in range(len(elements) - 1, -1, -1):
+        if elements[i].parent >= 0:
+            held[elements[i].parent] += held[i]
+    return {i: n for i, n in enumerate(held) if 2 * n > total}
 
 
 @lru_cache(maxsize=1)
@@ -143,26 +171,48 @@ def name_weights() -> dict[str, float]:
     main, other = Counter(), Counter()
     for html, text in labelled_pages():
         wanted = set(text)
-        for b in blocks(html):
-            (main if b.text() in wanted else other).update(b.names | ({"link"} if b.linked else set()))
+        elements, found = blocks(html)
+        wrappers = _wrappers(elements, found, [len(b.text().split()) for b in found])
+        for b in found:
+            names = frozenset().union(*(elements[i].names for i in b.path if i not in wrappers))
+            (main if b.text() in wanted else other).update(names | ({"link"} if b.linked else set()))
     return {n: math.log((main[n] + 0.1) / (other[n] + 0.1)) for n in main | other}
 
 
-def _word_score(b: Block, words: int) -> float:
-    """Score of one word of a block: from the strongest names against it and for it, and its share of links."""
+def _word_scores(elements: list[Element], found: list[Block], words: list[int]) -> list[float]:
+    """Score of one word of each block: from the strongest names against it and for it, and its share of links."""
     weights = name_weights()
-    known = [weights.get(n, 0.0) for n in b.names]
-    against = min(known, default=0.0)
-    if against < -1.5:
-        return -1.0
-    return 1.0 if 2 * b.linked <= words or max(known, default=0.0) > 1.5 else -1.0
+    wrappers = _wrappers(elements, found, words)
+    doubtful: list[int] = []  # words in each wrapper with a name against its text
+    around = []  # per element: strongest name for its text, whether one is against it, doubtful wrappers so far
+    for i, e in enumerate(elements):
+        best, against, depth = around[e.parent] if e.parent >= 0 else (0.0, False, 0)
+        known = [weights.get(n, 0.0) for n in e.names]
+        if min(known) < -1.5:
+            if i in wrappers:
+                doubtful.append(wrappers[i])
+                depth += 1
+            else:
+                against = True
+        around.append((max(best, *known), against, depth))
+    scores, depths, text = [], [], [0] * (len(doubtful) + 1)
+    for b, n in zip(found, words):
+        best, against, depth = around[b.path[-1]] if b.path else (0.0, False, 0)
+        scores.append(1.0 if not against and (2 * b.linked <= n or best > 1.5) else -1.0)
+        depths.append(depth)
+        if scores[-1] > 0 and best > 0 and elements[b.path[-1]].tag not in HEADINGS:
+            text[depth] += n
+    outside = accumulate(text)
+    deepest = next((i for i, (n, held) in enumerate(zip(outside, doubtful)) if n >= LEAST_TEXT_OUTSIDE * held), len(doubtful))
+    return [s if depth <= deepest else -1.0 for s, depth in zip(scores, depths)]
 
 
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, one a line; empty if there is none."""
-    found = [(b, text) for b in blocks(html or "") if (text := b.text())]
+    elements, every = blocks(html or "")
+    found = [(b, text) for b in every if (text := b.text())]
     words = [len(text.split()) for _, text in found]
-    scores = [_word_score(b, n) for (b, _), n in zip(found, words)]
+    scores = _word_scores(elements, [b for b, _ in found], words)
     best, best_from, best_to = 0.0, 0, 0
     total, start = 0.0, 0
     for i, ((b, _), n, score) in enumerate(zip(found, words, scores)):

@@ -62,6 +62,21 @@ def test_main_text_of_broken_markup(spark):
     assert [r[0] for r in rows.select(extract("html")).collect()] == [main_text(page), "", "", "", "plain"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<body class="has-sidebar">', '<html class="main-menu-pinned"><body>', "<body><form>", '<body class="menu"><h1>Site</h1><div class="header">'],
+)
+def test_names_of_wrappers_do_not_count_against_the_text(wrapper):
+    """Made-up pages: what wraps the whole article is no menu or sidebar, what stands beside it is."""
+    text = "\n".join(f"Paragraph {i} of the article has a few plain words." for i in range(4))
+    article = "<article><p>" + text.replace("\n", "</p><p>") + "</p></article>"
+    beside = '<div class="sidebar"><p>Read this too</p></div>'
+    assert main_text(f"{wrapper}<nav><a href=x>Home</a></nav>{article}{beside}").removeprefix("Site\n") == text
+    comments = '<div class="comments"><ul>' + "<li><p>I liked it a lot and will read it again</p></li>" * 30 + "</ul></div>"
+    assert main_text(f"{wrapper}{article}{comments}").removeprefix("Site\n") == text
+    assert main_text("<body><nav><ul><li><a href=x>Home</a></li></ul></nav>") == ""
+
+
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
