@@ -47,14 +47,23 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements whose content is no text, those that never hold any, and those that
-# stay inside a line of text.
-SILENT = frozenset("script style noscript template iframe object svg math head title textarea select button canvas video audio".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold no markup, only characters up to their own end tag; without one, up to the end of the page.
+RAW = frozenset("script style title textarea iframe".split())
+# Other elements whose content is no text, those that never hold any, and those
+# that stay inside a line of text, formulas among them.
+SILENT = frozenset("noscript template object svg select optgroup option button canvas video audio".split())
+EMPTY = frozenset(
+    "area base col embed hr img input link meta param source track "
+    "circle ellipse image line path polygon polyline rect stop use".split()
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output "
-    "progress q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split()
+    "progress q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr "
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+    "none semantics".split()
 )
+_ANNOTATION_STOP = re.compile(r"</?(?:annotation(?:-xml)?|math)\b", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that a following block ends by itself.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
@@ -89,14 +98,21 @@ def _names(tag: str, attributes: str) -> frozenset[str]:
 
 
 def blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements and the text blocks of a page, both in order."""
+    """The block elements and the text blocks of a page, both in order.
+
+    What a silent element holds is dropped at its end tag. If that is missing, only
+    the text before the next block tag is taken for the element's own.
+    """
     elements: list[Element] = []
     out: list[Block] = []
-    open_: list[tuple[str, int]] = []  # block elements around the position
-    tags, at, links, block = 0, 0, 0, None
+    # Block elements around the position; for silent ones also what to go back to at their end tag.
+    open_: list[tuple[str, int, tuple[int, int, bool] | None]] = []
+    tags, at, links, block, silent = 0, 0, 0, None, False
 
     def add(text: str) -> None:
         nonlocal block, tags
+        if silent:
+            return
         if block is None:
             if not text.strip():
                 return
@@ -120,34 +136,46 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
         if not tag:
             continue
         tags += 1
+        end = bool(m["end"] or m["end2"])
         if tag in INLINE:
             if tag == "a":
-                links = 0 if m["end"] or m["end2"] else 1
-            elif tag == "br":
+                links = 0 if end else 1
+            elif tag in ("br", "mtd", "mspace"):
                 add(" ")
+            elif tag.startswith("annotation") and not end:  # a formula's source, not shown
+                stop = _ANNOTATION_STOP.search(html, at)
+                at = stop.start() if stop else at
             continue
-        if m["end"] or m["end2"]:
-            block, links = None, 0
+        if end:
+            block, links, silent = None, links if tag in SILENT else 0, False
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i][0] == tag:
+                    if open_[i][2]:
+                        n, tags, silent = open_[i][2]
+                        del out[n:]
                     del open_[i:]
                     break
             continue
         attributes = m["attributes"] or m["attributes2"] or ""
-        if tag in SILENT:
+        if tag in RAW:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|$)", re.I).search(html, at)
-                at = end.end() if end else len(html)
-            if tag not in ("head", "title", "script", "style"):
+                stop = re.compile(rf"</{tag}\b[^>]*(?:>|$)", re.I).search(html, at)
+                at = stop.end() if stop else len(html)
+            if tag in ("textarea", "iframe"):
                 block = None
             continue
-        block, links = None, 0
-        if tag in EMPTY:
+        block = None
+        if tag in SILENT and attributes.endswith("/"):
+            continue
+        if tag not in SILENT:
+            links = 0
+        if tag in EMPTY or tag == "head":  # the head's text lies in silent elements, and its end may be left out
             continue
-        while open_ and open_[-1][0] in CLOSES_ITSELF and (open_[-1][0] == "p" or open_[-1][0] == tag):
+        while open_ and open_[-1][0] in CLOSES_ITSELF and (open_[-1][0] == tag or open_[-1][0] == "p" and tag not in SILENT):
             open_.pop()
         elements.append(Element(tag, open_[-1][1] if open_ else -1, _names(tag, attributes)))
-        open_.append((tag, len(elements) - 1))
+        open_.append((tag, len(elements) - 1, (len(out), tags, silent) if tag in SILENT else None))
+        silent = tag in SILENT
     return elements, out
 
 

@@ -77,6 +77,36 @@ def test_names_of_wrappers_do_not_count_against_the_text(wrapper):
     assert main_text("<body><nav><ul><li><a href=x>Home</a></li></ul></nav>") == ""
 
 
+ARTICLE = "<p>The first paragraph of the article.</p><p>And the second one.</p>"
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<head><title>T</title><body>",
+        "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>",
+        "<body><button>Open the menu",
+        "<body><div><button><svg><path d=x /></svg>Buy</div>",
+        "<body><select><option>one<option>two",
+        "<body><object data=x><param name=y>",
+        "<body><noscript><img src=x>",
+        "<body><button><div>Buy now</div></button><video><p>Too old a browser</p></video>",
+        "<body><svg><g><text>drawn</text></g></svg>",
+    ],
+)
+def test_elements_without_an_end_do_not_swallow_the_page(before):
+    """Made-up pages; a later element of the same kind that has its end must not end the first one."""
+    want = "The first paragraph of the article.\nAnd the second one."
+    assert main_text(before + ARTICLE) == want
+    assert main_text(before + ARTICLE + "<button>Go</button><select><option>x</select><object>y</object>") == want
+    assert main_text("<body>" + ARTICLE + "<script>var a = '<p>no</p>'") == want
+
+
+def test_formulas_stay_in_the_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x=2</annotation></semantics></math>"
+    assert main_text(f"<p>Here {formula} holds &amp; stays.</p>") == "Here x=2 holds & stays."
+
+
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
