@@ -78,7 +78,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-_SEED = re.compile(r"[0-9@]|[(\[]\s?at\s?[)\]]|\bat\b(?=[^\n]{1,40}\bdot\b)")
+_SEED = re.compile(r"[0-9@]|[(\[]\s?[Aa][Tt]\s?[)\]]|\b[Aa][Tt]\b(?=[^\n]{1,40}\b[Dd][Oo][Tt]\b)")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
 
 
@@ -290,7 +290,7 @@ def added_spans(text: str, taken: list[tuple[int, int, int]], model: SpanField)
     out = []
     for start, end in _stretches(text, taken):
         part = text[start:end]
-        if sum(c.isdecimal() for c in part) < 4 and "@" not in part and " dot" not in part.lower() and "at" not in part:
+        if sum(c.isdecimal() for c in part) < 4 and "@" not in part and "at" not in part.lower():
             continue
         for a, kind, b in model.spans(part):
             a, b = a + start, b + start

@@ -151,3 +151,12 @@ def test_the_field_learns_other_spellings(spark):
     got = [r[0] for r in rows.select(find_personal_data("text")).collect()]
     assert [(s["kind"], s["start"], s["end"]) for s in got[0]["base"]] == [("email", 2, 10), ("phone", 11, 28)]
     assert got[0]["added"] == got[1]["base"] == got[2]["base"] == []
+
+
+def test_spelled_out_addresses_are_found_in_any_case(spark):
+    """Addresses made up for this test, in texts without digits or at-signs."""
+    spellings = ["jane at example dot com", "jane [at] example [dot] com", "jane(at)example.org"]
+    spellings += [f(s) for s in spellings for f in (str.upper, lambda s: s.replace("at", "AT").replace("dot", "DOT"), str.title)]
+    rows = spark.createDataFrame([(s, f"please write to {s} for a copy") for s in spellings], "spelling string, text string")
+    for r in rows.select("spelling", "text", find_personal_data("text").alias("f")).collect():
+        assert [(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["f"]["added"]] == [("email", r["spelling"])]
