@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.llm.text import document_key
 from geoweave.session import ensure_checkpoint_dir
 
 MIN_CHARS = 20
@@ -86,7 +87,7 @@ def repeat_filter(docs: DataFrame, min_chars: int = MIN_CHARS) -> np.ndarray:
 
 
 def suspected_lines(docs: DataFrame, known: np.ndarray, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id, key, lines``: digests of the lines that the filter knows, with their numbers in the document."""
+    """Digests ``key`` of the lines that the filter knows, with the document's key and their numbers ``lines`` in it."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +98,7 @@ def suspected_lines(docs: DataFrame, known: np.ndarray, min_chars: int = MIN_CHA
         bits = shared.value
         for batch in batches:
             at, numbers, keys = [], [], []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            for *doc, text in zip(batch["doc key"].tolist(), batch["by text"].tolist(), batch["text"]):
                 found: dict[bytes, list[int]] = {}
                 for i, key in line_keys(text, min_chars):
                     found.setdefault(key, []).append(i)
@@ -107,13 +108,15 @@ def suspected_lines(docs: DataFrame, known: np.ndarray, min_chars: int = MIN_CHA
                     hit = ((bits[p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1).all(0)
                     for (key, lines), ok in zip(found.items(), hit):
                         if ok:
-                            at.append(doc_id)
+                            at.append(doc)
                             keys.append(sha256(key).digest())
                             numbers.append(lines)
-            columns = {"doc_id": (at, "int64"), "key": (keys, object), "lines": (numbers, object)}
+            ids, nameless = zip(*at) if at else ((), ())
+            columns = {"doc key": (ids, "int64"), "by text": (nameless, "int64"), "key": (keys, object), "lines": (numbers, object)}
             yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
 
-    return docs.select("doc_id", "text").mapInPandas(suspects, "doc_id bigint, key binary, lines array<int>")
+    keyed = docs.withColumns(document_key(docs)).select("doc key", "by text", "text")
+    return keyed.mapInPandas(suspects, "`doc key` bigint, `by text` bigint, key binary, lines array<int>")
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -124,16 +127,19 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     in the document with the largest ``doc_id``, as often as it is there. The
     other lines stay, joined by a newline. A null or empty text is one empty
     line. Repeated rows of one ``doc_id`` count as one document and lose the
-    same lines. All other columns pass unchanged.
+    same lines. Documents with null ids are told apart by their texts and keep a
+    line only if no document with an id holds it. All other columns pass unchanged.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     suspects = suspected_lines(docs, repeat_filter(docs, min_chars), min_chars).checkpoint()
-    held = suspects.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
-    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
+    doc = ["doc key", "by text"]
+    held = suspects.groupBy("key", *doc).agg(F.lit(1).alias("one"))
+    last = F.max(F.struct((F.col("by text") == 0).alias("named"), *doc))
+    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), last.alias("keeper"))
     # On its own, so that the join below can broadcast it or split a line that very many documents hold.
     shared = shared.where(F.col("n") >= min_docs).select("key", "keeper").checkpoint()
-    lost = suspects.join(shared, "key").where(F.col("doc_id") != F.col("keeper"))
-    lost = lost.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lost lines"))
+    lost = suspects.join(shared, "key").where(F.struct(*doc) != F.struct("keeper.doc key", "keeper.by text"))
+    lost = lost.groupBy(*doc).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lost lines"))
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
     def cut(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
@@ -147,9 +153,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
             out.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    rows = docs.withColumn("line owner", F.col("doc_id")).join(
-        lost.withColumnRenamed("doc_id", "line owner"), "line owner", "left"
-    )
+    rows = docs.withColumns(document_key(docs)).join(lost, doc, "left")
     rows = rows.withColumn("cut", cut("text", "lost lines"))
     return rows.select(
         *[F.col("cut.text").alias(c) if c == "text" else F.col(c) for c in docs.columns], "cut.n_lines", "cut.n_dropped"

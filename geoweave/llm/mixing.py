@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.text import word_count
+from geoweave.llm.text import document_key, word_count
 from geoweave.operators.numbering import with_row_index
 from geoweave.session import ensure_checkpoint_dir
 
@@ -132,24 +132,17 @@ def _exchange(before: np.ndarray, chosen: np.ndarray, size: np.ndarray) -> np.nd
     return chosen
 
 
-def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
-    """How often each document enters the mix.
-
-    ``docs``: ``doc_id, text, source``. Returns ``doc_id, source, size,
-    source_size, target, copies``: the document's words, its source's words and
-    word target, and the copies taken, from 0 to ``max_copies``. Null texts have
-    no words and null sources are one source. Each repeated row is decided on
-    its own, other columns are ignored, and no documents give no rows. Draws
-    depend on ``seed`` and the rows only, so reruns agree.
-    """
+def _plan(docs: DataFrame, weights: Sequence[float], max_copies: int, seed: int) -> DataFrame:
+    """The mix plan with the documents' keys in place of their ids."""
     ensure_checkpoint_dir(docs.sparkSession)
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
+    sizes = docs.withColumns(document_key(docs)).select("doc key", "by text", "source", word_count("text").alias("size"))
+    sizes = sizes.withColumnsRenamed({"doc key": "doc_id", "by text": "nameless"}).checkpoint()
     targets = source_targets(sizes, weights, max_copies)
     t = targets.withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(rate + 1e-9)
     todo = sizes.join(t, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "source", "size", "source_rank", "source_docs", "source_size", "target",
+        "doc_id", "nameless", "source", "size", "source_rank", "source_docs", "source_size", "target",
         whole.cast("int").alias("base"),
         F.greatest(rate - whole, F.lit(0.0)).alias("chance"),
     )
@@ -182,16 +175,35 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: in
         todo = rest.join(left, "source_rank").select(*todo.columns)
         level += 1
     copies = (F.col("base") + F.col("chance").cast("int")).cast("int")
-    return done.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return done.select("doc_id", "nameless", "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+    """How often each document enters the mix.
+
+    ``docs``: ``doc_id, text, source``. Returns ``doc_id, source, size,
+    source_size, target, copies``: the document's words, its source's words and
+    word target, and the copies taken, from 0 to ``max_copies``. Null texts have
+    no words and null sources are one source. Each repeated row is decided on
+    its own, and so is each document with a null id. Other columns are ignored,
+    and no documents give no rows. Draws depend on ``seed`` and the rows only,
+    so reruns agree.
+    """
+    plan = _plan(docs, weights, max_copies, seed)
+    own_id = F.when(F.col("nameless") == 0, F.col("doc_id")).cast(docs.schema["doc_id"].dataType)
+    return plan.withColumn("doc_id", own_id).drop("nameless")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
     """The mixed documents: rows of ``docs`` with all their columns, each as often as the plan takes it.
 
+    Documents with null ids are told apart by their texts.
+
     A document id that comes several times is taken as often for each of its
     rows as the plan says for the id's first row, so ids should be unique.
     """
-    plan = mix_plan(docs, weights, max_copies, seed).groupBy("doc_id").agg(F.min("copies").alias("mix copies"))
-    out = docs.join(plan.where(F.col("mix copies") > 0), "doc_id")
+    plan = _plan(docs, weights, max_copies, seed).withColumnsRenamed({"doc_id": "doc key", "nameless": "by text"})
+    plan = plan.groupBy("doc key", "by text").agg(F.min("copies").alias("mix copies"))
+    out = docs.withColumns(document_key(docs)).join(plan.where(F.col("mix copies") > 0), ["doc key", "by text"])
     out = out.withColumn("mix copies", F.explode(F.sequence(F.lit(1), F.col("mix copies"))))
     return out.select(*docs.columns)

@@ -105,7 +105,9 @@ class _Packer:
 
     def take(self) -> pd.DataFrame:
         rows, self.rows = self.rows, []
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+        out = pd.DataFrame([r[1:] for r in rows], columns=[c.split()[0] for c in PIECES.split(", ")][1:])
+        out.insert(0, "doc_id", pd.array([r[0] for r in rows], "Int64"))  # exact beside nulls
+        return out
 
 
 def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -116,7 +118,7 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
     count with the closing separator, its sequence and place there, and the ids.
     Sequences hold ``sequence_tokens`` (a power of two) ids, and a few at each
     partition's end a smaller power of two. Null texts count as empty: one
-    separator. Repeated rows are packed as often as they come; other columns
+    separator. Null ids stay null. Repeated rows are packed as often as they come; other columns
     are ignored; no documents give no rows.
     """
     if sequence_tokens & (sequence_tokens - 1):
@@ -127,7 +129,7 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
         for batch in batches:
             ids = encoder(tokenizer).ids
             for i, (doc_id, text) in enumerate(zip(batch["doc_id"].tolist(), batch["text"])):
-                packer.add(doc_id, (ids(text) if text else b"") + SEPARATOR)
+                packer.add(None if doc_id is None else int(doc_id), (ids(text) if text else b"") + SEPARATOR)
                 if i % 500 == 499:
                     yield packer.take()
             yield packer.take()
@@ -136,4 +138,5 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
 
     d = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("curve", curve_key("text"))
     d = d.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
-    return d.select("doc_id", "text").mapInPandas(run, PIECES)
+    # As text, since pandas would turn a column of numbers and nulls into inexact floats.
+    return d.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, PIECES)

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoweave.llm.text import document_key
 from geoweave.operators.components import component_labels
 from geoweave.session import ensure_checkpoint_dir
 
@@ -95,32 +96,45 @@ def close_links(fingerprints: DataFrame) -> DataFrame:
     return links.where((F.col("fp") != F.col("least")) & exact).select(F.col("fp").alias("src"), F.col("least").alias("dst")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Group of each document: ``doc_id, fp, component_id``, the smallest id linked to it by a chain of near copies.
-
-    ``docs``: ``doc_id, text``. ``max_bits`` is 2, or 0 for equal fingerprints
-    only. Texts without words share fingerprint 0 and are linked like any other.
-    Repeated rows return as often as they come, other columns are ignored, and
-    no documents give no rows.
-    """
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Key and fingerprint of each document, and each fingerprint's group: the ``first`` document in it."""
     if max_bits not in (0, MAX_BITS):
         raise ValueError("the grid finds fingerprints at most 2 bits apart, or equal ones")
     ensure_checkpoint_dir(docs.sparkSession)
-    fps = docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")).checkpoint()
-    groups = fps.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    fps = docs.withColumns(document_key(docs)).select(
+        "doc_id", "doc key", "by text", fingerprint("text", shingle_words).alias("fp")
+    ).checkpoint()
+    # Documents with ids come before those without.
+    key = F.struct((F.col("by text") != 0).alias("last"), "doc key", "by text")
+    groups = fps.groupBy("fp").agg(F.min(key).alias("first"))
     if max_bits:
         links = close_links(groups.select("fp")).checkpoint()
         roots = component_labels(links, job="near_duplicates").withColumnRenamed("id", "fp")
         grouped = groups.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-        least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-        groups = grouped.join(least, "component").select("fp", "component_id")
-    else:
-        groups = groups.withColumnRenamed("first", "component_id")
-    return fps.join(groups, "fp").select("doc_id", "fp", "component_id")
+        least = grouped.groupBy("component").agg(F.min("first").alias("least"))
+        groups = grouped.join(least, "component").select("fp", F.col("least").alias("first"))
+    return fps, groups
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group of each document: ``doc_id, fp, component_id``, the smallest id linked to it by a chain of near copies.
+
+    ``docs``: ``doc_id, text``. ``max_bits`` is 2, or 0 for equal fingerprints
+    only. Texts without words share fingerprint 0 and are linked like any other.
+    Repeated rows return as often as they come, other columns are ignored, and
+    no documents give no rows. Documents with null ids are grouped like others;
+    a group of such documents alone has a null ``component_id``.
+    """
+    fps, groups = _groups(docs, shingle_words, max_bits)
+    own_id = F.when(F.col("first.by text") == 0, F.col("first.doc key")).cast(docs.schema["doc_id"].dataType)
+    return fps.join(groups, "fp").select("doc_id", "fp", own_id.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group: the rows of the smallest ``doc_id``, repeated ones once."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group: the rows of the smallest ``doc_id``, repeated ones once.
+
+    A group in which all ids are null keeps one document too.
+    """
+    keys = ["doc key", "by text"]
+    first = _groups(docs, shingle_words, max_bits)[1].select("first.*").select(*keys).distinct()
+    return docs.withColumns(document_key(docs)).join(first, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
