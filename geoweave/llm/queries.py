@@ -16,6 +16,7 @@ from geoweave.llm import (
     neighbours,
     packing,
     personal_data,
+    phrases,
     quality,
     sharding,
     simhash,
@@ -104,3 +105,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
     pages = load_table(spark, folder, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return phrases.top_collocations(load_table(spark, folder, "documents"))
