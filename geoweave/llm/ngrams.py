@@ -1,10 +1,10 @@
-"""64-bit fingerprints of all n-grams of a text, by prefix polynomials.
+"""64-bit fingerprints of all n-grams of texts, by prefix polynomials.
 
-Every word has a random-looking 64-bit hash. The prefix sums of ``hash * B^i``
-(modulo 2^64) give each n-gram's polynomial as one difference, moved back to
-power 0 by the inverse of ``B^i``, so numpy fingerprints all n-grams of a text at
-once (Karp and Rabin, 1987). A long text goes through in slices that share
-``n - 1`` words, so memory does not grow with its length.
+The prefix sums of ``value * B^i`` (modulo 2^64) give the polynomial of any run as
+one difference, moved back to power 0 by the inverse of ``B^i`` (Karp and Rabin,
+1987). Over bytes that hashes every word of a buffer of texts at once, and over
+the words' hashes every n-gram, so numpy does all the work. Long texts go through
+in slices that share ``n - 1`` words, so memory does not grow with their length.
 
 :class:`Membership` answers "may this fingerprint belong to that set?" inside
 tasks, from a bitmap of bounded size.
@@ -13,40 +13,25 @@ tasks, from a bitmap of bounded size.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
-KNOWN_WORDS = 400_000
+BUFFER_BYTES = 1 << 20
 
 # Bits a bitmap spends per member, and its largest size (64 MB). A larger set
 # fills the bitmap more densely, so more outsiders pass; no member is ever missed.
 BITS_PER_MEMBER = 16
 MAX_LOG_BITS = 29
 
+# Polynomials modulo a power of two repeat on some words of 1,024 letters and more.
+LONG_WORD = 256
+
 _SPACE = re.compile(rb"\s")
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-class _Powers:
-    """Powers of a factor modulo 2^64, as many as were asked for so far."""
-
-    def __init__(self, factor: int):
-        self.factor, self.known = np.uint64(factor), np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> np.ndarray:
-        if n > len(self.known):
-            steps = np.full(max(n, 1 << 16), self.factor, np.uint64)
-            steps[0] = 1
-            self.known = np.cumprod(steps, dtype=np.uint64)
-        return self.known[:n]
-
-
-_powers, _inverses = _Powers(_BASE), _Powers(_INVERSE)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -56,50 +41,102 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def window_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
-    """Fingerprint of every run of ``n`` successive words (none if there are fewer)."""
-    m = len(word_hashes)
-    if m < n:
-        return np.empty(0, np.uint64)
-    prefix = np.zeros(m + 1, np.uint64)
-    np.cumsum(word_hashes * _powers.upto(m), out=prefix[1:])
-    return mixed((prefix[n:] - prefix[:-n]) * _inverses.upto(m - n + 1))
+class _Polynomials:
+    """Hashes of runs of values, modulo 2^32 or 2^64, with as many powers as were needed so far."""
+
+    def __init__(self, kind: type, seed: int):
+        self.kind, self.up, self.down = kind, np.ones(1, kind), np.ones(1, kind)
+        self.bytes = mixed(np.arange(seed, seed + 256, dtype=np.uint64)).astype(kind)
+
+    def runs(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of ``values[s:e]`` for every pair of ``start`` and ``end``."""
+        m = len(values)
+        if m > len(self.up):
+            size = max(2 * len(self.up), m, 1 << 16)
+            for name, factor in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+                steps = np.full(size, factor % (1 << 64), np.uint64)
+                steps[0] = 1
+                setattr(self, name, np.cumprod(steps, dtype=np.uint64).astype(self.kind))
+        prefix = np.zeros(m + 1, self.kind)
+        np.cumsum(values * self.up[:m], out=prefix[1:], dtype=self.kind)
+        return (prefix[end] - prefix[start]) * self.down[start]
+
 
+_main, _second = _Polynomials(np.uint64, 1), _Polynomials(np.uint32, 1001)
 
-class WordHashes(dict):
-    """Two independent 64-bit hashes of each word, remembered by a task for words met before."""
 
-    def __init__(self):
-        super().__init__()
-        self.table = np.empty((2, 1 << 14), np.uint64)
+class Words(NamedTuple):
+    """Words of a buffer: where they start and end, the piece they lie in, and two independent hashes."""
 
-    def __missing__(self, word: bytes) -> int:
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    hash: np.ndarray
+    check: np.ndarray
+
+
+def find_words(data: bytes) -> Words:
+    """Words between spaces and line ends; a line end also closes a piece."""
+    b = np.frombuffer(data, np.uint8)
+    closes = b == 10
+    edges = np.flatnonzero(np.diff(~(closes | (b == 32)), prepend=False, append=False))
+    start, end = edges[::2], edges[1::2]
+    piece = np.cumsum(closes, dtype=np.int32)[start]
+    word, check = (p.runs(p.bytes[b], start, end) for p in (_main, _second))
+    for i in np.flatnonzero(end - start >= LONG_WORD).tolist():
         from xxhash import xxh3_128_intdigest
 
-        i, h = len(self), xxh3_128_intdigest(word)
-        if i == self.table.shape[1]:
-            self.table = np.concatenate([self.table, np.empty_like(self.table)], axis=1)
-        self.table[:, i] = h >> 64, h & ((1 << 64) - 1)
-        self[word] = i
-        return i
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Hashes of the words, in two rows."""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.table[:, at]
-
-
-def word_slices(data: bytes, overlap: int) -> Iterator[list[bytes]]:
-    """Words of a text cut at white space, in bounded runs that repeat the last ``overlap`` words of the run before."""
-    start, kept = 0, []
-    while start < len(data):
-        space = _SPACE.search(data, start + SLICE_BYTES)
+        h = xxh3_128_intdigest(data[start[i] : end[i]])
+        word[i], check[i] = h >> 64, h & 0xFFFFFFFF
+    return Words(start, end, piece, mixed(word), check)
+
+
+def window_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two hashes of every run of ``n`` successive words (none if there are fewer)."""
+    first = np.arange(max(0, len(words.hash) - n + 1))
+    return mixed(_main.runs(words.hash, first, first + n)), _second.runs(words.check, first, first + n)
+
+
+class Buffer(NamedTuple):
+    """Texts put together, each closed by a line end: the place of each slice and the number of its text."""
+
+    data: bytes
+    offset: np.ndarray
+    text: np.ndarray
+
+
+def _slices(data: bytes, overlap: int) -> Iterator[bytes]:
+    start = end = 0
+    while end < len(data):
+        space = _SPACE.search(data, end + BUFFER_BYTES)
         end = space.start() if space else len(data)
-        words = kept + data[start:end].split()
-        yield words
-        kept, start = words[max(0, len(words) - overlap) :] if overlap else [], end
+        part = data[start:end]
+        yield part
+        start = start + len(part.rsplit(None, overlap)[0]) if overlap and part.strip() else end
+
+
+def buffers(texts: Iterable[str | None], fold: bytes, n: int) -> Iterator[Buffer]:
+    """Texts in buffers of about a megabyte, their bytes changed by the table ``fold``.
+
+    ``fold`` turns white space into spaces and what ends a piece into line ends.
+    Slices of one long text share the ``n - 1`` words that an n-gram can reach back.
+    """
+    parts, text, size = [], [], 0
+    for i, t in enumerate(texts):
+        for part in _slices(t.encode("utf-8", "surrogatepass").translate(fold), n - 1) if t else ():
+            parts.append(part)
+            text.append(i)
+            size += len(part) + 1
+            if size >= BUFFER_BYTES:
+                yield _joined(parts, text)
+                parts, text, size = [], [], 0
+    if parts:
+        yield _joined(parts, text)
+
+
+def _joined(parts: list[bytes], text: list[int]) -> Buffer:
+    ends = np.cumsum([len(p) + 1 for p in parts])
+    return Buffer(b"\n".join(parts) + b"\n", np.concatenate([[0], ends[:-1]]), np.array(text))
 
 
 class Membership:

@@ -16,23 +16,24 @@ counted once more by their words.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.llm.ngrams import Membership, WordHashes, document_pointer, membership, mixed, window_hashes, word_slices
+from geoweave.llm.ngrams import Buffer, Membership, buffers, document_pointer, find_words, membership, mixed, window_hashes
 from geoweave.session import ensure_checkpoint_dir
 
 MAX_WORDS = 3
 MIN_COUNT = 10
 # A phrase goes when a longer one holds it in at least this share of its occurrences.
 COVERED_PERCENT = 50
-# Words whose n-grams a task sums up before it hands them to Spark.
-BATCH_WORDS = 1 << 21
+# N-grams a task sums up before it hands them to Spark.
+BATCH_GRAMS = 1 << 21
 
 NO_LANGUAGE = "und"
 
@@ -41,44 +42,44 @@ _FOLD = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n\n"
 )
 _WORD = r"[^\x20\x09-\x0D.,;:!?]+"
-_END = b"."  # never a word, since it ends pieces
 
 
-def _runs(text: str | None, n: int) -> Iterator[list[bytes]]:
-    """Words of a text, with an end mark between pieces, in runs that share what an n-gram can span."""
-    if text:
-        data = text.encode("utf-8", "surrogatepass").translate(_FOLD).replace(b"\n", b" . ")
-        yield from word_slices(data, n - 1)
+class _Grams(NamedTuple):
+    """N-grams inside pieces: start and end in the buffer, fingerprint, check, and the number of their text."""
 
+    start: np.ndarray
+    end: np.ndarray
+    fingerprint: np.ndarray
+    check: np.ndarray
+    text: np.ndarray
 
-class _Scanner:
-    """Fingerprints the n-grams of texts, one language's apart from another's."""
 
-    def __init__(self, bits: int):
-        self.hashes, self.drop, self.salts = WordHashes(), np.uint64(64 - bits), {}
+def _salts(langs: Iterable[str]) -> np.ndarray:
+    """A number per text that sets its language's fingerprints apart from those of others."""
+    from xxhash import xxh3_64_intdigest
 
-    def salt(self, lang: str) -> np.uint64:
-        if lang not in self.salts:
-            from xxhash import xxh3_64_intdigest
+    known = {lang: xxh3_64_intdigest(lang) for lang in set(langs)}
+    return np.array([known[lang] for lang in langs], np.uint64)
 
-            self.salts[lang] = np.uint64(xxh3_64_intdigest(lang))
-        return self.salts[lang]
 
-    def cut(self, fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints >> self.drop << self.drop
+def _grams(buffer: Buffer, salts: np.ndarray, n: int, bits: int, parts: Membership | None = None) -> _Grams:
+    """All n-grams of a buffer, without those that have a part outside ``parts``."""
+    words, drop = find_words(buffer.data), np.uint64(64 - bits)
+    text = np.repeat(buffer.text, np.diff(np.searchsorted(words.start, buffer.offset), append=len(words.start)))
+    salt = salts[text]
+    fingerprints = lambda h: mixed(h ^ salt[: len(h)]) >> drop << drop
+    fp, check = window_hashes(words, n)
+    inside = words.piece[n - 1 :] == words.piece[: len(fp)]
+    if parts is not None and len(fp):
+        known = parts.test(fingerprints(window_hashes(words, n - 1)[0]))
+        inside &= known[:-1] & known[1:]
+    at = np.flatnonzero(inside)
+    check = check[at] ^ salt[at].astype(np.uint32)
+    return _Grams(words.start[at], words.end[at + n - 1], fingerprints(fp)[at], check.view(np.int32), text[at])
 
-    def grams(self, words: list[bytes], lang: str, n: int, parts: Membership | None):
-        """Place, fingerprint and check of the n-grams inside pieces, without those that have a part outside ``parts``."""
-        h, check = self.hashes.of(words)
-        ends = np.zeros(len(words) + 1, np.int32)
-        np.cumsum(h == self.hashes.of([_END])[0], out=ends[1:])
-        inside = ends[n:] == ends[:-n] if len(words) >= n else np.empty(0, bool)
-        salt = self.salt(lang)
-        if parts is not None and len(inside):
-            known = parts.test(self.cut(mixed(window_hashes(h, n - 1) ^ salt)))
-            inside &= known[:-1] & known[1:]
-        at = np.flatnonzero(inside)
-        return at, self.cut(mixed(window_hashes(h, n)[at] ^ salt)), window_hashes(check, n)[at] >> np.uint64(33)
+
+def _phrase(buffer: Buffer, start: int, end: int) -> str:
+    return b" ".join(buffer.data[start:end].split()).decode("utf-8", "surrogatepass")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _summed(found: list[tuple]) -> pd.DataFrame:
     if not len(gram):
         return pd.DataFrame({c: np.empty(0, np.int64) for c in ("gram", "n", "low", "high", "pointer")})
     order = np.argsort(gram)
-    gram, check, pointer = gram[order], check[order].astype(np.int32), pointer[order]
+    gram, check, pointer = gram[order], check[order], pointer[order]
     first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
     return pd.DataFrame({
         "gram": gram[first].view(np.int64),
@@ -115,16 +116,16 @@ def _frequent(texts: DataFrame, n: int, min_count: int, bits: int, parts: Member
     shared = texts.sparkSession.sparkContext.broadcast(parts)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner, found, size = _Scanner(bits), [], 0
+        found, size = [], 0
         for batch in batches:
-            for pointer, lang, text in zip(batch["pointer"].tolist(), batch["lang"], batch["text"]):
-                for words in _runs(text, n):
-                    at, gram, check = scanner.grams(words, lang, n, shared.value)
-                    found.append((gram, check, np.full(len(at), pointer, np.int64)))
-                    size += len(words)
-                    if size > BATCH_WORDS:
-                        yield _summed(found)
-                        found, size = [], 0
+            pointers, salts = batch["pointer"].to_numpy(np.int64), _salts(batch["lang"])
+            for buffer in buffers(batch["text"], _FOLD, n):
+                g = _grams(buffer, salts, n, bits, shared.value)
+                found.append((g.fingerprint, g.check, pointers[g.text]))
+                size += len(g.text)
+                if size > BATCH_GRAMS:
+                    yield _summed(found)
+                    found, size = [], 0
         yield _summed(found)
 
     rows = texts.mapInPandas(scan, "gram bigint, n bigint, low int, high int, pointer bigint")
@@ -147,26 +148,23 @@ def _read(texts: DataFrame, frequent: DataFrame, max_words: int, bits: int) -> D
     held = frequent.groupBy("pointer").agg(*[F.collect_list(c).alias(c) for c in numbers])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner, names = _Scanner(bits), ("gram", "lang", "phrase", "n_words", "n", "same")
         for batch in batches:
-            rows = []
-            for lang, text, *held in zip(*[batch[c] for c in ("lang", "text", *numbers)]):
-                gram, count, low, high = held
-                order = np.argsort(gram.view(np.uint64))
-                gram, count, low, high = gram[order].view(np.uint64), count[order], low[order], high[order]
-                seen = np.zeros(len(gram), bool)
-                for n in range(1, max_words + 1):
-                    for words in _runs(text, n):
-                        at, fp, check = scanner.grams(words, lang, n, None)
-                        place = np.minimum(np.searchsorted(gram, fp), len(gram) - 1)
-                        hits = np.flatnonzero(gram[place] == fp)
-                        for i, p in zip(hits.tolist(), place[hits].tolist()):
-                            if not seen[p]:
-                                seen[p] = True
-                                phrase = b" ".join(words[at[i] : at[i] + n]).decode("utf-8", "surrogatepass")
-                                same = low[p] == high[p] == int(check[i])
-                                rows.append((gram[p].astype(np.int64), lang, phrase, n, count[p], same))
-            yield pd.DataFrame(rows, columns=names)
+            gram, count, low, high = (np.concatenate(batch[c].tolist()) if len(batch) else np.empty(0, np.int64) for c in numbers)
+            gram, first = np.unique(gram.view(np.uint64), return_index=True)
+            count, low, high, left = count[first], low[first], high[first], np.ones(len(gram), bool)
+            salts, rows = _salts(batch["lang"]), []
+            for n in range(1, max_words + 1):
+                for buffer in buffers(batch["text"], _FOLD, n):
+                    g = _grams(buffer, salts, n, bits)
+                    place = np.minimum(np.searchsorted(gram, g.fingerprint), len(gram) - 1)
+                    hits = np.flatnonzero((gram[place] == g.fingerprint) & left[place])
+                    places, once = np.unique(place[hits], return_index=True)
+                    left[places] = False
+                    for p, i in zip(places.tolist(), hits[once].tolist()):
+                        same = low[p] == high[p] == g.check[i]
+                        phrase = _phrase(buffer, g.start[i], g.end[i])
+                        rows.append((gram[p].astype(np.int64), batch["lang"].iat[g.text[i]], phrase, n, count[p], same))
+            yield pd.DataFrame(rows, columns=["gram", "lang", "phrase", "n_words", "n", "same"])
 
     pointed = texts.where(wanted(F.xxhash64("pointer"))).join(held, "pointer").drop("pointer")
     return pointed.mapInPandas(find, "gram bigint, lang string, phrase string, n_words int, n bigint, same boolean")
@@ -177,17 +175,15 @@ def _counted_by_words(texts: DataFrame, grams: DataFrame, max_words: int, bits:
     shared = texts.sparkSession.sparkContext.broadcast(membership(grams, "gram"))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner = _Scanner(bits)
         for batch in batches:
-            found = Counter()
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for n in range(1, max_words + 1):
-                    for words in _runs(text, n):
-                        at, fp, _ = scanner.grams(words, lang, n, None)
-                        for i in np.flatnonzero(shared.value.test(fp)).tolist():
-                            found[int(fp[i].astype(np.int64)), lang, b" ".join(words[at[i] : at[i] + n]), n] += 1
-            rows = [(g, lang, p.decode("utf-8", "surrogatepass"), n, c) for (g, lang, p, n), c in found.items()]
-            yield pd.DataFrame(rows, columns=["gram", "lang", "phrase", "n_words", "n"])
+            found, salts, langs = Counter(), _salts(batch["lang"]), batch["lang"].tolist()
+            for n in range(1, max_words + 1):
+                for buffer in buffers(batch["text"], _FOLD, n):
+                    g = _grams(buffer, salts, n, bits)
+                    for i in np.flatnonzero(shared.value.test(g.fingerprint)).tolist():
+                        phrase = _phrase(buffer, g.start[i], g.end[i])
+                        found[int(g.fingerprint[i].astype(np.int64)), langs[g.text[i]], phrase, n] += 1
+            yield pd.DataFrame([(*k, c) for k, c in found.items()], columns=["gram", "lang", "phrase", "n_words", "n"])
 
     found = texts.mapInPandas(scan, "gram bigint, lang string, phrase string, n_words int, n bigint")
     found = found.groupBy("gram", "lang", "phrase", "n_words").agg(F.sum("n").alias("n"))

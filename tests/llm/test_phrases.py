@@ -76,18 +76,18 @@ def test_no_documents_have_no_phrases(spark):
     assert phrases.top_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_sliced_texts_have_the_same_ngrams():
-    text = b"one two  three\nfour " * 50
-    whole = ngrams.WordHashes()
-    h = whole.of(text.split())[0]
-    for n in (1, 2, 3):
-        ngrams_of = [ngrams.window_hashes(whole.of(w)[0], n) for w in _small_slices(text, n - 1)]
-        assert np.array_equal(np.concatenate(ngrams_of), ngrams.window_hashes(h, n))
-
-
-def _small_slices(text, overlap):
-    size, ngrams.SLICE_BYTES = ngrams.SLICE_BYTES, 30
-    try:
-        return list(ngrams.word_slices(text, overlap))
-    finally:
-        ngrams.SLICE_BYTES = size
+def test_texts_in_slices_have_the_same_ngrams(monkeypatch):
+    text = ("one two  three\nfour " * 50 + "y" * 400) * 2
+    salts = np.zeros(3, np.uint64)
+
+    def found(n):
+        return Counter(
+            (int(t), int(f), int(c), phrases._phrase(b, s, e))
+            for b in ngrams.buffers([text, None, "a b c d"], phrases._FOLD, n)
+            for s, e, f, c, t in zip(*phrases._grams(b, salts, n, 64))
+        )
+
+    whole = [found(n) for n in (1, 2, 3)]
+    assert whole[2][0, *next((f, c) for _, f, c, p in whole[2] if p == "one two three"), "one two three"] == 100
+    monkeypatch.setattr(ngrams, "BUFFER_BYTES", 30)
+    assert [found(n) for n in (1, 2, 3)] == whole
