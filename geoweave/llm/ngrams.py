@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -173,3 +174,18 @@ def document_pointer(docs: DataFrame) -> Column:
     """A number by which a document is found again: its id, or a hash of its text if it has none."""
     own = F.col("doc_id") if docs.schema["doc_id"].dataType.typeName() != "string" else F.xxhash64("doc_id")
     return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(own.cast("bigint"))
+
+
+def pointed_at(docs: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Documents with their ``pointer`` that may be among ``pointers`` (column ``pointer``): all that are, and few others.
+
+    Only a bitmap goes to the tasks, so the texts of other documents are never shuffled.
+    """
+    found = membership(pointers.select(F.xxhash64("pointer").alias("h")).distinct(), "h")
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    @F.pandas_udf("boolean")
+    def wanted(hashes: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.test(hashes.to_numpy(np.int64).view(np.uint64)))
+
+    return docs.where(wanted(F.xxhash64("pointer")))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.llm.ngrams import Buffer, Membership, buffers, document_pointer, find_words, membership, mixed, window_hashes
+from geoweave.llm.ngrams import Buffer, Membership, buffers, document_pointer, find_words, membership, mixed, pointed_at, window_hashes
 from geoweave.session import ensure_checkpoint_dir
 
 MAX_WORDS = 3
@@ -137,13 +137,6 @@ def _read(texts: DataFrame, frequent: DataFrame, max_words: int, bits: int) -> D
 
     ``same`` tells whether all occurrences are this phrase.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(membership(frequent.select(F.xxhash64("pointer").alias("h")).distinct(), "h"))
-
-    @F.pandas_udf("boolean")
-    def wanted(pointers: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.test(pointers.to_numpy(np.int64).view(np.uint64)))
-
     numbers = ("gram", "n", "low", "high")
     held = frequent.groupBy("pointer").agg(*[F.collect_list(c).alias(c) for c in numbers])
 
@@ -166,7 +159,7 @@ def _read(texts: DataFrame, frequent: DataFrame, max_words: int, bits: int) -> D
                         rows.append((gram[p].astype(np.int64), batch["lang"].iat[g.text[i]], phrase, n, count[p], same))
             yield pd.DataFrame(rows, columns=["gram", "lang", "phrase", "n_words", "n", "same"])
 
-    pointed = texts.where(wanted(F.xxhash64("pointer"))).join(held, "pointer").drop("pointer")
+    pointed = pointed_at(texts, frequent).join(held, "pointer").drop("pointer")
     return pointed.mapInPandas(find, "gram bigint, lang string, phrase string, n_words int, n bigint, same boolean")
 
 

@@ -20,6 +20,7 @@ from geoweave.llm import (
     quality,
     sharding,
     simhash,
+    similar_texts,
     token_counts,
 )
 from geoweave.llm.encoding import BYTE_BPE, read_tokenizer
@@ -110,3 +111,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together most."""
     return phrases.top_collocations(load_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared three-word shingles, nine tenths or more of those two texts have."""
+    return similar_texts.similar_text_groups(load_table(spark, folder, "documents"))

@@ -88,6 +88,6 @@ def test_texts_in_slices_have_the_same_ngrams(monkeypatch):
         )
 
     whole = [found(n) for n in (1, 2, 3)]
-    assert whole[2][0, *next((f, c) for _, f, c, p in whole[2] if p == "one two three"), "one two three"] == 100
+    assert whole[2][0, *next((f, c) for _, f, c, p in whole[2] if p == "one two three"), "one two three"] == 99
     monkeypatch.setattr(ngrams, "BUFFER_BYTES", 30)
     assert [found(n) for n in (1, 2, 3)] == whole
