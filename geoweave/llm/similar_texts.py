@@ -10,6 +10,8 @@ for an n-gram that only one set has. What remains is compared in full.
 Groups need fewer comparisons than pairs:
 
 * Equal sets are one class from the start, so copies cost no more than one text.
+* Classes without a partner that may be similar are left out before any text is
+  read again. Only n-grams of very many classes keep all of theirs.
 * Each class joins the block of its most crowded n-gram. Blocks are bounded, and
   inside one, classes that are already connected are not compared.
 * Then only classes that meet outside their blocks and are still apart are
@@ -37,6 +39,8 @@ PERCENT = 90
 # Classes and n-grams that one block holds at most (one class may be larger).
 BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 1 << 21
+# Classes at one n-gram up to which each is checked for a partner there.
+SMALL_CROWD = 64
 
 # Frequencies are counted for this many parts of all n-grams, so the table has a
 # fixed 2 MB. It only decides the order, which may be any for a right result.
@@ -153,6 +157,23 @@ def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _pairing(percent: int) -> tuple[Column, Column, Column]:
+    """For rows ``a`` and ``b`` at one n-gram: shared n-grams needed, differing sketch bits, and whether the two may be similar."""
+    n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
+    needed = _needed(n, m, percent)
+    after = F.least(n - F.col("a.place"), m - F.col("b.place"))  # n-grams from the shared one on
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in _SKETCH])
+    return needed, differ, (F.least(n, m) >= needed) & (after >= needed) & (differ <= n + m - 2 * needed)
+
+
+def _with_partners(met: DataFrame, percent: int) -> DataFrame:
+    """Rows of classes that may be similar to another one they meet."""
+    small = met.where(F.col("size") <= SMALL_CROWD)
+    may = _pairing(percent)[2] & (F.col("a.id") != F.col("b.id"))
+    paired = small.alias("a").join(small.alias("b"), "gram").where(may).select("a.id")
+    return met.join(paired.unionByName(met.where(F.col("size") > SMALL_CROWD).select("id")).distinct(), "id")
+
+
 def _apart(meets: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a prefix n-gram, may be similar, and lie in different components and blocks.
 
@@ -166,11 +187,7 @@ def _apart(meets: DataFrame, percent: int) -> DataFrame:
     open_ = meets.join(most.where(F.col("components") > 1).drop("components"), "gram")
     a, b = open_.where(F.col("component") != F.col("bulk")).alias("a"), open_.alias("b")
     either = (F.col("b.component") == F.col("b.bulk")) | (F.col("a.id") < F.col("b.id"))
-    n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
-    needed = _needed(n, m, percent)
-    after = F.least(n - F.col("a.place"), m - F.col("b.place"))  # n-grams from the shared one on
-    differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in _SKETCH])
-    close = (F.least(n, m) >= needed) & (after >= needed) & (differ <= n + m - 2 * needed)
+    needed, differ, close = _pairing(percent)
     elsewhere = (F.col("a.component") != F.col("b.component")) & (F.col("a.block") != F.col("b.block"))
     order = lambda f, c: f(F.col(f"a.{c}"), F.col(f"b.{c}"))
     return (
@@ -178,7 +195,7 @@ def _apart(meets: DataFrame, percent: int) -> DataFrame:
         .select(
             order(F.least, "id").alias("src"), order(F.greatest, "id").alias("dst"), needed.alias("needed"),
             order(F.least, "component").alias("low"), order(F.greatest, "component").alias("high"),
-            (differ / (n + m)).alias("distance"),
+            (differ / needed).alias("distance"),
         )
         .distinct()
     )
@@ -200,12 +217,13 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     classes = each.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     postings = classes.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
     crowds = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("total"))
-    met = postings.join(crowds.where(F.col("size") > 1), "gram").checkpoint()
+    met = postings.join(crowds.where(F.col("size") > 1), "gram").join(classes.select("id", *_SKETCH), "id").checkpoint()
+    met = _with_partners(met, percent).checkpoint()
 
     parts = F.greatest(F.ceil(F.col("home.size") / BLOCK_CLASSES), F.ceil(F.col("home.total") / BLOCK_SHINGLES))
     homes = met.groupBy("id").agg(F.max(F.struct("size", "gram", "total")).alias("home"))
     homes = homes.select("id", F.xxhash64("home.gram", F.pmod(F.xxhash64("id"), parts)).alias("block"))
-    homes = homes.join(classes.drop("prefix", "n_shingles"), "id").checkpoint()
+    homes = homes.join(classes.select("id", "pointer", F.col("n_shingles").alias("n"), *_SKETCH), "id").checkpoint()
 
     @F.pandas_udf("array<bigint>")
     def shingles(texts: pd.Series) -> pd.Series:
@@ -214,12 +232,11 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     texts = docs.select(document_pointer(docs).alias("pointer"), "text")
     sets = pointed_at(texts, homes).select("pointer", shingles("text").alias("shingles"))
     # Repeated ids may point to several texts; the class's own has its size and sketch.
-    sets = homes.join(sets, "pointer").join(classes.select("id", "n_shingles"), "id")
-    sets = sets.where(F.size("shingles") == F.col("n_shingles")).dropDuplicates(["id"])
+    sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"])
     sets = sets.select("id", "block", *_SKETCH, "shingles").checkpoint()
 
     links = sets.groupBy("block").applyInPandas(_block_links(percent), "src bigint, dst bigint").checkpoint()
-    members = met.select("gram", "id", "n_shingles", "place").join(homes.select("id", "block", *_SKETCH), "id")
+    members = met.join(homes.select("id", "block"), "id")
     pairs = _apart(_labelled(members, links), percent).checkpoint()
     nearest = pairs.groupBy("low", "high").agg(F.min(F.struct("distance", "src", "dst", "needed")).alias("p")).select("p.*")
     links = links.unionByName(_verified(nearest, sets)).checkpoint()

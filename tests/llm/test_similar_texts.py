@@ -49,9 +49,10 @@ def _expected(rows, percent):
     return sorted((str(row[0]), len(s), min(ids(r), default=None) if s else row[0]) for row, s, r in zip(rows, sets, root))
 
 
-@pytest.mark.parametrize("percent, block", [(90, 512), (90, 4), (70, 16)])
-def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, percent, block):
+@pytest.mark.parametrize("percent, block, crowd", [(90, 512, 64), (90, 4, 3), (70, 16, 64)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, percent, block, crowd):
     monkeypatch.setattr(similar_texts, "BLOCK_CLASSES", block)  # small blocks leave links to the pairs between them
+    monkeypatch.setattr(similar_texts, "SMALL_CROWD", crowd)
     rows = _rows()
     got = similar_texts.similar_text_groups(spark.createDataFrame(rows, SCHEMA), percent=percent).collect()
     assert sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in got) == _expected(rows, percent)
