@@ -57,6 +57,16 @@ def _byte_ranks(model: dict) -> dict[bytes, int] | None:
     return ranks if len(ranks) == 256 + len(merges) else None
 
 
+def byte_bpe(spec: dict):
+    """A ``tiktoken`` encoding with the vocabulary of a byte-level tokenizer file; special tokens' names are plain text."""
+    import tiktoken
+
+    ranks = _byte_ranks(spec["model"])
+    if ranks is None:
+        raise ValueError("not a byte-level vocabulary whose ids follow its merges")
+    return tiktoken.Encoding("bytes", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
 class _Words(dict):
     """Ids, as bytes, of a word with the space before it."""
 

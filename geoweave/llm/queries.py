@@ -21,6 +21,7 @@ from geoweave.llm import (
     sharding,
     simhash,
     similar_texts,
+    token_alignment,
     token_counts,
 )
 from geoweave.llm.encoding import BYTE_BPE, read_tokenizer
@@ -116,3 +117,8 @@ def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document by shared three-word shingles, nine tenths or more of those two texts have."""
     return similar_texts.similar_text_groups(load_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over each other in every document."""
+    return token_alignment.align(load_table(spark, folder, "documents"))
