@@ -14,7 +14,8 @@ from geoweave.operators import requests as Q
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels as _labels
 from geoweave.operators.components import component_sizes as _sizes
-from geoweave.operators.routing import guided_route_tree, guided_search
+from geoweave.operators.corridors import best_routes
+from geoweave.operators.routing import guided_route_tree
 from geoweave.operators.traversal import bfs, hop_counts, hub_component as _hub_component
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import read_edge_list as _read_edges
@@ -321,8 +322,8 @@ def astar_route_job(
     return _single_route(spark, tree, tgt)
 
 
-def _routable(spark, folder):
-    """First arrivals with a status, and the labels of every routable request's search."""
+def _routed(spark, folder):
+    """First arrivals with what rules them out, and the best routes of all others."""
     e = _weighted(spark, folder)
     req = _requests(spark, folder)
     v = E.vertices(e).select("id")
@@ -334,48 +335,33 @@ def _routable(spark, folder):
         F.when(F.col("target_junction").isNull(), "missing_target").when(
             F.col("s_ok").isNull() | F.col("t_ok").isNull(), "unknown_endpoint"
         ),
-    ).persist()
+    )
     pairs = req.where(F.col("pre").isNull()).select(
         F.col("source_junction").alias("source"), F.col("target_junction").alias("target")
     )
-    labels = guided_search(e, _junctions(spark, folder), pairs, job="trip_routes", allow_negative=True)
-    return req, labels
+    routes = best_routes(e, _junctions(spark, folder), pairs, job="trip_routes")
+    return req, routes.withColumnsRenamed({"source": "source_junction", "target": "target_junction"})
 
 
 def trip_routes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Least cost and arc count for every request; unroutable requests are quarantined."""
-    req, labels = _routable(spark, folder)
-    found = labels.where(F.col("id") == F.col("target")).select(
-        F.col("source").alias("source_junction"), F.col("target").alias("target_junction"),
-        F.col("dist").alias("cost_m"), F.col("hops").alias("arcs"),
-    )
-    j = req.join(found, ["source_junction", "target_junction"], "left")
-    status = F.coalesce(F.col("pre"), F.when(F.col("cost_m").isNull(), "unreachable").otherwise("ok"))
+    req, routes = _routed(spark, folder)
+    j = req.join(routes, ["source_junction", "target_junction"], "left")
+    status = F.coalesce(F.col("pre"), F.when(F.col("dist").isNull(), "unreachable").otherwise("ok"))
     out = j.select(
-        "request_id", "source_junction", "target_junction", status.alias("status"),
-        "cost_m", F.col("arcs").cast("int").alias("arcs"),
+        "request_id", "source_junction", "target_junction", status.alias("status"), F.col("dist").alias("cost_m"),
+        F.col("hops").alias("arcs"),
     )
     result = write_table(out, output_path(spark, "trip_routes"))
     write_table(result.where(F.col("status") != "ok"), output_path(spark, "trip_routes_quarantine"))
-    req.unpersist()
     return result
 
 
 def trip_route_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Step-by-step route of every routable request."""
-    ensure_checkpoint_dir(spark)
-    req, labels = _routable(spark, folder)
-    tree = labels.select("source", F.col("target").alias("tk"), "id", "dist", "hops", "pred")
-    targets = tree.where(F.col("id") == F.col("tk")).select("source", "tk", F.col("tk").alias("target"))
-    steps = R.route_steps(tree, targets, keys=("source", "tk"))
-    routed = req.where(F.col("pre").isNull()).select(
-        "request_id", F.col("source_junction").alias("source"), F.col("target_junction").alias("tk")
-    )
-    out = routed.join(steps, ["source", "tk"]).select(
-        "request_id", F.col("step").cast("int").alias("step"), F.col("id").alias("junction_id"),
-        F.col("dist").alias("cost_m"),
-    )
-    return out
+    req, routes = _routed(spark, folder)
+    steps = req.join(routes, ["source_junction", "target_junction"]).select("request_id", F.posexplode("route").alias("step", "at"))
+    return steps.select("request_id", "step", F.col("at.id").alias("junction_id"), F.col("at.dist").alias("cost_m"))
 
 
 # ---------------------------------------------------------------------------
