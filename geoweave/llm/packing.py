@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from geoweave.llm.curve import hilbert_keys
 from geoweave.llm.encoding import encoder
+from geoweave.llm.ngrams import buffers, find_words
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = b"\0\0\0\0"  # id 0
 DIMENSIONS, BITS = 4, 10
+_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -46,13 +48,15 @@ def curve_key(text: str | Column) -> Column:
 
     @F.pandas_udf("bigint")
     def key(texts: pd.Series) -> pd.Series:
-        at = np.zeros((len(texts), DIMENSIONS))
-        for i, text in enumerate(texts):
-            words = text.encode("utf-8", "surrogatepass").split() if text else ()
-            if words:
-                h = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-                for d in range(DIMENSIONS):
-                    at[i, d] = (2.0 * np.count_nonzero(h & np.uint32(1 << (7 * d + 3))) - len(h)) / len(h) ** 0.5
+        balance, words = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+        for buffer in buffers(texts, _SPACES, 1):
+            found = find_words(buffer.data)
+            text = np.repeat(buffer.text, np.diff(np.searchsorted(found.start, buffer.offset), append=len(found.start)))
+            words += np.bincount(text, minlength=len(texts))
+            for d in range(DIMENSIONS):
+                sign = (found.hash >> np.uint64(d) & np.uint64(1)).astype(float) * 2 - 1
+                balance[:, d] += np.bincount(text, sign, len(texts))
+        at = balance / np.sqrt(np.maximum(words, 1))[:, None]
         cells = np.clip((at / 16 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
         return pd.Series(hilbert_keys(cells.astype(np.uint64), BITS))
 
@@ -103,19 +107,20 @@ class _Packer:
             self._emit(pieces)
         self.open, self.used = [], 0
 
-    def take(self) -> pd.DataFrame:
-        rows, self.rows = self.rows, []
+    def take(self, with_ids: bool) -> pd.DataFrame:
+        rows, self.rows = self.rows if with_ids else [(*r[:-1], None) for r in self.rows], []
         out = pd.DataFrame([r[1:] for r in rows], columns=[c.split()[0] for c in PIECES.split(", ")][1:])
         out.insert(0, "doc_id", pd.array([r[0] for r in rows], "Int64"))  # exact beside nulls
         return out
 
 
-def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """Pieces of documents (``doc_id, text``) laid out in sequences without padding.
 
     One row per piece: where it starts in its document, its length, the CRC-32
     of its ids as little-endian unsigned 32-bit integers, the document's token
-    count with the closing separator, its sequence and place there, and the ids.
+    count with the closing separator, its sequence and place there, and the ids
+    (null unless ``with_ids``, for those who only plan the layout).
     Sequences hold ``sequence_tokens`` (a power of two) ids, and a few at each
     partition's end a smaller power of two. Null texts count as empty: one
     separator. Null ids stay null. Repeated rows are packed as often as they come; other columns
@@ -131,10 +136,10 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
             for i, (doc_id, text) in enumerate(zip(batch["doc_id"].tolist(), batch["text"])):
                 packer.add(None if doc_id is None else int(doc_id), (ids(text) if text else b"") + SEPARATOR)
                 if i % 500 == 499:
-                    yield packer.take()
-            yield packer.take()
+                    yield packer.take(with_ids)
+            yield packer.take(with_ids)
         packer.close()
-        yield packer.take()
+        yield packer.take(with_ids)
 
     d = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("curve", curve_key("text"))
     d = d.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")

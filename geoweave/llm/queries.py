@@ -43,7 +43,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return packing.pack(load_table(spark, folder, "documents"), read_tokenizer(spark)).drop("ids")
+    return packing.pack(load_table(spark, folder, "documents"), read_tokenizer(spark), with_ids=False).drop("ids")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

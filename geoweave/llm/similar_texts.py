@@ -130,14 +130,13 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def _block_links(percent: int):
-    """Function that connects the similar sets of one block by a chain of pairs."""
+    """Function that gives each class of one block a ``root``, one for all that a chain of similar sets connects."""
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
         ids, sets = block["id"].to_numpy(), [np.asarray(s) for s in block["shingles"]]
         n, root = np.array([len(s) for s in sets]), np.arange(len(block))
         sketch = block[list(_SKETCH)].to_numpy(np.int64).view(np.uint64)
-        pairs = []
         for i in range(len(block) - 1):
             differ = np.bitwise_count(sketch[i + 1 :] ^ sketch[i]).sum(axis=1, dtype=np.int64)
             both = n[i + 1 :] + n[i]
@@ -145,8 +144,7 @@ def _block_links(percent: int):
             for j in (i + 1 + np.flatnonzero((differ <= both - 2 * needed) & (needed <= np.minimum(n[i + 1 :], n[i])))).tolist():
                 if root[j] != root[i] and len(np.intersect1d(sets[i], sets[j], assume_unique=True)) >= needed[j - i - 1]:
                     root[root == root[j]] = root[i]
-                    pairs.append((ids[i], ids[j]))
-        return pd.DataFrame(pairs, columns=["src", "dst"], dtype="int64")
+        return pd.DataFrame({"id": ids, "root": ids[root]})
 
     return link
 
@@ -235,9 +233,13 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"])
     sets = sets.select("id", "block", *_SKETCH, "shingles").checkpoint()
 
-    links = sets.groupBy("block").applyInPandas(_block_links(percent), "src bigint, dst bigint").checkpoint()
-    members = met.join(homes.select("id", "block"), "id")
-    pairs = _apart(_labelled(members, links), percent).checkpoint()
+    roots = sets.select("id", "block", *_SKETCH, "shingles").groupBy("block").applyInPandas(_block_links(percent), "id bigint, root bigint")
+    roots = roots.checkpoint()
+    links = roots.where(F.col("id") != F.col("root")).select(F.col("id").alias("src"), F.col("root").alias("dst"))
+    members = met.join(homes.select("id", "block"), "id").join(roots.withColumnRenamed("root", "component"), "id")
+    pairs = _apart(members, percent).checkpoint()
+    if pairs.limit(1).count() == 0:
+        return classes, links
     nearest = pairs.groupBy("low", "high").agg(F.min(F.struct("distance", "src", "dst", "needed")).alias("p")).select("p.*")
     links = links.unionByName(_verified(nearest, sets)).checkpoint()
     labels = _labelled(classes.select("id"), links).checkpoint()

@@ -160,3 +160,10 @@ def test_spelled_out_addresses_are_found_in_any_case(spark):
     rows = spark.createDataFrame([(s, f"please write to {s} for a copy") for s in spellings], "spelling string, text string")
     for r in rows.select("spelling", "text", find_personal_data("text").alias("f")).collect():
         assert [(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["f"]["added"]] == [("email", r["spelling"])]
+
+
+def test_numbers_with_thousands_of_digits_are_no_addresses():
+    zeros = "0" * 5000
+    text = f"1.2.3.{zeros} and 1.2.3.{'9' * 5000} and {zeros}1.2.3.4"
+    found = personal_data.pattern_spans(text)
+    assert [text[a:b].lstrip("0") for a, kind, b in found if kind == 1] == ["1.2.3." + zeros, "1.2.3.4"]
