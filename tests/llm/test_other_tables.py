@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from geoweave.llm import neighbours
+from geoweave.llm import neighbours, personal_data
 from geoweave.llm.curve import hilbert_keys
 from geoweave.llm.labelled_pages import labelled_pages
 from geoweave.llm.main_text import extract, main_text
