@@ -96,7 +96,6 @@ def label_search(
     carry = list(carry)
     kc = keys + ["id"]
     e = edges.select("src", "dst", "weight", *edge_carry).where(F.col("weight").isNotNull())
-    key = fingerprint(job, keys, carry, str(estimate), target_col, budget, blocks is not None, frames=(e, seeds))
     if blocks is not None:
         bl = blocks.select("id", F.col("blk").cast("int").alias("blk"))
         e = e.join(bl.toDF("src", "src_blk"), "src", "left").join(bl.toDF("dst", "dst_blk"), "dst", "left")
@@ -104,8 +103,10 @@ def label_search(
     else:
         e = e.withColumn("src_blk", F.lit(None).cast("int")).withColumn("dst_blk", F.lit(None).cast("int"))
         seeds = seeds.withColumn("blk", F.lit(None).cast("int"))
-    store = RoundStore(spark, job, key)
     with Cached(e) as e:
+        # Reading the edges for the key fills the cache that the search reads.
+        parts = (job, keys, carry, str(estimate), target_col, budget, blocks is not None)
+        store = RoundStore(spark, job, fingerprint(*parts, frames=(e, seeds)))
         stats = e.agg(F.min("weight").alias("mw")).first()
         negative = stats["mw"] is not None and stats["mw"] < 0
         if negative and (estimate is not None or budget is not None):

@@ -60,8 +60,11 @@ def pagerank(
         (F.col("mult") / F.col("out")).alias("share"),
         F.when(F.col("nb").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("nb"))).cast("int").alias("salt"),
     )
+    # Links stay where they are in every round; only ranks travel to them.
+    w = w.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "salt")
     store = RoundStore(spark, job, fingerprint("pagerank", iterations, damping, frames=(ln,)))
-    with Cached(w) as w:
+    with Cached(w, partitioned=True) as w:
+        w.count()  # joins know where the links lie once the cache is filled
         resumed = store.resume() if watch is None else None
         if resumed is None:
             rnd, ranks = 0, store.save(0, out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")))

@@ -105,8 +105,17 @@ class RoundStore:
 class Cached:
     """Persist a frame (memory, spilling to disk) for the length of a ``with`` block."""
 
-    def __init__(self, df: DataFrame):
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, df: DataFrame, partitioned: bool = False):
+        """``partitioned`` keeps the frame's partitioning known, so that joins on its keys leave it in place."""
+        name, conf = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", df.sparkSession.conf
+        before = conf.get(name, None)
+        if partitioned:  # read when the frame is persisted, not when it is filled
+            conf.set(name, "false")
+        try:
+            self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            if partitioned:
+                conf.unset(name) if before is None else conf.set(name, before)
 
     def __enter__(self) -> DataFrame:
         return self.df

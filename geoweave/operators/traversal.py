@@ -134,10 +134,13 @@ def connectivity_report(edges: DataFrame, job: str = "connectivity", blocks: Dat
             [(None, 0, 0, True, None)],
             "hub bigint, n_places bigint, n_unreached bigint, connected boolean, max_depth int",
         )
-    tree = depths(edges, h, job=job, blocks=blocks)
-    j = v.join(tree, "id", "left")
-    return j.agg(
-        F.lit(h).cast("bigint").alias("hub"),
+    return walk_report(v, depths(edges, h, job=job, blocks=blocks), h)
+
+
+def walk_report(vertices: DataFrame, tree: DataFrame, hub: int) -> DataFrame:
+    """The row of :func:`connectivity_report` from a walk that is done: ``tree`` holds ``id, depth`` of what it reached."""
+    return vertices.join(tree, "id", "left").agg(
+        F.lit(hub).cast("bigint").alias("hub"),
         F.count(F.lit(1)).alias("n_places"),
         F.count_if(F.col("depth").isNull()).alias("n_unreached"),
         (F.count_if(F.col("depth").isNull()) == 0).alias("connected"),

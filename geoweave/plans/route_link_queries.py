@@ -15,7 +15,7 @@ from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
 from geoweave.operators.groups import backbone, mutual_groups
 from geoweave.operators.traversal import connectivity_report as _report
-from geoweave.operators.traversal import depths, hop_counts
+from geoweave.operators.traversal import depths, hop_counts, walk_report
 from geoweave.session import ensure_checkpoint_dir, load_table, output_path
 from geoweave.sources.edge_lists import (
     fits_tuple_text,
@@ -155,10 +155,10 @@ def hub_component_prune(spark: SparkSession, folder: str) -> DataFrame:
     if h is None:
         return g.select(*LINK_COLS)
     blocks = _place_blocks(g)
-    reached = depths(e, h, job="place_reach", blocks=blocks).select(F.col("id").alias("src"))
-    pruned = g.join(reached, "src", "left_semi").select(*LINK_COLS)
+    tree = depths(e, h, job="place_reach", blocks=blocks)
+    pruned = g.join(tree.select(F.col("id").alias("src")), "src", "left_semi").select(*LINK_COLS)
     out = write_table(pruned, output_path(spark, "hub_component_prune"))
-    before = _report(e, job="place_reach", blocks=blocks).first()
+    before = walk_report(E.vertices(e), tree, h).first()
     after_e = out.select(F.col("src_place_id").alias("src"), F.col("dst_place_id").alias("dst"))
     after = _report(after_e, job="place_reach_pruned", blocks=blocks).first()
     log.info("before pruning: %s", before.asDict() if before else None)

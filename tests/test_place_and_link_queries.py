@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import heapq
+import math
+import random
+import re
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from geoweave.operators import ranking, spatial
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.paths import NegativeCycleError, route_steps, shortest_paths
 from geoweave.operators.ranking import pagerank
@@ -122,6 +126,52 @@ def test_dense_cells_are_split_without_losing_links(spark, tables):
     assert len(whole) > 0
 
 
+def test_band_links_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(12)
+    places = [(i, f"p{i // 2}", f"c{i % 2}", rng.choice([44, 62, -3.3]) + rng.random() * 4.9, 10 + rng.random() * 4.99) for i in range(1500)]
+    places += [(i, f"p{i}", "c", 44.0, 10.0) for i in range(2000, 2300)]  # many at one corner of a cell
+    frame = spark.createDataFrame(places, "id long, name string, country string, lat double, lon double")
+
+    def km(a, b):
+        x, y = math.radians(a[3]), math.radians(b[3])
+        h = math.sin((y - x) / 2) ** 2 + math.cos(x) * math.cos(y) * math.sin(math.radians(b[4] - a[4]) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    cells = defaultdict(list)
+    for p in places:
+        cells[p[3] // 5, p[4] // 5].append(p)
+    want = {(a[0], b[0]) for c in cells.values() for a in c for b in c if 200 < km(a, b) < 207}
+    got = [(r["src_id"], r["dst_id"]) for r in band_edges(frame, chunk_rows=100).collect()]
+    assert len(got) == len(want) and set(got) == want
+    every = sum(len(c) * (len(c) - 1) // 2 for c in cells.values())
+    assert spatial._band_candidates(frame, 200.0, 207.0, 5.0, 2048).count() < every / 2
+
+
+def test_ranking_leaves_links_in_place(spark, monkeypatch):
+    plans = []
+    save = ranking.RoundStore.save
+    keep = lambda store, n, state: plans.append(state._jdf.queryExecution().executedPlan().toString()) or save(store, n, state)
+    monkeypatch.setattr(ranking.RoundStore, "save", keep)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        pagerank(spark.createDataFrame([(i % 7, i % 11) for i in range(60)], "src long, dst long"), iterations=2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for plan in plans[1:]:
+        lines = plan.splitlines()
+        at = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+        depth, above = re.search(r"\w", lines[at]).start(), []
+        for line in lines[:at][::-1]:  # steps between the cached links and the join
+            start = re.search(r"\w", line).start()
+            if start < depth:
+                if "Join" in line:
+                    break
+                depth = start
+                above.append(line)
+        assert not any("Exchange" in line for line in above), plan
+
+
 def test_place_graph_jobs(spark, tables, tmp_path):
     every = gq.proximity_place_graph(spark, tables, path=str(tmp_path / "all"))
     pairs = [(r["src_id"], r["dst_id"]) for r in every.collect()]
