@@ -146,12 +146,16 @@ def edge_length_audit(spark: SparkSession, folder: str) -> DataFrame:
 def junction_estimates(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
     """Straight-line lower bound to the target for every junction, written as a table.
 
-    The target defaults to the largest vertex id of the weighted graph. One that is
-    no junction has no position, and the job fails.
+    The target defaults to the largest junction id at either end of a weighted arc.
+    One that is no junction has no position, and the job fails.
     """
+    junctions = _junctions(spark, folder)
     if target is None:
-        target = E.max_vertex_id(_weighted(spark, folder))
-    est = E.junction_estimates(_junctions(spark, folder), target)
+        ids = junctions.select(F.col("junction_id").alias("id"))
+        target = E.vertices(_weighted(spark, folder)).join(ids, "id", "left_semi").agg(F.max("id")).first()[0]
+        if target is None:
+            raise ValueError("no weighted arc touches a junction")
+    est = E.junction_estimates(junctions, target)
     return write_table(est, output_path(spark, "junction_estimates"))
 
 

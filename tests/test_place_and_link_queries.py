@@ -186,13 +186,14 @@ def test_place_graph_jobs(spark, tables, tmp_path):
 
 def test_estimates_need_a_positioned_target(spark, tables):
     with pytest.raises(ValueError):
-        rq.junction_estimates(spark, tables)
+        rq.junction_estimates(spark, tables, -1)
     con = duckdb.connect()
     for t in ("junctions", "road_arcs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     want = dict(con.execute(rq.STRAIGHT_LINE_ESTIMATES_SQL).fetchall())
     target = max(i for i, h in want.items() if h == 0)
     assert {r["junction_id"]: r["h"] for r in rq.junction_estimates(spark, tables, target).collect()} == want
+    assert {r["junction_id"]: r["h"] for r in rq.junction_estimates(spark, tables).collect()} == want
 
 
 def test_approximate_counts_are_close(spark, tables):
