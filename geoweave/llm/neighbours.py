@@ -27,8 +27,10 @@ from geoweave.session import ensure_checkpoint_dir
 CURVES = 3
 DIMENSIONS, BITS = 5, 12
 WINDOW_ROWS = 1024
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 2048
 QUERY_ROWS = 4096
+# Pairs of a query and a candidate whose vectors are copied at once to add up their score.
+PAIRS = 1 << 16
 
 HITS = "query_id bigint, vec_id bigint, score double"
 
@@ -37,6 +39,13 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
+def _few_alike(ids: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Rows to compare: of equal vectors only the ``k + 1`` with the smallest ids, as no query returns more."""
+    order = np.argsort(ids, kind="stable")
+    alike = pd.Series([row.tobytes() for row in x[order]], dtype=object)
+    return order[(alike.groupby(alike).cumcount() <= k).to_numpy()]
+
+
 def _top(q_ids: np.ndarray, q: np.ndarray, x_ids: np.ndarray, x: np.ndarray, k: int, least: np.ndarray | None = None):
     """The ``k`` best rows of ``x`` for each query, itself aside, ties to the smaller id.
 
@@ -44,6 +53,8 @@ def _top(q_ids: np.ndarray, q: np.ndarray, x_ids: np.ndarray, x: np.ndarray, k:
     picks candidates; the returned score adds up each pair on its own, so equal
     vectors score the same wherever they lie.
     """
+    few = _few_alike(x_ids, x, k)
+    x_ids, x = x_ids[few], x[few]
     scores = q @ x.T
     scores[q_ids[:, None] == x_ids[None, :]] = -np.inf
     slack = 1e-9 * (1.0 + np.abs(q).max(initial=0.0) * np.abs(x).max(initial=0.0) * q.shape[1])
@@ -51,7 +62,8 @@ def _top(q_ids: np.ndarray, q: np.ndarray, x_ids: np.ndarray, x: np.ndarray, k:
     if x.shape[0] > k:
         bar = np.maximum(bar, np.partition(scores, -k, axis=1)[:, -k] - slack)
     at, row = np.nonzero((scores >= bar[:, None]) & np.isfinite(scores))
-    exact = np.einsum("ij,ij->i", q[at], x[row])
+    parts = [slice(i, i + PAIRS) for i in range(0, len(at), PAIRS)]
+    exact = np.concatenate([np.einsum("ij,ij->i", q[at[p]], x[row[p]]) for p in parts] or [np.empty(0)])
     order = np.lexsort((x_ids[row], -exact, at))
     at, row, exact = at[order], row[order], exact[order]
     place = np.arange(len(at)) - np.searchsorted(at, at)
@@ -65,9 +77,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, seed: int = 5) -> Da
     ``vectors``: ``vec_id, vector``; the rows that the SQL condition ``is_query``
     holds for are searched among all others. A vector that is null, all zero, or
     holds a null or non-finite component takes no part, nor does one whose length
-    is not the most common one. Ranks count from 1, ties go to the smaller id,
-    repeated rows of one id count once, and fewer than ``k`` candidates are all
-    returned.
+    is not the most common one. Ranks count from 1, ties go to the smaller id, and
+    fewer than ``k`` candidates are all returned. Repeated rows of one id count
+    once, with the smallest of their vectors.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -93,7 +105,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, seed: int = 5) -> Da
             out.append(hilbert_keys(cells.astype(np.uint64), BITS))
         return pd.Series(list(np.stack(out, axis=1)))
 
-    rows = rows.where(F.size("vector") == dims).dropDuplicates(["vec_id"])
+    rows = rows.where(F.size("vector") == dims).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows = rows.withColumns({"keys": keys("vector"), "is_query": F.expr(is_query)}).checkpoint()
 
     def search_window(rows: pd.DataFrame) -> pd.DataFrame:
