@@ -119,7 +119,9 @@ def suspected_lines(docs: DataFrame, known: np.ndarray, min_chars: int = MIN_CHA
     return keyed.mapInPandas(suspects, "`doc key` bigint, `by text` bigint, key binary, lines array<int>")
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, with_counts: bool = True
+) -> DataFrame:
     """``docs`` with shared lines removed from ``text``, and the counts ``n_lines`` (before) and ``n_dropped``.
 
     A line of at least ``min_chars`` characters that at least ``min_docs``
@@ -128,7 +130,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     other lines stay, joined by a newline. A null or empty text is one empty
     line. Repeated rows of one ``doc_id`` count as one document and lose the
     same lines. Documents with null ids are told apart by their texts and keep a
-    line only if no document with an id holds it. All other columns pass unchanged.
+    line only if no document with an id holds it. All other columns pass unchanged;
+    those named like the counts give way to them, unless ``with_counts`` is false.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     suspects = suspected_lines(docs, repeat_filter(docs, min_chars), min_chars).checkpoint()
@@ -154,7 +157,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     rows = docs.withColumns(document_key(docs)).join(lost, doc, "left")
-    rows = rows.withColumn("cut", cut("text", "lost lines"))
-    return rows.select(
-        *[F.col("cut.text").alias(c) if c == "text" else F.col(c) for c in docs.columns], "cut.n_lines", "cut.n_dropped"
-    )
+    rows = rows.withColumn("cut text", cut("text", "lost lines"))
+    counts = ["n_lines", "n_dropped"] if with_counts else []
+    own = [F.col("`cut text`.text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c.lower() not in counts]
+    return rows.select(*own, *[F.col(f"`cut text`.{c}") for c in counts])

@@ -68,7 +68,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth vector id."""
-    vectors = load_table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector")
+    vectors = load_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, is_query="vec_id % 20 = 0", k=20)
 
 

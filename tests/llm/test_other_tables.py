@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -47,6 +49,15 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch, clusters):
     assert neighbours.nearest(df.limit(0), "true").count() == 0
 
 
+def test_equal_vectors_take_little_memory():
+    ids, x = np.arange(8192)[::-1], np.ones((8192, 64))
+    tracemalloc.start()
+    top = neighbours._top(ids[:2048], x[:2048], ids, x, 20)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert len(top) == 2048 * 20 and top.groupby("query_id")["vec_id"].max().eq(19).all()
+
+
 def test_labelled_pages_are_read_back():
     for html, text in labelled_pages():
         assert main_text(html) == "\n".join(text)
@@ -102,6 +113,21 @@ def test_elements_without_an_end_do_not_swallow_the_page(before):
     assert main_text("<body>" + ARTICLE + "<script>var a = '<p>no</p>'") == want
 
 
+def test_adverts_inside_a_line_and_hidden_text_are_left_out():
+    """Made-up pages."""
+    assert main_text('<p>One two <span class="ad">Buy <span>it</span> now</span>three.<p>Four.') == "One two three.\nFour."
+    assert main_text('<p>One <b style="display: none">secret</b>two.</p><div hidden><p>Gone</p></div><p>Three.') == "One two.\nThree."
+    assert main_text('<p class="lead hidden md">One <i title="hidden ">two</i>.</p><p>Three <em class="ad">Buy<p>Four.') == "One two.\nThree\nFour."
+
+
+@pytest.mark.parametrize("part", ["<div>x y", "<table><tr><td>x", "<div></b1>x", "<span class=ad><div>x"])
+def test_unclosed_elements_take_linear_time(part):
+    main_text("<p>first")  # learns the weights
+    start = time.process_time()
+    assert main_text(part * 100_000)
+    assert time.process_time() - start < 20  # a square law would take many minutes
+
+
 def test_formulas_stay_in_the_text():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x=2</annotation></semantics></math>"
     assert main_text(f"<p>Here {formula} holds &amp; stays.</p>") == "Here x=2 holds & stays."
