@@ -22,7 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that other documents keep, and their new length."""
-    out = line_dedup.drop_shared_lines(docs).select(*docs.columns)
+    out = line_dedup.drop_shared_lines(docs, with_counts=False)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
