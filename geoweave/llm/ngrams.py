@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUFFER_BYTES = 1 << 20
+BUFFER_BYTES = 1 << 18
 
 # Bits a bitmap spends per member, and its largest size (64 MB). A larger set
 # fills the bitmap more densely, so more outsiders pass; no member is ever missed.
@@ -117,7 +117,7 @@ def _slices(data: bytes, overlap: int) -> Iterator[bytes]:
 
 
 def buffers(texts: Iterable[str | None], fold: bytes, n: int) -> Iterator[Buffer]:
-    """Texts in buffers of about a megabyte, their bytes changed by the table ``fold``.
+    """Texts in buffers of about a quarter of a megabyte, their bytes changed by the table ``fold``.
 
     ``fold`` turns white space into spaces and what ends a piece into line ends.
     Slices of one long text share the ``n - 1`` words that an n-gram can reach back.
