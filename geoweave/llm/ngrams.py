@@ -176,13 +176,17 @@ def document_pointer(docs: DataFrame) -> Column:
     return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(own.cast("bigint"))
 
 
+def pointer_membership(pointers: DataFrame) -> Membership:
+    """Bitmap of ``xxhash64(pointer)`` of all ``pointers``."""
+    return membership(pointers.select(F.xxhash64("pointer").alias("h")).distinct(), "h")
+
+
 def pointed_at(docs: DataFrame, pointers: DataFrame) -> DataFrame:
     """Documents with their ``pointer`` that may be among ``pointers`` (column ``pointer``): all that are, and few others.
 
     Only a bitmap goes to the tasks, so the texts of other documents are never shuffled.
     """
-    found = membership(pointers.select(F.xxhash64("pointer").alias("h")).distinct(), "h")
-    shared = docs.sparkSession.sparkContext.broadcast(found)
+    shared = docs.sparkSession.sparkContext.broadcast(pointer_membership(pointers))
 
     @F.pandas_udf("boolean")
     def wanted(hashes: pd.Series) -> pd.Series:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.ngrams import buffers, document_pointer, find_words, pointed_at, window_hashes
+from geoweave.llm.ngrams import buffers, document_pointer, find_words, pointer_membership, window_hashes
 from geoweave.llm.text import document_key
 from geoweave.operators.components import component_labels
 from geoweave.session import ensure_checkpoint_dir
@@ -206,6 +206,23 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(F.size(F.array_intersect("src_set", "dst_set")) >= F.col("needed")).select("src", "dst")
 
 
+def _sets_of(docs: DataFrame, pointers: DataFrame, n: int) -> DataFrame:
+    """``pointer, shingles`` of the documents that ``pointers`` name, and of few others.
+
+    One pass picks the documents and reads them, so a task needs one Python worker.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pointer_membership(pointers))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            wanted = batch[shared.value.test(batch["h"].to_numpy(np.int64).view(np.uint64))]
+            sets = pd.Series([s.view(np.int64) for s in _sets(wanted["text"], n)], dtype=object)
+            yield pd.DataFrame({"pointer": wanted["pointer"].to_numpy(), "shingles": sets})
+
+    texts = docs.select(document_pointer(docs).alias("pointer"), "text").withColumn("h", F.xxhash64("pointer"))
+    return texts.mapInPandas(read, "pointer bigint, shingles array<bigint>")
+
+
 def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Classes of equal sets, and links that connect the similar ones among them."""
     digest = ["d1", "d2"]
@@ -223,12 +240,7 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     homes = homes.select("id", F.xxhash64("home.gram", F.pmod(F.xxhash64("id"), parts)).alias("block"))
     homes = homes.join(classes.select("id", "pointer", F.col("n_shingles").alias("n"), *_SKETCH), "id").checkpoint()
 
-    @F.pandas_udf("array<bigint>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for s in _sets(texts, n)], dtype=object)
-
-    texts = docs.select(document_pointer(docs).alias("pointer"), "text")
-    sets = pointed_at(texts, homes).select("pointer", shingles("text").alias("shingles"))
+    sets = _sets_of(docs, homes, n)
     # Repeated ids may point to several texts; the class's own has its size and sketch.
     sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"])
     sets = sets.select("id", "block", *_SKETCH, "shingles").checkpoint()
