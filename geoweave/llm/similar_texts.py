@@ -4,7 +4,7 @@ Every document becomes the set of its n-grams' 64-bit hashes, ordered from rare
 to frequent. Two sets that are similar enough must share one of their first few
 n-grams, so documents meet at these alone. Of those that meet, the sets' sizes
 and the places of the shared n-gram rule out most pairs, and a sketch more: one
-parity bit for each of 256 parts of the n-grams, where every differing bit stands
+parity bit for each of 128 parts of the n-grams, where every differing bit stands
 for an n-gram that only one set has. What remains is compared in full.
 
 Groups need fewer comparisons than pairs:
@@ -45,7 +45,7 @@ SMALL_CROWD = 64
 # Frequencies are counted for this many parts of all n-grams, so the table has a
 # fixed 2 MB. It only decides the order, which may be any for a right result.
 _LOG_COUNTERS = 18
-_SKETCH = ("s0", "s1", "s2", "s3")
+_SKETCH = ("s0", "s1")
 
 # A-Z in lower case, and all white space as spaces.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -99,7 +99,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each document with its set's size, digest ``d1, d2``, sketch, and ``prefix``: the n-grams at which it meets others."""
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, n))
 
-    @F.pandas_udf("n_shingles bigint, d1 bigint, d2 bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, prefix array<bigint>")
+    @F.pandas_udf("n_shingles bigint, d1 bigint, d2 bigint, s0 bigint, s1 bigint, prefix array<bigint>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         from xxhash import xxh3_128_digest
 
@@ -108,12 +108,12 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for s in _sets(texts, n):
             length = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
             rare_first = s[np.argsort(frequencies.value[s >> shift], kind="stable")[:length]]
-            parity = np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            parity = np.bincount((s & np.uint64(127)).astype(np.int64), minlength=128) & 1
             sizes.append(len(s))
             sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
             digests.append(np.frombuffer(xxh3_128_digest(s.tobytes()), np.int64))
             prefixes.append(rare_first.view(np.int64))
-        numbers = np.hstack([np.reshape(digests, (-1, 2)), np.reshape(sketches, (-1, 4))]).astype(np.int64)
+        numbers = np.hstack([np.reshape(digests, (-1, 2)), np.reshape(sketches, (-1, len(_SKETCH)))]).astype(np.int64)
         out = pd.DataFrame(numbers, columns=["d1", "d2", *_SKETCH])
         out.insert(0, "n_shingles", np.array(sizes, np.int64))
         out["prefix"] = prefixes
