@@ -241,8 +241,9 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     homes = homes.join(classes.select("id", "pointer", F.col("n_shingles").alias("n"), *_SKETCH), "id").checkpoint()
 
     sets = _sets_of(docs, homes, n)
-    # Repeated ids may point to several texts; the class's own has its size and sketch.
-    sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"])
+    # Repeated ids may point to several texts; the class's own has its size. The join has
+    # put the rows of one pointer together, so dropping repeats by it shuffles no set again.
+    sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["pointer", "id"])
     sets = sets.select("id", "block", *_SKETCH, "shingles").checkpoint()
 
     roots = sets.select("id", "block", *_SKETCH, "shingles").groupBy("block").applyInPandas(_block_links(percent), "id bigint, root bigint")
