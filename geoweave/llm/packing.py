@@ -3,7 +3,8 @@
 Each document's hashed bag of words is projected to a few dimensions, the
 point's position on a Hilbert curve becomes its key, and the documents are
 range-sorted by that key, so texts with similar vocabulary follow each other.
-Every partition then lays its documents end to end, each closed by one
+Long texts gather in a few places of the curve, so it is cut into ranges of equal
+size, not of equal numbers of documents. Every partition then lays its documents end to end, each closed by one
 separator id, and cuts the stream into full sequences. What is left at the
 end of a partition is cut into sequences whose lengths are powers of two,
 which need no padding.
@@ -30,6 +31,12 @@ from geoweave.llm.ngrams import buffers, find_words
 SEQUENCE_TOKENS = 1024
 SEPARATOR = b"\0\0\0\0"  # id 0
 DIMENSIONS, BITS = 4, 10
+# Bits below the curve's key that set documents at the same place apart.
+TIE_BITS = 20
+# Bytes of text that a task packs, unless cores would stay idle.
+TASK_BYTES = 1 << 24
+# Documents whose sizes tell where to cut the curve. They only share out the work: all are packed.
+SIZED_DOCUMENTS = 1 << 16
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 PIECES = (
@@ -38,29 +45,53 @@ PIECES = (
 )
 
 
-def curve_key(text: str | Column) -> Column:
-    """Hilbert key of a text's hashed bag of words; null and empty texts lie in the middle.
+def _curve_keys(texts: pd.Series) -> np.ndarray:
+    """Hilbert keys of texts' hashed bags of words; null and empty texts lie in the middle.
 
     Word hashes give every dimension a random sign per word, so a coordinate is
     the projection of the word counts on a random direction, divided by the
     vector's expected length and cut into equal cells.
     """
+    balance, words = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+    for buffer in buffers(texts, _SPACES, 1):
+        found = find_words(buffer.data)
+        text = np.repeat(buffer.text, np.diff(np.searchsorted(found.start, buffer.offset), append=len(found.start)))
+        words += np.bincount(text, minlength=len(texts))
+        for d in range(DIMENSIONS):
+            sign = (found.hash >> np.uint64(d) & np.uint64(1)).astype(float) * 2 - 1
+            balance[:, d] += np.bincount(text, sign, len(texts))
+    at = balance / np.sqrt(np.maximum(words, 1))[:, None]
+    cells = np.clip((at / 16 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
+    return np.asarray(hilbert_keys(cells.astype(np.uint64), BITS)).astype(np.int64)
 
-    @F.pandas_udf("bigint")
-    def key(texts: pd.Series) -> pd.Series:
-        balance, words = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
-        for buffer in buffers(texts, _SPACES, 1):
-            found = find_words(buffer.data)
-            text = np.repeat(buffer.text, np.diff(np.searchsorted(found.start, buffer.offset), append=len(found.start)))
-            words += np.bincount(text, minlength=len(texts))
-            for d in range(DIMENSIONS):
-                sign = (found.hash >> np.uint64(d) & np.uint64(1)).astype(float) * 2 - 1
-                balance[:, d] += np.bincount(text, sign, len(texts))
-        at = balance / np.sqrt(np.maximum(words, 1))[:, None]
-        cells = np.clip((at / 16 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
-        return pd.Series(hilbert_keys(cells.astype(np.uint64), BITS))
 
-    return key(text)
+def _document_hash() -> Column:
+    return F.xxhash64("doc_id", F.octet_length("text"))
+
+
+def curve_place(cuts: np.ndarray) -> Column:
+    """Where a document (``doc_id, text``) lies: its ``place`` on the curve, and the ``part`` between two ``cuts``."""
+
+    @F.pandas_udf("place bigint, part int")
+    def locate(texts: pd.Series, ties: pd.Series) -> pd.DataFrame:
+        place = _curve_keys(texts) << TIE_BITS | ties.to_numpy(np.int64)
+        return pd.DataFrame({"place": place, "part": np.searchsorted(cuts, place, side="right").astype(np.int32)})
+
+    return locate("text", F.pmod(_document_hash(), F.lit(1 << TIE_BITS)))
+
+
+def equal_cuts(docs: DataFrame) -> np.ndarray:
+    """Places that cut the curve into ranges with about equally many bytes of text."""
+    step = max(1, docs.count() // SIZED_DOCUMENTS)
+    seen = docs.where(F.pmod(_document_hash(), F.lit(step)) == 0)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    seen = seen.select(curve_place(np.empty(0, np.int64))["place"].alias("place"), size.alias("size")).toPandas().sort_values("place")
+    total = int(seen["size"].sum()) * step
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, -(-total // TASK_BYTES), min(cores, total >> 20))
+    ends = np.cumsum(seen["size"].to_numpy(np.int64))
+    at = np.searchsorted(ends, np.arange(1, parts) * (total / step / parts))
+    return np.unique(seen["place"].to_numpy(np.int64)[at])
 
 
 class _Packer:
@@ -141,7 +172,9 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
         packer.close()
         yield packer.take(with_ids)
 
-    d = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("curve", curve_key("text"))
-    d = d.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
+    d = docs.select(F.col("doc_id").cast("bigint"), "text")
+    cuts = equal_cuts(d)
+    d = d.withColumn("at", curve_place(cuts)).select("doc_id", "text", "at.place", "at.part")
+    d = d.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions("place", "doc_id")
     # As text, since pandas would turn a column of numbers and nulls into inexact floats.
     return d.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, PIECES)

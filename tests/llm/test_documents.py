@@ -59,6 +59,17 @@ def test_packing_puts_texts_of_one_vocabulary_side_by_side(spark, tokenizer):
     assert sum(a == b for a, b in zip(order, order[1:])) > len(order) / 2
 
 
+def test_long_texts_are_shared_out_among_packing_tasks(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_BYTES", 1 << 16)
+    rng = random.Random(4)
+    text = lambda n: " ".join(rng.choice(["the", "of", "and", f"w{rng.randrange(500)}"]) for _ in range(n))
+    rows = [(i, text(6000 if i % 20 == 0 else 20), "en", "s", 0, 0) for i in range(800)]
+    tokens = Counter()
+    for p in packing.pack(spark.createDataFrame(rows, SCHEMA), tokenizer, with_ids=False).collect():
+        tokens[p["sequence_id"] >> 40] += p["length"]
+    assert len(tokens) > 8 and max(tokens.values()) < 3 * sum(tokens.values()) / len(tokens)
+
+
 def test_packing_is_a_gapless_round_trip(docs, empty, tokenizer):
     rows = docs.unionByName(docs.where("doc_id = 5"))  # a repeated row is packed twice
     pieces = packing.pack(rows, tokenizer, 256).collect()
