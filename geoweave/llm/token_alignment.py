@@ -67,7 +67,8 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Both encodings of each text with a space before it, and whether both spell it."""
-        a = self.main.encode_ordinary_batch([" " + t for t in texts], num_threads=1)
+        # One by one, since the tokenizer's own batches start a thread's work for every word.
+        a = [self.main.encode_ordinary(" " + t) for t in texts]
         # A word may be empty, where a text ends in a space.
         space = [self.other.piece_to_id("▁")]
         b = [ids or space for ids in self.other.encode(texts, num_threads=1)] if texts else []

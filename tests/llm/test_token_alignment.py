@@ -76,3 +76,17 @@ def test_alignment_equals_that_of_whole_texts(spark, range_chars, pairs):
 
 def test_no_documents_have_no_tokens(spark):
     assert token_alignment.align(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_are_encoded_without_a_thread_each(monkeypatch):
+    import concurrent.futures
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a thread pool for single words")
+
+    monkeypatch.setattr(concurrent.futures.ThreadPoolExecutor, "submit", refuse)
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/{BYTE_BPE}", encoding="utf-8") as f, open(f"{folder}/{token_alignment.PIECE_BPE}", "rb") as g:
+        tokens = token_alignment.Tokenizers(f.read(), g.read())
+    a, b, alike = tokens.encode(["two", "words"])
+    assert all(a) and all(b) and alike.all()
