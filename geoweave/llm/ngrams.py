@@ -27,6 +27,8 @@ BUFFER_BYTES = 1 << 18
 # fills the bitmap more densely, so more outsiders pass; no member is ever missed.
 BITS_PER_MEMBER = 16
 MAX_LOG_BITS = 29
+# 64-bit words of a bitmap that one row brings to the driver.
+PIECE_WORDS = 1 << 13
 
 # Polynomials modulo a power of two repeat on some words of 1,024 letters and more.
 LONG_WORD = 256
@@ -153,9 +155,17 @@ class Membership:
 
 
 def membership(members: DataFrame, column: str) -> Membership:
-    """Bitmap of the non-null values of a ``bigint`` column; its words are put together by Spark."""
+    """Bitmap of the non-null values of a ``bigint`` column, put together by Spark in pieces of 64 KB."""
     n = max(1, members.count())
     log_bits = min(MAX_LOG_BITS, max(6, (n * BITS_PER_MEMBER - 1).bit_length()))
+    size = 1 << (log_bits - 6)
+    piece_words = min(PIECE_WORDS, size)
+
+    def piece(rows: pd.DataFrame) -> pd.DataFrame:
+        words = np.zeros(piece_words, np.uint64)
+        words[rows["word"].to_numpy(np.int64) % piece_words] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "words": [words.tobytes()]})
+
     slot = F.shiftrightunsigned(F.col(column), 64 - log_bits)
     one = F.expr("shiftleft(1L, cast(slot & 63 as int))")
     found = (
@@ -163,10 +173,13 @@ def membership(members: DataFrame, column: str) -> Membership:
         .select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(one).alias("bits"))
-        .toPandas()
+        .withColumn("piece", F.floor(F.col("word") / piece_words))
+        .groupBy("piece")
+        .applyInPandas(piece, "piece bigint, words binary")
     )
-    words = np.zeros(1 << (log_bits - 6), np.uint64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    words = np.zeros(size, np.uint64)
+    for at, part in found.collect():
+        words[at * piece_words : (at + 1) * piece_words] = np.frombuffer(part, np.uint64)
     return Membership(64 - log_bits, words)
 
 

@@ -129,7 +129,9 @@ def _frequent(texts: DataFrame, n: int, min_count: int, bits: int, parts: Member
         yield _summed(found)
 
     rows = texts.mapInPandas(scan, "gram bigint, n bigint, low int, high int, pointer bigint")
-    return _combined(rows).where(F.col("n") >= min_count).checkpoint()
+    frequent = _combined(rows).where(F.col("n") >= min_count).checkpoint()
+    shared.destroy()  # the result is on disk
+    return frequent
 
 
 def _read(texts: DataFrame, frequent: DataFrame, max_words: int, bits: int) -> DataFrame:

@@ -91,3 +91,15 @@ def test_texts_in_slices_have_the_same_ngrams(monkeypatch):
     assert whole[2][0, *next((f, c) for _, f, c, p in whole[2] if p == "one two three"), "one two three"] == 99
     monkeypatch.setattr(ngrams, "BUFFER_BYTES", 30)
     assert [found(n) for n in (1, 2, 3)] == whole
+
+
+def test_large_bitmaps_reach_the_driver_in_few_rows(spark, monkeypatch):
+    frame, rows = type(spark.range(1)), []
+    collect, to_pandas = frame.collect, frame.toPandas
+    monkeypatch.setattr(frame, "collect", lambda self: rows.append(collect(self)) or rows[-1])
+    monkeypatch.setattr(frame, "toPandas", lambda self: rows.append(to_pandas(self)) or rows[-1])
+    members = spark.range(100_000).selectExpr("xxhash64(id) AS h")
+    known = ngrams.membership(members, "h")
+    assert sum(map(len, rows)) < 100
+    hashes = np.array([r["h"] for r in collect(members)], np.int64).view(np.uint64)
+    assert known.test(hashes).all() and known.test(ngrams.mixed(hashes)).mean() < 0.1
