@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoweave.operators import ranking, spatial
-from geoweave.operators.blocks import spatial_blocks
+from geoweave.operators.blocks import linked_blocks, spatial_blocks
 from geoweave.operators.paths import NegativeCycleError, route_steps, shortest_paths
 from geoweave.operators.ranking import pagerank
 from geoweave.operators.spatial import band_edges
+from geoweave.operators.traversal import hop_counts
 from geoweave.plans import corpus_queries as cq
 from geoweave.plans import gazetteer_queries as gq
 from geoweave.plans import link_queries as kq
@@ -214,3 +215,17 @@ def test_text_files_round_trip_and_bad_rows_fail(spark, tmp_path):
     (tmp_path / "bad.txt").write_text("1\t2\t5\n2\tx\t6\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_edge_text(spark, str(tmp_path / "bad.txt")).collect()
+
+
+@pytest.mark.parametrize("task_links", [1_000_000, 60])
+def test_linked_blocks_cut_a_long_chain_across_its_length(spark, task_links):
+    # Neighbours in the chain have numbers far apart, and a second, small chain stands alone.
+    name = lambda i: i * 7919 % 1000
+    rows = [(name(i), name(i + 1)) for i in range(999)] + [(2000 + i, 2001 + i) for i in range(5)]
+    edges = spark.createDataFrame(rows, "src long, dst long")
+    blk = {r["id"]: r["blk"] for r in linked_blocks(edges, block_vertices=200, task_links=task_links).collect()}
+    assert set(blk) == {v for r in rows for v in r}
+    assert max(Counter(blk.values()).values()) <= 206
+    assert sum(blk[a] != blk[b] for a, b in rows) < 20
+    found = {r["id"]: (r["hops"], r["pred"]) for r in hop_counts(edges, name(0), blocks=linked_blocks(edges, 200)).collect()}
+    assert all(found[name(i)] == (i, name(i - 1) if i else None) for i in range(1000)) and found[2000] == (None, None)
