@@ -7,8 +7,8 @@ measures how unusual the mix of statistics is: random splits separate an odd
 document from the rest after few steps. Labelled documents set the path length
 below which a document is rejected.
 
-The forest and its threshold are fitted on a bounded, repeatable sample of
-labelled documents; statistics and scores cover every document.
+Each tree splits a few hundred rows of its own, as the method asks; the threshold
+comes from the scores of all labelled documents, and every document is scored.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.session import ensure_checkpoint_dir
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-LABELLED_ROWS = 8192
 TREES, TREE_ROWS, TREE_DEPTH = 200, 512, 12
 MAX_GOOD_LOSS = 0.002  # share of the good labelled documents that the threshold may reject
 
@@ -141,36 +142,47 @@ class Forest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
-def threshold(scores: np.ndarray, good: np.ndarray, max_good_loss: float = MAX_GOOD_LOSS) -> float:
+def threshold(scored: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> float:
     """Score above which to reject; infinite without rows of both kinds or a bad row to catch.
 
-    At most that share of the good rows lies above. The threshold stands half-way
-    between the highest good row that is kept and the next bad one.
+    ``scored``: ``quality`` (1 good), ``score``. At most that share of the good rows
+    lies above. The threshold stands half-way between the highest good row that is
+    kept and the next bad one.
     """
-    if not good.any() or good.all():
+    good = F.coalesce(F.col("quality") == 1, F.lit(False))
+    n_good = scored.where(good).count()
+    if not n_good:
         return float("inf")
-    highest = np.sort(scores[good])[::-1][int(good.sum() * max_good_loss)]
-    caught = scores[~good & (scores > highest)]
-    return float((highest + caught.min()) / 2) if len(caught) else float("inf")
+    above = scored.where(good).orderBy(F.desc("score")).limit(int(n_good * max_good_loss) + 1)
+    highest = above.agg(F.min("score")).first()[0]
+    caught = scored.where(~good & (F.col("score") > highest)).agg(F.min("score")).first()[0]
+    return float("inf") if caught is None else (highest + caught) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[Forest | None, float]:
-    """Forest and rejection threshold from at most ``rows`` labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, tree_rows: int = TREES * TREE_ROWS) -> tuple[Forest | None, float]:
+    """Forest and rejection threshold from the labelled documents.
 
-    ``labels``: ``doc_id, quality`` (1 good, 0 bad). The rows are the first by a hash
-    of their id. A document with several labels counts as bad if one of them is.
-    Without labelled documents nothing is rejected.
+    ``labels``: ``doc_id, quality`` (1 good, 0 bad). The trees draw their rows from the
+    first ``tree_rows`` by a hash of their id, by default as many as all trees take
+    together; the threshold counts every labelled row. A document with several labels
+    counts as bad if one of them is. Without labelled documents nothing is rejected.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = texts.select("doc_id", "quality", rule_statistics("text").alias("s")).select("doc_id", "quality", "s.*").toPandas()
-    found = found[(found["n_words"] >= MIN_WORDS)].sort_values("doc_id", kind="stable")
+    # Only the statistics are joined to the labels, so no text is shuffled.
+    counted = docs.select("doc_id", rule_statistics("text").alias("s")).select("doc_id", "s.*").where(F.col("n_words") >= MIN_WORDS)
+    counted = counted.join(known, "doc_id").checkpoint()
+    found = counted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(tree_rows).toPandas().sort_values("doc_id", kind="stable")
     if found.empty:
         return None, float("inf")
-    x = features(found)
-    forest = Forest.fit(x)
-    return forest, threshold(forest.score(x), found["quality"].to_numpy() == 1)
+    forest = Forest.fit(features(found))
+    names = [c.split()[0] for c in STATISTICS.split(", ")]
+
+    @F.pandas_udf("double")
+    def score(s: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest.score(features(s)))
+
+    return forest, threshold(counted.select("quality", score(F.struct(*names)).alias("score")))
 
 
 def _verdict(docs: DataFrame, labels: DataFrame) -> Column:

@@ -311,3 +311,17 @@ def test_columns_named_like_those_of_the_operators_pass_unchanged(spark, tokeniz
     for operator in (line_dedup.drop_shared_lines, sharding.shard, mixing.mix_plan, simhash.near_duplicates):
         assert operator(docs).select("doc_id").count() == operator(plain).count() == len(rows)
     assert packing.pack(docs, tokenizer).where("start = 0").count() == len(rows)
+
+
+def test_quality_threshold_counts_every_labelled_document(spark):
+    # Made-up documents: plain ones, and bad ones full of symbols, of which the trees see few.
+    rng = random.Random(6)
+    word = lambda bad: f"{'#$' if bad else 'w'}{rng.randrange(10**6)}"
+    rows = [(i, " ".join(word(i % 10 == 0) if j % 3 else f"x{rng.randrange(10**6)}" for j in range(60))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i, _ in rows], "doc_id long, quality int")
+    forest, limit = quality.fit(docs, labels, tree_rows=100)
+    s = docs.select("doc_id", quality.rule_statistics("text").alias("s")).select("doc_id", "s.*").toPandas()
+    scores, good = forest.score(quality.features(s)), (s["doc_id"] % 10 != 0).to_numpy()
+    highest, caught = scores[good].max(), scores[~good]
+    assert limit == pytest.approx((highest + caught[caught > highest].min()) / 2)
