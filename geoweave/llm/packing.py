@@ -175,6 +175,6 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
     d = docs.select(F.col("doc_id").cast("bigint"), "text")
     cuts = equal_cuts(d)
     d = d.withColumn("at", curve_place(cuts)).select("doc_id", "text", "at.place", "at.part")
-    d = d.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions("place", "doc_id")
+    d = d.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions(F.shiftright("place", TIE_BITS), "doc_id")
     # As text, since pandas would turn a column of numbers and nulls into inexact floats.
     return d.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, PIECES)
