@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from geoweave.operators.components import component_labels
 from geoweave.operators.paths import shortest_paths
 from geoweave.operators.rounds import RoundStore, fingerprint
+from geoweave.session import fs_list, shared_dir
+from tests import brute_force as bf
 
 
 def _roots(edges):
@@ -58,3 +61,20 @@ def test_a_stopped_run_is_resumed_and_a_finished_one_is_not(spark):
     second.save(2, state)
     second.finish()
     assert RoundStore(spark, "stopped", key).resume() is None
+
+
+def test_rounds_of_a_block_search_keep_only_where_blocks_are_entered(spark):
+    rng = random.Random(5)
+    roads = [(i, i + 1, 1) for i in range(299)] + [(i, min(299, i + rng.randrange(1, 9)), rng.randrange(9)) for i in range(300)]
+    edges = spark.createDataFrame(roads, "src long, dst long, weight long")
+    blocks = spark.range(300).where("id % 97 > 0").select("id", F.expr("int(id div 50)").alias("blk"))
+    job = f"entries-{uuid.uuid4().hex}"
+    found = shortest_paths(edges, 0, job=job, blocks=blocks).collect()
+    labels, before = bf.dijkstra(roads, 0)
+    assert {r["id"]: (r["dist"], r["hops"], r["pred"]) for r in found} == {v: (*x, before.get(v)) for v, x in labels.items()}
+    state = f"{shared_dir(spark)}/geoweave-state"
+    base = next(f"{state}/{x}" for x in fs_list(spark, state) if x.startswith(job))
+    base = f"{base}/{fs_list(spark, base)[0]}"
+    rounds = sorted(x for x in fs_list(spark, base) if x.startswith("round-"))
+    sizes = [spark.read.parquet(f"{base}/{x}").count() for x in rounds]
+    assert sizes[-1] == 300 and sizes[-2] < 100
