@@ -8,6 +8,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from geoweave.operators import routing
+from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
 from geoweave.operators.paths import shortest_paths
 from geoweave.operators.rounds import RoundStore, fingerprint
@@ -78,3 +80,17 @@ def test_rounds_of_a_block_search_keep_only_where_blocks_are_entered(spark):
     rounds = sorted(x for x in fs_list(spark, base) if x.startswith("round-"))
     sizes = [spark.read.parquet(f"{base}/{x}").count() for x in rounds]
     assert sizes[-1] == 300 and sizes[-2] < 100
+
+
+def test_more_searches_than_one_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(routing, "spatial_blocks", lambda j, e: spatial_blocks(j, e, block_vertices=20, hot_degree=15))
+    n, rng = 8, random.Random(1)
+    roads = [(i, i + 1, rng.randrange(1, 6)) for i in range(n * n - 1) if i % n < n - 1]
+    roads += [(i, i + n, rng.randrange(1, 6)) for i in range(n * n - n)]
+    roads += [(b, a, w) for a, b, w in roads] + [(0, i, 40) for i in range(1, n * n, 4)]
+    edges = spark.createDataFrame(roads, "src long, dst long, weight long")
+    places = spark.createDataFrame([(i, float(i % n), float(i // n)) for i in range(n * n)], "junction_id long, x_m double, y_m double")
+    pairs = list({(rng.randrange(n * n), rng.randrange(n * n)) for _ in range(100)})
+    tree = routing.guided_search(edges, places, spark.createDataFrame(pairs, "source long, target long"), job="many")
+    got = {(r["source"], r["target"]): (r["dist"], r["hops"]) for r in tree.where("id = target").collect()}
+    assert len(pairs) > 64 and got == {(a, b): bf.dijkstra(roads, a)[0][b] for a, b in pairs}
