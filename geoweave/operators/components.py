@@ -6,7 +6,8 @@ and Vassilvitskii ("Connected Components in MapReduce and Beyond", SoCC
 stars centred on each component's smallest id in O(log^2 n) steps, far fewer
 than the diameter a label-propagation loop would need on a road network.
 The edge set of every step is written to the shared folder, so a stopped run
-resumes.
+resumes. The centre of a large star would bring all its edges to one task, so
+such centres are broadcast instead.
 """
 
 from __future__ import annotations
@@ -15,25 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.operators.edges import vertices
-from geoweave.operators.rounds import RoundStore, fingerprint
+from geoweave.operators.joins import KEY_ROWS
+from geoweave.operators.rounds import Cached, RoundStore, fingerprint
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _with_least(s: DataFrame, least: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
+    """Edges ``u, v`` with the ``m`` of their ``u`` in ``least`` (``u, m, n``), where ``n`` counts the edges of ``u``."""
+    busy = F.broadcast(least.where(F.col("n") > key_rows).select("u", "m"))
+    others = s.join(busy.select("u"), "u", "left_anti").join(least.select("u", "m"), "u")
+    return s.join(busy, "u").unionByName(others)
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest of u's closed neighbourhood."""
     s = _both_ways(e)
-    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return s.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return _with_least(s.where(F.col("v") > F.col("u")), m).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     low = _both_ways(e).where(F.col("v") < F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
-    moved = low.join(m, "u").select(F.col("v").alias("u"), "m").where(F.col("u") != F.col("m"))
+    m = low.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    moved = _with_least(low, m).select(F.col("v").alias("u"), "m").where(F.col("u") != F.col("m"))
     own = m.select("u", "m")
     return moved.unionByName(own).select(F.col("u"), F.col("m").alias("v")).distinct()
 
@@ -55,11 +64,13 @@ def component_labels(edges: DataFrame, job: str = "components") -> DataFrame:
         step, e = resumed
     while True:
         # Stars are reached when every vertex has one parent and no parent has a parent itself.
-        parents = e.groupBy("u").agg(F.min("v").alias("v"), F.count(F.lit(1)).alias("n"))
-        open_end = parents.join(parents.select(F.col("u").alias("v"), F.lit(True).alias("below")), "v", "left")
-        if open_end.where((F.col("n") > 1) | F.col("below")).limit(1).count() == 0:
+        parents = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+        below = e.select(F.col("v").alias("u")).distinct().withColumn("n", F.lit(0))
+        ends = parents.unionByName(below).groupBy("u").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("roles"))
+        if ends.where((F.col("n") > 1) | (F.col("roles") > 1)).limit(1).count() == 0:
             break
-        e = store.save(step + 1, _small_star(_large_star(e)))
+        with Cached(_large_star(e)) as large:
+            e = store.save(step + 1, _small_star(large))
         step += 1
     store.finish()
     root = e.select("u", F.col("v").alias("component"))

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.operators import routing
+from geoweave.operators import components, routing
 from geoweave.operators.blocks import spatial_blocks
 from geoweave.operators.components import component_labels
 from geoweave.operators.paths import shortest_paths
@@ -94,3 +94,13 @@ def test_more_searches_than_one_task_takes(spark, monkeypatch):
     tree = routing.guided_search(edges, places, spark.createDataFrame(pairs, "source long, target long"), job="many")
     got = {(r["source"], r["target"]): (r["dist"], r["hops"]) for r in tree.where("id = target").collect()}
     assert len(pairs) > 64 and got == {(a, b): bf.dijkstra(roads, a)[0][b] for a, b in pairs}
+
+
+def test_the_centre_of_a_large_star_is_not_one_tasks_work(spark):
+    star = spark.range(1, 5001, 1, 8).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v"))
+    ends = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = ends.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    met = components._with_least(ends, least, key_rows=1000)
+    assert met.where("u = 0 and m = 1").count() == 5000 and met.where("u > 0 and m = 0").count() == 5000
+    per_task = met.where("u = 0").groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2000
