@@ -83,9 +83,9 @@ def component_labels(edges: DataFrame, job: str = "components") -> DataFrame:
 def component_sizes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Vertices and edge rows per component."""
     nv = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
-    ne = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy("component").agg(
-        F.count(F.lit(1)).alias("n_arcs")
-    )
+    # Edges are counted by start first, so that a busy vertex brings one row to the join.
+    starts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    ne = starts.join(labels.withColumnRenamed("id", "src"), "src").groupBy("component").agg(F.sum("n").alias("n_arcs"))
     return nv.join(ne, "component", "left").select(
         "component", "n_vertices", F.coalesce("n_arcs", F.lit(0)).alias("n_arcs")
     )
