@@ -10,8 +10,8 @@ tokens before the first common end, closed groups, and an open suffix. Joining t
 fragments closes the tokens between them. That is associative, so fragments are
 put together in a tree of Spark tasks.
 
-The first scan counts how often each pair of tokens overlaps in the corpus. The
-second rates every text by these counts.
+Every text is cut once. Its overlapping pairs of tokens are stored in the shared
+folder, counted over the corpus, and read again to rate the text by these counts.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.encoding import BYTE_BPE, byte_bpe
-from geoweave.session import ensure_checkpoint_dir
+from geoweave.session import ensure_checkpoint_dir, output_path
 
 PIECE_BPE = "piece_bpe_32k.model"
 
@@ -39,6 +39,8 @@ RANGE_CHARS = 1 << 16
 FAN_IN = 16
 # Words a task remembers.
 KNOWN_WORDS = 300_000
+# Overlapping pairs counted at once.
+COUNTED_PAIRS = 1 << 20
 # Pairs of tokens whose counts go to every task (16 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 1 << 22
 
@@ -292,26 +294,56 @@ def _long_texts(long: DataFrame, shared, range_chars: int) -> DataFrame:
     return parts.select("doc", F.when(~F.col("broken"), groups).alias("text"))
 
 
-def _pair_counts(texts: DataFrame, shared) -> DataFrame:
+def _stored(pairs: np.ndarray) -> bytes:
+    """All first ids of ``pairs``, then all second ones, in two bytes each if that is enough."""
+    ids = np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
+    return ids.astype(np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32).tobytes()
+
+
+def _read(links: bytes, n: int) -> np.ndarray:
+    """The ``n`` pairs that :func:`_stored` wrote."""
+    if not n:
+        return np.empty(0, np.int64)
+    a, b = np.frombuffer(links, f"u{len(links) // (2 * n)}").reshape(2, n).astype(np.int64)
+    return a << 32 | b
+
+
+_CUT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary"
+
+
+def _cut_texts(texts: DataFrame, shared) -> DataFrame:
+    """``doc_id`` of each text with its numbers of tokens, groups and overlapping pairs, its groups' digest, and the pairs."""
+
+    @F.pandas_udf(_CUT)
+    def cut(text: pd.Series, grouped: pd.Series) -> pd.DataFrame:
+        out = []
+        for _, t in _batches(pd.DataFrame({"text": text, "grouped": grouped}), shared):
+            u = t.units
+            for p in t.places:
+                digest = hashlib.sha256(";".join([u.text[i] for i in p.tolist()]).encode()).hexdigest() if len(p) else ""
+                n = u.numbers[p, 4]
+                at = np.repeat(u.first[p] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                out.append((*u.numbers[p, 1:].sum(axis=0).tolist(), digest, _stored(u.pairs[at])))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in _CUT.split(", ")])
+
+    return texts.select("doc_id", cut("text", "grouped").alias("r")).select("doc_id", "r.*")
+
+
+def _pair_counts(cut: DataFrame) -> DataFrame:
     """How often each pair of tokens overlaps: ``pair`` (both ids in one number) and ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, times = [], []
-            for _, t in _batches(batch, shared):
-                seen, n = np.unique(np.concatenate(t.places), return_counts=True)
-                links = t.units.numbers[seen, 4]
-                at = np.repeat(t.units.first[seen] - np.cumsum(links) + links, links) + np.arange(links.sum())
-                found.append(t.units.pairs[at])
-                times.append(np.repeat(n, links))
+            found, ends = [], np.cumsum(batch["n_links"].to_numpy(np.int64))
+            for _, part in batch.groupby(ends // COUNTED_PAIRS):
+                pairs = np.concatenate([_read(*row) for row in part[["links", "n_links"]].itertuples(index=False)])
+                found.append(np.unique(pairs, return_counts=True))
             if found:
-                pair, at = np.unique(np.concatenate(found), return_inverse=True)
-                yield pd.DataFrame({"pair": pair, "n": np.bincount(at, np.concatenate(times), len(pair)).astype(np.int64)})
-
-    return texts.select("text", "grouped").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+                pair, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n for _, n in found]), len(pair)).astype(np.int64)
+                yield pd.DataFrame({"pair": pair, "n": n})
 
-
-_RESULT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+    return cut.select("links", "n_links").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def align(
@@ -337,50 +369,33 @@ def align(
     groups = _long_texts(long, shared, range_chars).join(long.select("doc", "doc_id"), "doc")
     texts = whole.unionByName(groups.select("doc_id", "text", F.lit(True).alias("grouped")).checkpoint())
 
-    counts = _pair_counts(texts, shared).checkpoint()
+    path = output_path(spark, "token_alignment")
+    _cut_texts(texts, shared).write.option("compression", "zstd").parquet(path)
+    cut = spark.read.parquet(path)
+    counts = _pair_counts(cut).checkpoint()
     token = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     most = counts.groupBy(token.alias("b")).agg(F.max("n").alias("most"))
     rated = counts.withColumn("b", token).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
+    final = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     if counts.count() <= broadcast_pairs:
-        table = rated.orderBy("pair").toPandas()
-        table = spark.sparkContext.broadcast(tuple(table[c].to_numpy(np.int64) for c in ("pair", "n", "best")))
-    else:
-        table = None
+        known = rated.orderBy("pair").toPandas()
+        table = spark.sparkContext.broadcast(tuple(known[c].to_numpy(np.int64) for c in ("pair", "n", "best")))
 
-    def describe(batch: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, t in _batches(batch, shared):
-            u = t.units
-            if table is not None:
-                pair, n, best = table.value
-                at = np.searchsorted(pair, u.pairs)
-                at = np.where(at < len(pair), at, 0)
-                sums = [np.concatenate([[0], np.cumsum(x[at] if len(x) else np.zeros(len(at), np.int64))]) for x in (best, n)]
-                value = np.stack([s[u.first[1:]] - s[u.first[:-1]] for s in sums], axis=1)
-            for p in t.places:
-                digest = hashlib.sha256(";".join([u.text[i] for i in p.tolist()]).encode()).hexdigest() if len(p) else ""
-                row = [*u.numbers[p, 1:].sum(axis=0).tolist(), digest]
-                if table is None:
-                    links = [u.pairs[u.first[i] : u.first[i + 1]] for i in p.tolist()]
-                    seen, times = np.unique(np.concatenate([np.empty(0, np.int64), *links]), return_counts=True)
-                    out.append((*row, seen, times))
-                else:
-                    out.append((*row, *value[p].sum(axis=0).tolist()))
-        names = [c.split()[0] for c in _RESULT.split(", ")]
-        return pd.DataFrame(out, columns=[*names, "x", "y"])
-
-    value = "bigint" if table is not None else "array<bigint>"
-
-    @F.pandas_udf(f"{_RESULT}, x {value}, y {value}")
-    def rate(text: pd.Series, grouped: pd.Series) -> pd.DataFrame:
-        return describe(pd.DataFrame({"text": text, "grouped": grouped}))
+        @F.pandas_udf("n_best bigint, count_sum bigint")
+        def rate(links: pd.Series, n_links: pd.Series) -> pd.DataFrame:
+            pair, n, best = table.value
+            places = (np.searchsorted(pair, _read(*row)) for row in zip(links, n_links))
+            return pd.DataFrame([(best[at].sum(), n[at].sum()) for at in places], columns=["n_best", "count_sum"])
 
-    final = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
-    done = texts.select("doc_id", rate("text", "grouped").alias("r")).select("doc_id", "r.*")
-    if table is not None:
-        return done.withColumnsRenamed({"x": "n_best", "y": "count_sum"}).select(*final)
-    done = done.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    links = done.select("row", F.inline(F.arrays_zip(F.col("x").alias("pair"), F.col("y").alias("times")))).toDF("row", "pair", "times")
+        return cut.withColumn("r", rate("links", "n_links")).select("*", "r.*").select(*final)
+
+    @F.pandas_udf("array<struct<pair: bigint, times: bigint>>")
+    def distinct_pairs(links: pd.Series, n_links: pd.Series) -> pd.Series:
+        seen = (np.unique(_read(*row), return_counts=True) for row in zip(links, n_links))
+        return pd.Series([[{"pair": p, "times": n} for p, n in zip(*map(np.ndarray.tolist, s))] for s in seen], dtype=object)
+
+    done = cut.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    links = done.select("row", F.inline(distinct_pairs("links", "n_links")))
     sums = links.join(rated, "pair").groupBy("row").agg(
         F.sum(F.col("best") * F.col("times")).alias("n_best"), F.sum(F.col("n") * F.col("times")).alias("count_sum")
     )

@@ -78,6 +78,14 @@ def test_no_documents_have_no_tokens(spark):
     assert token_alignment.align(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_texts_are_cut_once(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, t) for i, t in enumerate(_texts())], "doc_id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    # The result comes from what was stored on the way, so reading it touches no text again.
+    assert docs.inputFiles() and not set(docs.inputFiles()) & set(token_alignment.align(docs).inputFiles())
+
+
 def test_words_are_encoded_without_a_thread_each(monkeypatch):
     import concurrent.futures
 
