@@ -9,8 +9,9 @@ separator id, and cuts the stream into full sequences. What is left at the
 end of a partition is cut into sequences whose lengths are powers of two,
 which need no padding.
 
-Texts are shuffled once, before they are encoded, and a task holds one batch
-of documents and one open sequence.
+Texts are shuffled once, before they are encoded. A task holds one batch of
+documents as it arrives, of which only a few are unpacked at a time, and one open
+sequence.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ TIE_BITS = 20
 TASK_BYTES = 1 << 24
 # Documents whose sizes tell where to cut the curve. They only share out the work: all are packed.
 SIZED_DOCUMENTS = 1 << 16
+# Documents of a batch that are unpacked at a time.
+UNPACKED_DOCUMENTS = 500
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 PIECES = (
@@ -69,13 +73,21 @@ def _document_hash() -> Column:
     return F.xxhash64("doc_id", F.octet_length("text"))
 
 
+def _places(texts: pa.Array, ties: pa.Array) -> np.ndarray:
+    """Place on the curve of every text of a batch, with ``ties`` as its last bits."""
+    parts = (texts.slice(i, UNPACKED_DOCUMENTS) for i in range(0, len(texts), UNPACKED_DOCUMENTS))
+    keys = np.concatenate([np.empty(0, np.int64), *(_curve_keys(part.to_pandas()) for part in parts)])
+    return keys << TIE_BITS | ties.to_numpy(zero_copy_only=False)
+
+
 def curve_place(cuts: np.ndarray) -> Column:
     """Where a document (``doc_id, text``) lies: its ``place`` on the curve, and the ``part`` between two ``cuts``."""
 
-    @F.pandas_udf("place bigint, part int")
-    def locate(texts: pd.Series, ties: pd.Series) -> pd.DataFrame:
-        place = _curve_keys(texts) << TIE_BITS | ties.to_numpy(np.int64)
-        return pd.DataFrame({"place": place, "part": np.searchsorted(cuts, place, side="right").astype(np.int32)})
+    @F.arrow_udf("place bigint, part int")
+    def locate(texts: pa.Array, ties: pa.Array) -> pa.Array:
+        place = _places(texts, ties)
+        part = np.searchsorted(cuts, place, side="right").astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(place), pa.array(part)], names=["place", "part"])
 
     return locate("text", F.pmod(_document_hash(), F.lit(1 << TIE_BITS)))
 
@@ -138,11 +150,11 @@ class _Packer:
             self._emit(pieces)
         self.open, self.used = [], 0
 
-    def take(self, with_ids: bool) -> pd.DataFrame:
+    def take(self, with_ids: bool) -> pa.RecordBatch:
         rows, self.rows = self.rows if with_ids else [(*r[:-1], None) for r in self.rows], []
-        out = pd.DataFrame([r[1:] for r in rows], columns=[c.split()[0] for c in PIECES.split(", ")][1:])
-        out.insert(0, "doc_id", pd.array([r[0] for r in rows], "Int64"))  # exact beside nulls
-        return out
+        names = [c.split()[0] for c in PIECES.split(", ")]
+        columns = zip(*rows) if rows else [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
 
 
 def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
@@ -160,15 +172,14 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
     if sequence_tokens & (sequence_tokens - 1):
         raise ValueError("sequence_tokens must be a power of two")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(TaskContext.get().partitionId() << 40, sequence_tokens)
         for batch in batches:
             ids = encoder(tokenizer).ids
-            for i, (doc_id, text) in enumerate(zip(batch["doc_id"].tolist(), batch["text"])):
-                packer.add(None if doc_id is None else int(doc_id), (ids(text) if text else b"") + SEPARATOR)
-                if i % 500 == 499:
-                    yield packer.take(with_ids)
-            yield packer.take(with_ids)
+            for i in range(0, batch.num_rows, UNPACKED_DOCUMENTS):
+                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, UNPACKED_DOCUMENTS).columns)):
+                    packer.add(doc_id, (ids(text) if text else b"") + SEPARATOR)
+                yield packer.take(with_ids)
         packer.close()
         yield packer.take(with_ids)
 
@@ -176,5 +187,4 @@ def pack(docs: DataFrame, tokenizer: Broadcast, sequence_tokens: int = SEQUENCE_
     cuts = equal_cuts(d)
     d = d.withColumn("at", curve_place(cuts)).select("doc_id", "text", "at.place", "at.part")
     d = d.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions(F.shiftright("place", TIE_BITS), "doc_id")
-    # As text, since pandas would turn a column of numbers and nulls into inexact floats.
-    return d.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, PIECES)
+    return d.select("doc_id", "text").mapInArrow(run, PIECES)

@@ -70,6 +70,18 @@ def test_long_texts_are_shared_out_among_packing_tasks(spark, tokenizer, monkeyp
     assert len(tokens) > 8 and max(tokens.values()) < 3 * sum(tokens.values()) / len(tokens)
 
 
+def test_packing_unpacks_few_texts_of_a_batch_at_a_time(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    texts, ties = pa.array([f"text {i}" for i in range(3000)]), pa.array(range(3000))
+    keys, sizes = packing._curve_keys, []
+    monkeypatch.setattr(packing, "_curve_keys", lambda part: sizes.append(len(part)) or keys(part))
+    places = packing._places(texts, ties)
+    assert sum(sizes) == 3000 and max(sizes) <= packing.UNPACKED_DOCUMENTS
+    assert (places == (keys(texts.to_pandas()) << packing.TIE_BITS | np.arange(3000))).all()
+
+
 def test_packing_is_a_gapless_round_trip(docs, empty, tokenizer):
     rows = docs.unionByName(docs.where("doc_id = 5"))  # a repeated row is packed twice
     pieces = packing.pack(rows, tokenizer, 256).collect()
