@@ -25,10 +25,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.llm.ngrams import buffers, document_pointer, find_words, pointer_membership, window_hashes
+from geoweave.llm.ngrams import buffers, document_pointer, find_words, pointed_at, pointer_membership, window_hashes
 from geoweave.llm.text import document_key
 from geoweave.operators.components import component_labels
 from geoweave.session import ensure_checkpoint_dir
@@ -155,20 +155,32 @@ def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _pairing(percent: int) -> tuple[Column, Column, Column]:
-    """For rows ``a`` and ``b`` at one n-gram: shared n-grams needed, differing sketch bits, and whether the two may be similar."""
+def _pairing(percent: int) -> tuple[Column, Column, Column, Column]:
+    """For classes ``a`` and ``b``: shared n-grams needed, how many of them both prefixes hold, differing sketch bits, and whether the two may be similar.
+
+    Of the n-grams that two similar sets share, the rarest lie in both prefixes: all but
+    those that the rest of the larger set has room for.
+    """
     n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
     needed = _needed(n, m, percent)
-    after = F.least(n - F.col("a.place"), m - F.col("b.place"))  # n-grams from the shared one on
+    met = needed + 1 - F.ceil(percent * F.greatest(n, m) / 100)
     differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in _SKETCH])
-    return needed, differ, (F.least(n, m) >= needed) & (after >= needed) & (differ <= n + m - 2 * needed)
+    return needed, met, differ, (F.least(n, m) >= needed) & (differ <= n + m - 2 * needed)
 
 
 def _with_partners(met: DataFrame, percent: int) -> DataFrame:
-    """Rows of classes that may be similar to another one they meet."""
+    """Rows of classes that may be similar to another one they meet.
+
+    A class similar to one that it must meet at ``k`` n-grams has ``k`` n-grams where some
+    class asks for at most ``k``. Counting these per class, not per pair, keeps one row for
+    each n-gram of a class however many others it meets there.
+    """
     small = met.where(F.col("size") <= SMALL_CROWD)
-    may = _pairing(percent)[2] & (F.col("a.id") != F.col("b.id"))
-    paired = small.alias("a").join(small.alias("b"), "gram").where(may).select("a.id")
+    _, asked, _, may = _pairing(percent)
+    others = small.alias("a").join(small.alias("b"), "gram").where(may & (F.col("a.id") != F.col("b.id")))
+    least = others.groupBy("gram", "a.id").agg(F.min(asked).alias("asked"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("asked"))
+    paired = least.withColumn("rank", rank).where(F.col("asked") <= F.col("rank")).select("id")
     return met.join(paired.unionByName(met.where(F.col("size") > SMALL_CROWD).select("id")).distinct(), "id")
 
 
@@ -185,11 +197,12 @@ def _apart(meets: DataFrame, percent: int) -> DataFrame:
     open_ = meets.join(most.where(F.col("components") > 1).drop("components"), "gram")
     a, b = open_.where(F.col("component") != F.col("bulk")).alias("a"), open_.alias("b")
     either = (F.col("b.component") == F.col("b.bulk")) | (F.col("a.id") < F.col("b.id"))
-    needed, differ, close = _pairing(percent)
+    needed, _, differ, close = _pairing(percent)
+    after = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))  # n-grams from the shared one on
     elsewhere = (F.col("a.component") != F.col("b.component")) & (F.col("a.block") != F.col("b.block"))
     order = lambda f, c: f(F.col(f"a.{c}"), F.col(f"b.{c}"))
     return (
-        a.join(b, F.col("a.gram") == F.col("b.gram")).where(either & elsewhere & close)
+        a.join(b, F.col("a.gram") == F.col("b.gram")).where(either & elsewhere & close & (after >= needed))
         .select(
             order(F.least, "id").alias("src"), order(F.greatest, "id").alias("dst"), needed.alias("needed"),
             order(F.least, "component").alias("low"), order(F.greatest, "component").alias("high"),
@@ -200,7 +213,9 @@ def _apart(meets: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose sets share as many n-grams as needed."""
+    """Pairs whose sets share as many n-grams as needed. Few sets are in a pair, so the others are left out before the shuffle."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("pointer"))
+    sets = pointed_at(sets.select(F.col("id").alias("pointer"), "shingles"), ends).withColumnRenamed("pointer", "id")
     of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.select("src", "dst", "needed").join(of("src"), "src").join(of("dst"), "dst")
     return both.where(F.size(F.array_intersect("src_set", "dst_set")) >= F.col("needed")).select("src", "dst")
@@ -210,16 +225,19 @@ def _sets_of(docs: DataFrame, pointers: DataFrame, n: int) -> DataFrame:
     """``pointer, shingles`` of the documents that ``pointers`` name, and of few others.
 
     One pass picks the documents and reads them, so a task needs one Python worker.
+    Each pointer is looked up by two hashes, which lets hardly any other document pass.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pointer_membership(pointers))
+    twice = pointers.select(F.explode(F.array("pointer", F.xxhash64("pointer"))).alias("pointer"))
+    shared = docs.sparkSession.sparkContext.broadcast(pointer_membership(twice))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wanted = batch[shared.value.test(batch["h"].to_numpy(np.int64).view(np.uint64))]
+            first, second = (shared.value.test(batch[h].to_numpy(np.int64).view(np.uint64)) for h in ("h", "h2"))
+            wanted = batch[first & second]
             sets = pd.Series([s.view(np.int64) for s in _sets(wanted["text"], n)], dtype=object)
             yield pd.DataFrame({"pointer": wanted["pointer"].to_numpy(), "shingles": sets})
 
-    texts = docs.select(document_pointer(docs).alias("pointer"), "text").withColumn("h", F.xxhash64("pointer"))
+    texts = docs.select(document_pointer(docs).alias("pointer"), "text").withColumn("h", F.xxhash64("pointer")).withColumn("h2", F.xxhash64("h"))
     return texts.mapInPandas(read, "pointer bigint, shingles array<bigint>")
 
 
@@ -230,21 +248,24 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
         F.min("pointer").alias("pointer"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH, "prefix")]
     )
     classes = each.withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    postings = classes.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    crowds = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("total"))
-    met = postings.join(crowds.where(F.col("size") > 1), "gram").join(classes.select("id", *_SKETCH), "id").checkpoint()
+    # Most n-grams come once, so sizes and sketches join only those that come again.
+    postings = classes.select("id", F.posexplode("prefix").alias("place", "gram"))
+    crowds = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    met = postings.join(crowds, "gram").join(classes.select("id", "n_shingles", *_SKETCH), "id").checkpoint()
     met = _with_partners(met, percent).checkpoint()
 
-    parts = F.greatest(F.ceil(F.col("home.size") / BLOCK_CLASSES), F.ceil(F.col("home.total") / BLOCK_SHINGLES))
-    homes = met.groupBy("id").agg(F.max(F.struct("size", "gram", "total")).alias("home"))
-    homes = homes.select("id", F.xxhash64("home.gram", F.pmod(F.xxhash64("id"), parts)).alias("block"))
-    homes = homes.join(classes.select("id", "pointer", F.col("n_shingles").alias("n"), *_SKETCH), "id").checkpoint()
+    homes = met.groupBy("id").agg(F.max(F.struct("size", "gram"))["gram"].alias("home"))
+    homes = homes.join(classes.select("id", "pointer", F.col("n_shingles").alias("n"), *_SKETCH), "id")
+    crowds = homes.groupBy("home").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("total"))
+    parts = F.greatest(F.ceil(F.col("size") / BLOCK_CLASSES), F.ceil(F.col("total") / BLOCK_SHINGLES))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), parts)).alias("block")
+    homes = homes.join(crowds, "home").select("id", block, "pointer", "n", *_SKETCH).checkpoint()
 
     sets = _sets_of(docs, homes, n)
-    # Repeated ids may point to several texts; the class's own has its size. The join has
-    # put the rows of one pointer together, so dropping repeats by it shuffles no set again.
-    sets = homes.join(sets, "pointer").where(F.size("shingles") == F.col("n")).dropDuplicates(["pointer", "id"])
-    sets = sets.select("id", "block", *_SKETCH, "shingles").checkpoint()
+    # Repeated ids may point to several texts; the class's own has its size. Repeats go
+    # before the join and by its keys, so the sets are shuffled once for both.
+    sets = sets.withColumn("n", F.size("shingles").cast("bigint")).dropDuplicates(["pointer", "n"])
+    sets = homes.join(sets, ["pointer", "n"]).select("id", "block", *_SKETCH, "shingles").checkpoint()
 
     roots = sets.select("id", "block", *_SKETCH, "shingles").groupBy("block").applyInPandas(_block_links(percent), "id bigint, root bigint")
     roots = roots.checkpoint()
@@ -258,8 +279,9 @@ def _class_links(described: DataFrame, docs: DataFrame, n: int, percent: int) ->
     labels = _labelled(classes.select("id"), links).checkpoint()
     label = lambda name: labels.toDF(name, f"{name}_component")
     still = pairs.join(nearest, ["src", "dst"], "left_anti").join(label("src"), "src").join(label("dst"), "dst")
-    still = still.where(F.col("src_component") != F.col("dst_component"))
-    return classes, links.unionByName(_verified(still, sets))
+    still = still.where(F.col("src_component") != F.col("dst_component")).checkpoint()
+    # The links are read several times from here on; without the checkpoint, each time would compare the sets again.
+    return classes, links.unionByName(_verified(still, sets)).checkpoint()
 
 
 def similar_text_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

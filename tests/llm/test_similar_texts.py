@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from geoweave.llm import ngrams, similar_texts
+from geoweave.session import ensure_checkpoint_dir
 
 SCHEMA = "doc_id long, text string, id long, block string, gram int, component int"
 
@@ -68,3 +69,23 @@ def test_sets_do_not_depend_on_slices(monkeypatch):
     assert [len(s) for s in whole] == [5, 0, 1, 0, 1, 1]
     monkeypatch.setattr(ngrams, "BUFFER_BYTES", 25)
     assert all(np.array_equal(a, b) for a, b in zip(similar_texts._sets(texts, 3), whole, strict=True))
+
+
+def test_classes_that_share_too_few_ngrams_are_left_out(spark):
+    sketch = dict.fromkeys(similar_texts._SKETCH, 0)
+    # Sets of 1,000 n-grams: 0 and 1 meet at 49 of them, as similar sets of this size must; 2 and 3 at one only.
+    met = [(i, g) for g in range(49) for i in (0, 1)] + [(2, 99), (3, 99)]
+    rows = [{"id": i, "gram": g, "size": 2, "n_shingles": 1000, **sketch} for i, g in met]
+    kept = similar_texts._with_partners(spark.createDataFrame(rows), 90)
+    assert {r["id"] for r in kept.collect()} == {0, 1}
+    fewer = similar_texts._with_partners(spark.createDataFrame(rows[2:]), 90)
+    assert fewer.count() == 0
+
+
+def test_sets_are_compared_once(spark):
+    ensure_checkpoint_dir(spark)
+    docs = spark.createDataFrame(_rows(), SCHEMA)
+    described = similar_texts._described(docs, 3, 90).checkpoint()
+    links = similar_texts._class_links(described, docs, 3, 90)[1]
+    # Those who read the links several times must not start the comparisons again.
+    assert "Join" not in links._jdf.queryExecution().toString()
