op5_personal_data_spans: search texts with patterns that skip ahead

Symptom: finding personal data used much CPU time on ordinary prose.
Evidence: two patterns, for IP addresses and for the places worth a closer look, took most of the time; both began with a look-behind or word boundary, so they were tried at every character.
Fix: both now begin with the characters that can start a match and check what stands before afterwards; they find the same places.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 275 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1518 -> 1022 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 138 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -73,12 +73,16 @@ between {-|51.5074, 0.1278} and {-|48.8566, 2.3522}
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# Patterns that begin with a set of characters skip all others quickly, so what must stand before is checked after the first one.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-_SEED = re.compile(r"[0-9@]|[(\[]\s?[Aa][Tt]\s?[)\]]|\b[Aa][Tt]\b(?=[^\n]{1,40}\b[Dd][Oo][Tt]\b)")
+# A digit or at-sign, "at" in brackets, or the word "at" with the word "dot" soon after it.
+_SEED = re.compile(
+    r"[0-9@(\[Aa](?:(?<=[0-9@])|(?<=[(\[])\s?[Aa][Tt]\s?[)\]]|(?<=[Aa])[Tt]\b(?<!\w[Aa][Tt])(?=[^\n]{1,40}\b[Dd][Oo][Tt]\b))"
+)
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
 
 

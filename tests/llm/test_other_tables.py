@@ -193,3 +193,19 @@ def test_numbers_with_thousands_of_digits_are_no_addresses():
     text = f"1.2.3.{zeros} and 1.2.3.{'9' * 5000} and {zeros}1.2.3.4"
     found = personal_data.pattern_spans(text)
     assert [text[a:b].lstrip("0") for a, kind, b in found if kind == 1] == ["1.2.3." + zeros, "1.2.3.4"]
+
+
+def test_searches_skip_to_characters_that_can_begin_a_match():
+    # Made up for the test: plain spellings of the same patterns find the same places.
+    plain = {
+        "_IP": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        "_SEED": r"[0-9@]|[(\[]\s?[Aa][Tt]\s?[)\]]|\b[Aa][Tt]\b(?=[^\n]{1,40}\b[Dd][Oo][Tt]\b)",
+    }
+    rng = random.Random(4)
+    parts = ["1", "23", "1.2.3", "456", ".", ".", " ", "@", "at", "At", " at ", "(", "]", "dot", " dot ", "\n", "é", "_", "a"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(5000)]
+    for name, pattern in plain.items():
+        quick = getattr(personal_data, name)
+        assert quick.pattern.startswith("[0-9") and "|" not in quick.pattern.split("(?")[0]
+        assert all([m.span() for m in quick.finditer(t)] == [m.span() for m in re.finditer(pattern, t)] for t in texts)
+        assert any(quick.search(t) for t in texts)
