op10_document_quality: count each text's statistics once when fitting

Symptom: judging documents used far more CPU time than two passes over the texts need.
Evidence: the pass that fits the forest took nearly twice as long as the pass that judges; its filter on short texts made Spark run the statistics function a second time.
Fix: short texts are left out after the checkpoint; equal rows go through the trees once, and texts without repeated phrases skip the work of marking them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 373 -> 275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2880 -> 1715 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 251 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -39,15 +39,18 @@ def _repeat_words(words: list[bytes]) -> int:
     """Words inside three-word windows that come at least twice."""
     if len(words) < 4:
         return 0
-    number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    number = dict(zip(words, range(len(words))))  # the place where each word comes last
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    if len(number) < 1 << 21:
+    if len(words) < 1 << 21:
         windows = (ids[:-2] << 42) | (ids[1:-1] << 21) | ids[2:]
     else:
-        pairs = np.unique(ids[:-1] * len(number) + ids[1:], return_inverse=True)[1]
-        windows = pairs[:-1] * len(number) + ids[2:]
-    _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
-    again = times[which] > 1
+        pairs = np.unique(ids[:-1] * len(words) + ids[1:], return_inverse=True)[1]
+        windows = pairs[:-1] * len(words) + ids[2:]
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
+        return 0
+    again = np.isin(windows, repeated)
     inside = np.zeros(len(words), bool)
     for i in range(3):
         inside[i : i + len(again)] |= again
@@ -131,7 +134,11 @@ class Forest:
         return cls(table[..., 0].astype(np.int64), table[..., 1], table[..., 2].astype(np.int64), table[..., 3], scale)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Anomaly score from 0 to 1 of each row: high when few splits isolate it."""
+        """Anomaly score from 0 to 1 of each row: high when few splits isolate it.
+
+        Ordinary texts have no share above the usual ones, so many rows are equal; each kind goes through the trees once.
+        """
+        x, kind = np.unique(x, axis=0, return_inverse=True)
         total, rows = np.zeros(len(x)), np.arange(len(x))
         for feature, split, child, path in zip(self.feature, self.split, self.child, self.path):
             at = np.zeros(len(x), np.int64)
@@ -139,7 +146,7 @@ class Forest:
                 f = feature[at]
                 at = np.where(f < 0, at, child[at] + (x[rows, f] > split[at]))
             total += path[at]
-        return 2.0 ** (-total / len(self.feature) / self.scale)
+        return (2.0 ** (-total / len(self.feature) / self.scale))[kind]
 
 
 def threshold(scored: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> float:
@@ -170,8 +177,9 @@ def fit(docs: DataFrame, labels: DataFrame, tree_rows: int = TREES * TREE_ROWS)
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     # Only the statistics are joined to the labels, so no text is shuffled.
-    counted = docs.select("doc_id", rule_statistics("text").alias("s")).select("doc_id", "s.*").where(F.col("n_words") >= MIN_WORDS)
-    counted = counted.join(known, "doc_id").checkpoint()
+    # Short texts go after the checkpoint: a filter before it would count every text a second time.
+    counted = docs.select("doc_id", rule_statistics("text").alias("s")).select("doc_id", "s.*")
+    counted = counted.join(known, "doc_id").checkpoint().where(F.col("n_words") >= MIN_WORDS)
     found = counted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(tree_rows).toPandas().sort_values("doc_id", kind="stable")
     if found.empty:
         return None, float("inf")

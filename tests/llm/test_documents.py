@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -277,6 +279,40 @@ def test_repeated_words_match_a_plain_count():
         assert quality._repeat_words(w) == len(inside)
 
 
+def test_fitting_counts_every_text_once(spark, monkeypatch):
+    seen, statistics = spark.sparkContext.accumulator(0), quality._statistics
+
+    def counted(text):
+        @F.pandas_udf(quality.STATISTICS)
+        def count(texts: pd.Series) -> pd.DataFrame:
+            seen.add(len(texts))
+            return pd.DataFrame([statistics(t) for t in texts])
+
+        return count(text)
+
+    monkeypatch.setattr(quality, "rule_statistics", counted)
+    docs = spark.createDataFrame([(i, f"word{i} " * 60) for i in range(50)], "doc_id long, text string")
+    quality.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"))
+    assert seen.value == 50
+
+
+def test_equal_rows_go_through_the_trees_once():
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.random((30, 3)), 20, axis=0)
+    forest, sizes = quality.Forest.fit(x), []
+
+    class Splits(np.ndarray):
+        def __getitem__(self, at):
+            sizes.append(np.size(at))
+            return np.asarray(self)[at]
+
+    forest.split = [tree.view(Splits) for tree in forest.split]
+    got = forest.score(x)
+    assert set(sizes) == {30}
+    assert (got == [forest.score(row[None])[0] for row in x]).all()
+    assert len(forest.score(x[:0])) == 0
+
+
 def test_documents_without_ids_pass_every_stage(spark, tokenizer):
     """Two documents with null ids, beside a large id that a float cannot hold."""
     rng = random.Random(6)
